@@ -84,6 +84,12 @@ def seed_dimension(places: DataFrame, existing: DataFrame | None = None, created
     return existing.select(*DIM_COLUMNS).unionByName(fresh)
 
 
+def new_dimension_rows(places: DataFrame, existing: DataFrame, created_at=None) -> DataFrame:
+    """Only the rows ``seed_dimension`` would append to ``existing``."""
+    full = seed_dimension(places, existing, created_at)
+    return full.join(existing.select("municipality_id"), "municipality_id", "left_anti")
+
+
 def lookup_side(dim: DataFrame, max_rows: int | None = None) -> DataFrame:
     """The ``(municipality, province) -> municipality_id`` lookup, broadcast when measured small."""
     side = dim.select("municipality", "province", "municipality_id")
