@@ -19,6 +19,12 @@ Rules, in the order the first failing one is reported:
   it (including the derived range and daylight-hours columns).
 
 Elements past the length of ``time`` are ignored everywhere.
+
+Speed: arrays are typed with whole-array ``try_cast`` (compiled, element by
+element), failures are found by comparing non-NULL counts
+(``array_compact``), and text shapes are checked with one regular
+expression over the joined array.  Per-element lambdas, which Spark
+interprets, only run behind a cheap pre-check that is rarely true.
 """
 
 from __future__ import annotations
@@ -26,28 +32,42 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veldcast.functions.rounding import to_decimal, to_rounded_int
-from veldcast.functions.timeparse import parse_day, parse_minute
+from veldcast.functions.rounding import to_decimal
 from veldcast.schemas import DAILY_COLUMNS, HOURLY_COLUMNS
 
 LANDING_KEYS = ["request_id", "source_file", "record_index", "landed_at"]
 
+_MINUTE = "[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}"
+_DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
 
-def _typed(raw: Column, precision, scale) -> Column:
-    return to_rounded_int(raw) if scale is None else to_decimal(raw, precision, scale)
+def _typed_array(raw: Column, precision, scale) -> Column:
+    """Cast a whole array; an element that overflows becomes NULL."""
+    if scale is None:
+        return raw.try_cast("array<decimal(38,0)>").try_cast("array<int>")
+    return raw.try_cast(f"array<decimal({precision},{scale})>")
 
 
-def _typed_array(raw: Column, n: Column, precision, scale) -> Column:
-    return F.transform(F.slice(raw, 1, n), lambda x: _typed(x, precision, scale))
+def _present(arr: Column) -> Column:
+    return F.size(F.array_compact(arr))
 
 
-def _lost_value(raw_sliced: Column, typed: Column) -> Column:
+def _lost_value(raw: Column, typed: Column) -> Column:
     """True when some non-NULL element became NULL (overflow or unparseable)."""
-    return F.exists(F.zip_with(raw_sliced, typed, lambda r, t: r.isNotNull() & t.isNull()), lambda b: b)
+    return _present(raw) != _present(typed)
+
 
+def _all_shaped(arr: Column, element_pattern: str) -> Column:
+    """Every non-NULL element matches ``element_pattern`` (one regex over the joined array)."""
+    joined = F.array_join(arr, "|")
+    return (joined == "") | joined.rlike(f"^{element_pattern}(\\|{element_pattern})*$")
 
-def _bad_required(parsed: Column) -> Column:
-    return F.exists(parsed, lambda t: t.isNull())
+
+def _valid_times(raw: Column, parsed: Column, pattern: str, nulls_allowed: bool) -> Column:
+    ok = _all_shaped(raw, pattern) & ~_lost_value(raw, parsed)
+    if not nulls_allowed:
+        ok = ok & (_present(raw) == F.size(raw))
+    return ok
 
 
 def _size(arr: Column) -> Column:
@@ -76,14 +96,16 @@ def type_envelopes(
     daily_json = F.to_json(F.col("data.daily")) if daily_json is None else daily_json
     h = F.col("data.hourly")
     d = F.col("data.daily")
-    nh = _size(h.getField("time"))
-    nd = _size(d.getField("time"))
 
-    base = envelopes.join(lookup, ["municipality", "province"], "left").withColumn("_nh", nh).withColumn("_nd", nd)
+    base = envelopes.join(lookup, ["municipality", "province"], "left")
+    base = base.withColumn("_nh", _size(h.getField("time"))).withColumn("_nd", _size(d.getField("time")))
     nh, nd = F.col("_nh"), F.col("_nd")
 
-    hourly_raw = {name: F.slice(h.getField(name), 1, nh) for name, *_ in HOURLY_COLUMNS}
-    daily_raw = {name: F.slice(d.getField(name), 1, nd) for name, *_ in DAILY_COLUMNS}
+    def hslice(name):
+        return F.slice(h.getField(name), 1, nh)
+
+    def dslice(name):
+        return F.slice(d.getField(name), 1, nd)
 
     typed = base.select(
         *LANDING_KEYS,
@@ -96,45 +118,56 @@ def type_envelopes(
         "lat",
         "lon",
         "data",
-        nh.alias("_nh"),
-        nd.alias("_nd"),
+        "_nh",
+        "_nd",
         (pre_reject if pre_reject is not None else F.lit(None).cast("string")).alias("_pre_reject"),
         hourly_json.alias("hourly_json"),
         daily_json.alias("daily_json"),
         to_decimal(F.col("lat"), 9, 6).alias("lat_d"),
         to_decimal(F.col("lon"), 9, 6).alias("lon_d"),
         to_decimal(F.col("data.elevation"), 8, 2).alias("elevation_m"),
-        F.transform(F.slice(h.getField("time"), 1, nh), parse_minute).alias("h_time"),
-        *[_typed_array(h.getField(name), nh, p, s).alias(f"h_{col}") for name, col, p, s in HOURLY_COLUMNS],
-        F.transform(F.slice(d.getField("time"), 1, nd), parse_day).alias("d_date"),
-        F.transform(F.slice(d.getField("sunrise"), 1, nd), parse_minute).alias("d_sunrise_at"),
-        F.transform(F.slice(d.getField("sunset"), 1, nd), parse_minute).alias("d_sunset_at"),
-        *[_typed_array(d.getField(name), nd, p, s).alias(f"d_{col}") for name, col, p, s in DAILY_COLUMNS],
+        hslice("time").try_cast("array<timestamp_ntz>").alias("h_time"),
+        *[_typed_array(hslice(name), p, s).alias(f"h_{col}") for name, col, p, s in HOURLY_COLUMNS],
+        dslice("time").try_cast("array<date>").alias("d_date"),
+        dslice("sunrise").try_cast("array<timestamp_ntz>").alias("d_sunrise_at"),
+        dslice("sunset").try_cast("array<timestamp_ntz>").alias("d_sunset_at"),
+        *[_typed_array(dslice(name), p, s).alias(f"d_{col}") for name, col, p, s in DAILY_COLUMNS],
     )
 
-    # Derived daily columns, typed like their stored columns.
-    typed = typed.withColumn(
-        "d_temperature_range_c",
-        F.zip_with("d_temperature_max_c", "d_temperature_min_c", lambda a, b: to_decimal(a - b, 5, 2)),
-    ).withColumn(
-        "d_daylight_duration_h",
-        F.transform("d_daylight_duration_s", lambda s: to_decimal(F.round(s / F.lit(3600), 2), 5, 2)),
+    # Derived daily columns.  The range can only overflow when the extreme
+    # maximum minus the extreme minimum does; only then is it checked per day.
+    tmax, tmin = F.col("d_temperature_max_c"), F.col("d_temperature_min_c")
+    range_may_overflow = (F.array_max(tmax) - F.array_min(tmin)) > F.lit(999.99)
+    range_overflows = range_may_overflow & F.exists(
+        F.zip_with(tmax, tmin, lambda a, b: (a - b).try_cast("decimal(5,2)").isNull() & a.isNotNull() & b.isNotNull()),
+        lambda x: x,
     )
+    # Daylight hours grow with the seconds, so the extremes decide overflow.
+    daylight = F.col("d_daylight_duration_s")
+    hours_limit = F.lit(999.995 * 3600).cast("decimal(12,2)")
+    daylight_overflows = (F.array_max(daylight) >= hours_limit) | (F.array_min(daylight) <= -hours_limit)
 
     arrays_missing = [h.isNull(), d.isNull()]
     arrays_missing += [h.getField(n).isNull() for n in ["time"] + [c[0] for c in HOURLY_COLUMNS]]
-    arrays_missing += [d.getField(n).isNull() for n in ["time"] + [c[0] for c in DAILY_COLUMNS] + ["sunrise", "sunset"]]
+    arrays_missing += [d.getField(n).isNull() for n in ["time", "sunrise", "sunset"] + [c[0] for c in DAILY_COLUMNS]]
     short = [F.size(h.getField(n)) < nh for n, *_ in HOURLY_COLUMNS]
-    short += [F.size(d.getField(n)) < nd for n in [c[0] for c in DAILY_COLUMNS] + ["sunrise", "sunset"]]
+    short += [F.size(d.getField(n)) < nd for n in ["sunrise", "sunset"] + [c[0] for c in DAILY_COLUMNS]]
 
-    overflow = [_lost_value(hourly_raw[name], F.col(f"h_{col}")) for name, col, *_ in HOURLY_COLUMNS]
-    overflow += [_lost_value(daily_raw[name], F.col(f"d_{col}")) for name, col, *_ in DAILY_COLUMNS]
+    times_ok = (
+        _valid_times(hslice("time"), F.col("h_time"), _MINUTE, nulls_allowed=False)
+        & _valid_times(dslice("time"), F.col("d_date"), _DAY, nulls_allowed=False)
+        & _valid_times(dslice("sunrise"), F.col("d_sunrise_at"), _MINUTE, nulls_allowed=True)
+        & _valid_times(dslice("sunset"), F.col("d_sunset_at"), _MINUTE, nulls_allowed=True)
+    )
+
+    overflow = [_lost_value(hslice(name), F.col(f"h_{col}")) for name, col, *_ in HOURLY_COLUMNS]
+    overflow += [_lost_value(dslice(name), F.col(f"d_{col}")) for name, col, *_ in DAILY_COLUMNS]
     overflow += [
-        _lost_value(
-            F.zip_with("d_temperature_max_c", "d_temperature_min_c", lambda a, b: F.when(a.isNotNull() & b.isNotNull(), F.lit(1))),
-            F.col("d_temperature_range_c"),
-        ),
-        _lost_value(F.col("d_daylight_duration_s"), F.col("d_daylight_duration_h")),
+        F.col("lat_d").isNull(),
+        F.col("lon_d").isNull(),
+        F.col("data.elevation").isNotNull() & F.col("elevation_m").isNull(),
+        range_overflows,
+        daylight_overflows,
     ]
 
     def any_of(conds):
@@ -154,36 +187,12 @@ def type_envelopes(
         .when(any_of(arrays_missing), "hourly or daily block or array is missing")
         .when((nh == 0) | (nd == 0), "time array is empty")
         .when(any_of(short), "value array shorter than time")
-        .when(
-            any_of(
-                [
-                    _bad_required(F.col("h_time")),
-                    _bad_required(F.col("d_date")),
-                    _lost_value(daily_raw_text(d, "sunrise", nd), F.col("d_sunrise_at")),
-                    _lost_value(daily_raw_text(d, "sunset", nd), F.col("d_sunset_at")),
-                ]
-            ),
-            "malformed time text",
-        )
-        .when(
-            any_of(
-                overflow
-                + [
-                    F.col("lat_d").isNull(),
-                    F.col("lon_d").isNull(),
-                    F.col("data.elevation").isNotNull() & F.col("elevation_m").isNull(),
-                ]
-            ),
-            "value overflows its column type",
-        )
+        .when(~F.coalesce(times_ok, F.lit(False)), "malformed time text")
+        .when(any_of(overflow), "value overflows its column type")
     )
     return typed.withColumn("reject_reason", reason).drop("_pre_reject", "data")
 
 
-def daily_raw_text(d: Column, name: str, nd: Column) -> Column:
-    return F.slice(d.getField(name), 1, nd)
-
-
 def accepted(typed: DataFrame) -> DataFrame:
     return typed.where(F.col("reject_reason").isNull())
 
@@ -194,9 +203,7 @@ def rejected(typed: DataFrame) -> DataFrame:
 
 def quarantine_rows(typed: DataFrame) -> DataFrame:
     """One row per distinct rejected envelope (copies share ``request_id``)."""
-    rows = rejected(typed).select(
-        "request_id", "source_file", "record_index", "municipality", "province", "reject_reason"
-    )
-    return rows.groupBy("request_id").agg(
-        *[F.min(c).alias(c) for c in ["source_file", "record_index", "municipality", "province", "reject_reason"]]
-    ).select("request_id", "source_file", "record_index", "municipality", "province", "reject_reason")
+    cols = ["source_file", "record_index", "municipality", "province", "reject_reason"]
+    rows = rejected(typed).select("request_id", *cols)
+    first = rows.groupBy("request_id").agg(F.min(F.struct(*cols)).alias("r"))
+    return first.select("request_id", *[F.col(f"r.{c}").alias(c) for c in cols])

@@ -76,7 +76,6 @@ def hourly_candidates(accepted: DataFrame) -> DataFrame:
 def daily_candidates(accepted: DataFrame) -> DataFrame:
     """One candidate row per (accepted envelope, daily position)."""
     fields = ["d_date", "d_sunrise_at", "d_sunset_at"] + [f"d_{col}" for _, col, *_ in DAILY_COLUMNS]
-    fields += ["d_temperature_range_c", "d_daylight_duration_h"]
     exploded = accepted.select(
         *_ENVELOPE_CARRY, "elevation_m", F.posexplode(F.arrays_zip(*[F.col(f) for f in fields])).alias("pos", "v")
     )
@@ -89,8 +88,10 @@ def daily_candidates(accepted: DataFrame) -> DataFrame:
         F.col("v.d_sunrise_at").alias("sunrise_at"),
         F.col("v.d_sunset_at").alias("sunset_at"),
         F.col("v.d_daylight_duration_s").alias("daylight_duration_s"),
-        F.col("v.d_temperature_range_c").alias("temperature_range_c"),
-        F.col("v.d_daylight_duration_h").alias("daylight_duration_h"),
+        (F.col("v.d_temperature_max_c") - F.col("v.d_temperature_min_c")).cast("decimal(5,2)").alias(
+            "temperature_range_c"
+        ),
+        F.round(F.col("v.d_daylight_duration_s") / F.lit(3600), 2).cast("decimal(5,2)").alias("daylight_duration_h"),
         describe_weathercode(F.col("v.d_weathercode")).alias("weather_description"),
     )
 

@@ -35,6 +35,7 @@ class LoadReport:
     failed: int
     files: DataFrame
     skipped: bool = False
+    dates: list = field(default_factory=list)
 
 
 def seed(warehouse: Warehouse, places: DataFrame, created_at=None) -> DataFrame:
@@ -77,7 +78,7 @@ def write_typed(
     warehouse.insert_if_absent("silver.weather_daily", silver.silver_daily(ok, stamp, order_prefix), dates)
     files = audit.load_summary(staged)
     totals = files.agg(F.sum("loaded").alias("loaded"), F.sum("failed").alias("failed")).collect()[0]
-    report = LoadReport(warehouse, int(totals["loaded"] or 0), int(totals["failed"] or 0), files)
+    report = LoadReport(warehouse, int(totals["loaded"] or 0), int(totals["failed"] or 0), files, dates=dates)
     log.info("load: %d envelopes loaded, %d failed", report.loaded, report.failed)
     return report
 

@@ -60,17 +60,13 @@ def write_landing(forecast: DataFrame, out_dir: str) -> str:
     # Range partitioning keeps each task on a few neighbouring files while a
     # very large file is still split over several tasks.
     rows = distinct_envelopes(forecast).repartitionByRange(n, "source_file", "request_id")
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            rows.write.mode("overwrite")
-            .options(**JSON_OPTIONS)
-            .partitionBy("source_file")
-            .json(out_dir)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .options(**JSON_OPTIONS)
+        .partitionBy("source_file")
+        .json(out_dir)
+    )
     return out_dir
 
 
