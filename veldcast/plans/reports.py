@@ -86,7 +86,7 @@ def silver_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_daily_insert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return WeatherModel(spark, data_dir).daily
+    return WeatherModel(spark, data_dir).daily.drop("loaded_at")
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,13 +39,13 @@ def load_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_run(spark: SparkSession, data_dir: str, guard_threshold: int | None = None) -> DataFrame:
     i = Inputs(spark, data_dir)
     report = jobs.backfill_run(fresh_warehouse(spark), i.archive_responses, i.places, guard_threshold)
-    return report.warehouse.read("silver.weather_daily")
+    return report.warehouse.read("silver.weather_daily").drop("loaded_at")
 
 
 def history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
     report = jobs.history_load(fresh_warehouse(spark), i.forecast_envelopes, i.archive_responses, i.places)
-    return report.warehouse.read("silver.weather_daily")
+    return report.warehouse.read("silver.weather_daily").drop("loaded_at")
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
