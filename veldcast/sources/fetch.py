@@ -62,7 +62,9 @@ class TransportError(Exception):
         self.status_code = status_code
 
 
-Transport = Callable[[dict, float], str]
+# A transport performs one call: (query parameters, timeout in seconds, the
+# request row) -> response body text; it raises TransportError on failure.
+Transport = Callable[[dict, float, dict], str]
 
 
 @dataclass(frozen=True)
@@ -101,7 +103,7 @@ def fetch_one(row: dict, transport: Transport, policy: FetchPolicy, sleep: Calla
     last_kind, last_status = None, None
     for attempt in range(1, policy.retries + 1):
         try:
-            body = transport(request_params(row, policy), policy.timeout_s)
+            body = transport(request_params(row, policy), policy.timeout_s, row)
             return dict(status_code=200, error_kind=None, attempts=attempt, total_wait_ms=waited_ms, body=body)
         except TransportError as err:
             last_kind, last_status = err.kind, err.status_code
@@ -152,10 +154,12 @@ def fetch(
     """One result row per request row, fetched on executors.
 
     ``requests`` has ``municipality, province, type, lat, lon`` and
-    optionally ``list_position``, ``start_date``, ``end_date``.
-    ``partitions`` sets how many tasks call the service at once.
+    optionally ``list_position``, ``start_date``, ``end_date``; other
+    columns are handed to the transport with the row.  ``partitions`` sets
+    how many tasks call the service at once.
     """
     cols = requests.columns
+    standard = {"list_position", "municipality", "province", "type", "lat", "lon", "start_date", "end_date"}
     prepared = requests.select(
         F.col("list_position") if "list_position" in cols else F.lit(None).cast("bigint").alias("list_position"),
         "municipality",
@@ -165,6 +169,7 @@ def fetch(
         "lon",
         (F.col("start_date").cast("string") if "start_date" in cols else F.lit(None).cast("string")).alias("start_date"),
         (F.col("end_date").cast("string") if "end_date" in cols else F.lit(None).cast("string")).alias("end_date"),
+        *[c for c in cols if c not in standard],
     )
     if partitions:
         prepared = prepared.repartition(partitions)
@@ -191,7 +196,7 @@ def http_transport(base_url: str) -> Transport:
     import urllib.parse
     import urllib.request
 
-    def call(params: dict, timeout: float) -> str:
+    def call(params: dict, timeout: float, row: dict) -> str:
         url = f"{base_url}?{urllib.parse.urlencode(params)}"
         try:
             with urllib.request.urlopen(url, timeout=timeout) as resp:
