@@ -10,8 +10,8 @@ class Layers:
         self.dim = dimension.seed_dimension(places_df)
         self.typed = envelopes.type_envelopes(env_df, dimension.lookup_side(self.dim))
         self.ok = envelopes.accepted(self.typed)
-        self.hourly = silver.silver_hourly(self.ok)
-        self.daily = silver.silver_daily(self.ok)
+        self.hourly = silver.silver_hourly(self.typed)
+        self.daily = silver.silver_daily(self.typed)
         self.bronze_hourly = bronze.bronze_hourly(self.ok)
         self.bronze_daily = bronze.bronze_daily(self.ok)
         self.quarantine = envelopes.quarantine_rows(self.typed)

@@ -10,6 +10,11 @@ the key.  That is an ordinary aggregate: it combines map-side before the
 shuffle, so a hot key (one place fetched again and again for the same
 hours) collapses to one row per task before it moves, and exact repeated
 envelopes cost nothing extra.
+
+Accepted envelopes are selected inside the explode (an outer explode of
+the arrays of accepted rows only, then a filter on the generated position).
+A plain ``reject_reason IS NULL`` filter would be pushed below the
+projection that types the arrays and evaluate the whole validation twice.
 """
 
 from __future__ import annotations
@@ -43,42 +48,45 @@ _ENVELOPE_CARRY = [
 ]
 
 
-def _daytime_flags(typed: DataFrame) -> Column:
-    """Per hour: sunrise <= t <= sunset using the daily entry of the hour's own date."""
+def _explode_accepted(typed: DataFrame, carry: Sequence[str], arrays: Sequence[str]) -> DataFrame:
+    """``carry`` columns plus ``pos`` and struct ``v`` per position, for accepted envelopes only."""
+    zipped = F.arrays_zip(*[F.col(a) for a in arrays])
+    only_accepted = F.when(F.col("reject_reason").isNull(), zipped)
+    exploded = typed.select(*carry, F.posexplode_outer(only_accepted).alias("pos", "v"))
+    return exploded.where(F.col("pos").isNotNull())
 
-    def flag(t):
-        idx = F.array_position(F.col("d_date"), F.to_date(t)) - 1
-        rise = F.get(F.col("d_sunrise_at"), idx.cast("int"))
-        sset = F.get(F.col("d_sunset_at"), idx.cast("int"))
-        return F.when(rise.isNotNull() & sset.isNotNull(), (t >= rise) & (t <= sset))
 
-    return F.transform(F.col("h_time"), flag)
+def _daytime(t: Column) -> Column:
+    """sunrise <= t <= sunset using the envelope's daily entry for t's own date; NULL if none."""
+    idx = (F.array_position(F.col("d_date"), F.to_date(t)) - 1).cast("int")
+    rise = F.get(F.col("d_sunrise_at"), idx)
+    sset = F.get(F.col("d_sunset_at"), idx)
+    return F.when(rise.isNotNull() & sset.isNotNull(), (t >= rise) & (t <= sset))
 
 
-def hourly_candidates(accepted: DataFrame) -> DataFrame:
+def hourly_candidates(typed: DataFrame) -> DataFrame:
     """One candidate row per (accepted envelope, hourly position)."""
     measures = [f"h_{col}" for _, col, *_ in HOURLY_COLUMNS]
-    zipped = F.arrays_zip(F.col("h_time"), *[F.col(m) for m in measures], F.col("_daytime"))
-    exploded = accepted.withColumn("_daytime", _daytime_flags(accepted)).select(
-        *_ENVELOPE_CARRY, F.posexplode(zipped).alias("pos", "v")
+    exploded = _explode_accepted(
+        typed, _ENVELOPE_CARRY + ["d_date", "d_sunrise_at", "d_sunset_at"], ["h_time", *measures]
     )
+    ts = F.col("v.h_time")
     return exploded.select(
         *_ENVELOPE_CARRY,
         "pos",
-        F.col("v.h_time").alias("recorded_at"),
-        F.to_date(F.col("v.h_time")).alias("weather_date"),
+        ts.alias("recorded_at"),
+        F.to_date(ts).alias("weather_date"),
         *[F.col(f"v.h_{col}").alias(col) for _, col, *_ in HOURLY_COLUMNS],
         (F.col("v.h_precipitation_mm") > 0).alias("is_rainy"),
-        F.col("v._daytime").alias("is_daytime"),
+        _daytime(ts).alias("is_daytime"),
     )
 
 
-def daily_candidates(accepted: DataFrame) -> DataFrame:
+def daily_candidates(typed: DataFrame) -> DataFrame:
     """One candidate row per (accepted envelope, daily position)."""
     fields = ["d_date", "d_sunrise_at", "d_sunset_at"] + [f"d_{col}" for _, col, *_ in DAILY_COLUMNS]
-    exploded = accepted.select(
-        *_ENVELOPE_CARRY, "elevation_m", F.posexplode(F.arrays_zip(*[F.col(f) for f in fields])).alias("pos", "v")
-    )
+    exploded = _explode_accepted(typed, _ENVELOPE_CARRY + ["elevation_m"], fields)
+    tmax, tmin = F.col("v.d_temperature_max_c"), F.col("v.d_temperature_min_c")
     return exploded.select(
         *_ENVELOPE_CARRY,
         "pos",
@@ -88,9 +96,7 @@ def daily_candidates(accepted: DataFrame) -> DataFrame:
         F.col("v.d_sunrise_at").alias("sunrise_at"),
         F.col("v.d_sunset_at").alias("sunset_at"),
         F.col("v.d_daylight_duration_s").alias("daylight_duration_s"),
-        (F.col("v.d_temperature_max_c") - F.col("v.d_temperature_min_c")).cast("decimal(5,2)").alias(
-            "temperature_range_c"
-        ),
+        (tmax - tmin).cast("decimal(5,2)").alias("temperature_range_c"),
         F.round(F.col("v.d_daylight_duration_s") / F.lit(3600), 2).cast("decimal(5,2)").alias("daylight_duration_h"),
         describe_weathercode(F.col("v.d_weathercode")).alias("weather_description"),
     )
@@ -100,25 +106,27 @@ def first_write_wins(
     candidates: DataFrame, key: Sequence[str], payload: Sequence[str], order_prefix: Sequence[str] = ()
 ) -> DataFrame:
     """Keep, per ``key``, the payload of the candidate first in ``order_prefix + WINNER_ORDER``."""
-    order = [c for c in list(order_prefix) + WINNER_ORDER]
+    order = list(order_prefix) + WINNER_ORDER
     packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], *[F.col(c) for c in payload])
     won = candidates.groupBy(*key).agg(F.min(packed).alias("_w"))
     return won.select(*key, *[F.col(f"_w.{c}").alias(c) for c in payload])
 
 
-def silver_hourly(accepted: DataFrame, loaded_at=None, order_prefix: Sequence[str] = ()) -> DataFrame:
-    """Silver hourly rows, one per ``(municipality_id, recorded_at)``."""
+def _stamp(loaded_at) -> Column:
+    return F.lit(loaded_at).cast("timestamp_ntz") if loaded_at is not None else F.localtimestamp()
+
+
+def silver_hourly(typed: DataFrame, loaded_at=None, order_prefix: Sequence[str] = ()) -> DataFrame:
+    """Silver hourly rows, one per ``(municipality_id, recorded_at)``, from typed envelopes."""
     key = ["municipality_id", "recorded_at"]
     payload = [c for c in HOURLY_OUT if c not in key and c != "loaded_at"]
-    won = first_write_wins(hourly_candidates(accepted), key, payload, order_prefix)
-    stamp = F.lit(loaded_at).cast("timestamp_ntz") if loaded_at is not None else F.localtimestamp()
-    return won.withColumn("loaded_at", stamp).select(*HOURLY_OUT)
+    won = first_write_wins(hourly_candidates(typed), key, payload, order_prefix)
+    return won.withColumn("loaded_at", _stamp(loaded_at)).select(*HOURLY_OUT)
 
 
-def silver_daily(accepted: DataFrame, loaded_at=None, order_prefix: Sequence[str] = ()) -> DataFrame:
-    """Silver daily rows, one per ``(municipality_id, weather_date)``."""
+def silver_daily(typed: DataFrame, loaded_at=None, order_prefix: Sequence[str] = ()) -> DataFrame:
+    """Silver daily rows, one per ``(municipality_id, weather_date)``, from typed envelopes."""
     key = ["municipality_id", "weather_date"]
     payload = [c for c in DAILY_OUT if c not in key and c != "loaded_at"]
-    won = first_write_wins(daily_candidates(accepted), key, payload, order_prefix)
-    stamp = F.lit(loaded_at).cast("timestamp_ntz") if loaded_at is not None else F.localtimestamp()
-    return won.withColumn("loaded_at", stamp).select(*DAILY_OUT)
+    won = first_write_wins(daily_candidates(typed), key, payload, order_prefix)
+    return won.withColumn("loaded_at", _stamp(loaded_at)).select(*DAILY_OUT)

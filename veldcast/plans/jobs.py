@@ -74,8 +74,8 @@ def write_typed(
     dates = _batch_dates(staged)
     warehouse.insert_if_absent("bronze.raw_weather_hourly", bronze.bronze_hourly(ok), dates)
     warehouse.insert_if_absent("bronze.raw_weather_daily", bronze.bronze_daily(ok), dates)
-    warehouse.insert_if_absent("silver.weather_hourly", silver.silver_hourly(ok, stamp, order_prefix), dates)
-    warehouse.insert_if_absent("silver.weather_daily", silver.silver_daily(ok, stamp, order_prefix), dates)
+    warehouse.insert_if_absent("silver.weather_hourly", silver.silver_hourly(staged, stamp, order_prefix), dates)
+    warehouse.insert_if_absent("silver.weather_daily", silver.silver_daily(staged, stamp, order_prefix), dates)
     files = audit.load_summary(staged)
     totals = files.agg(F.sum("loaded").alias("loaded"), F.sum("failed").alias("failed")).collect()[0]
     report = LoadReport(warehouse, int(totals["loaded"] or 0), int(totals["failed"] or 0), files, dates=dates)

@@ -81,19 +81,19 @@ class WeatherModel:
     # ------------------------------------------------------------ silver
     @cached_property
     def hourly(self) -> DataFrame:
-        return silver.silver_hourly(self.forecast_accepted, self.loaded_at)
+        return silver.silver_hourly(self.forecast_typed, self.loaded_at)
 
     @cached_property
     def daily(self) -> DataFrame:
-        return silver.silver_daily(self.forecast_accepted, self.loaded_at)
+        return silver.silver_daily(self.forecast_typed, self.loaded_at)
 
     @cached_property
     def history_hourly(self) -> DataFrame:
-        return silver.silver_hourly(envelopes.accepted(self.history_typed), self.loaded_at)
+        return silver.silver_hourly(self.history_typed, self.loaded_at)
 
     @cached_property
     def history_daily(self) -> DataFrame:
-        return silver.silver_daily(envelopes.accepted(self.history_typed), self.loaded_at)
+        return silver.silver_daily(self.history_typed, self.loaded_at)
 
     # ------------------------------------------------------------ gold
     @cached_property

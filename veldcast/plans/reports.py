@@ -168,7 +168,7 @@ def history_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ignored_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     m = WeatherModel(spark, data_dir)
-    return audit.ignored_updates(silver.hourly_candidates(accepted(m.history_typed)))
+    return audit.ignored_updates(silver.hourly_candidates(m.history_typed))
 
 
 def late_files(spark: SparkSession, data_dir: str) -> DataFrame:
