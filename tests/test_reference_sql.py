@@ -28,6 +28,13 @@ CASES = [
     ("extraction_summary", ref.EXTRACTION_SUMMARY_REFERENCE_SQL),
     ("late_files", ref.LATE_FILES_REFERENCE_SQL),
     ("location_day_gaps", ref.LOCATION_DAY_GAPS_REFERENCE_SQL),
+    ("province_for_date", ref.PROVINCE_FOR_DATE_REFERENCE_SQL),
+    ("latest_province_summary", ref.LATEST_PROVINCE_SUMMARY_REFERENCE_SQL),
+    ("top10_hottest_latest", ref.TOP10_HOTTEST_LATEST_REFERENCE_SQL),
+    ("top_hottest_per_province", ref.TOP_HOTTEST_PER_PROVINCE_REFERENCE_SQL),
+    ("weekly_trends_latest", ref.WEEKLY_TRENDS_LATEST_REFERENCE_SQL),
+    ("check_coverage", ref.CHECK_COVERAGE_REFERENCE_SQL),
+    ("silent_locations", ref.SILENT_LOCATIONS_REFERENCE_SQL),
 ]
 
 

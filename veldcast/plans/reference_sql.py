@@ -425,3 +425,79 @@ WHERE NOT EXISTS (SELECT 1 FROM silver_daily s
                   WHERE s.municipality_id = c.municipality_id AND s.weather_date = c.missing_date)
 """
 )
+
+_PROVINCE_COLUMNS = "province, total_municipalities, avg_temp_c, max_temp_c, min_temp_c, total_precipitation_mm"
+
+PROVINCE_FOR_DATE_REFERENCE_SQL = (
+    "WITH p AS ("
+    + PROVINCE_SUMMARY_REFERENCE_SQL
+    + f") SELECT {_PROVINCE_COLUMNS} FROM p WHERE weather_date = DATE '2026-06-29'"
+)
+
+LATEST_PROVINCE_SUMMARY_REFERENCE_SQL = (
+    "WITH p AS ("
+    + PROVINCE_SUMMARY_REFERENCE_SQL
+    + f") SELECT {_PROVINCE_COLUMNS} FROM p WHERE weather_date = (SELECT MAX(weather_date) FROM p)"
+)
+
+TOP10_HOTTEST_LATEST_REFERENCE_SQL = (
+    "WITH h AS ("
+    + HOTTEST_MUNICIPALITIES_REFERENCE_SQL
+    + ") SELECT * FROM h WHERE weather_date = (SELECT MAX(weather_date) FROM h) AND temp_rank <= 10"
+)
+
+TOP_HOTTEST_PER_PROVINCE_REFERENCE_SQL = (
+    "WITH c AS ("
+    + CITY_COMPARISON_REFERENCE_SQL
+    + """) SELECT weather_date, province, municipality, temperature_max_c, temp_rank_in_province
+    FROM c WHERE temp_rank_in_province <= 3"""
+)
+
+WEEKLY_TRENDS_LATEST_REFERENCE_SQL = (
+    "WITH w AS ("
+    + WEEKLY_TRENDS_REFERENCE_SQL
+    + """) SELECT * FROM w
+    QUALIFY weather_date = MAX(weather_date) OVER (PARTITION BY municipality, province)"""
+)
+
+CHECK_COVERAGE_REFERENCE_SQL = (
+    "WITH"
+    + _DIM_CTE
+    + """
+SELECT check_name, value, CASE WHEN check_name = 'province_count' THEN value = 9 ELSE value = 0 END AS passed
+FROM (
+SELECT 'province_count' AS check_name, COUNT(DISTINCT province) AS value FROM dim
+UNION ALL
+SELECT 'province_not_allowed', COUNT(*) FILTER (WHERE province NOT IN ('Umzanto', 'Tholeni', 'Kwamasi Coast',
+  'Boraleng', 'Ntabazwe', 'Rietvlakte', 'Mokgadi', 'Sefateng', 'Ilangeni')) FROM dim
+UNION ALL
+SELECT 'type_not_allowed', COUNT(*) FILTER (WHERE municipality_type NOT IN ('Metropolitan', 'District', 'Local'))
+FROM dim
+UNION ALL
+SELECT 'lat_out_of_box', COUNT(*) FILTER (WHERE lat < -35 OR lat > -22) FROM dim
+UNION ALL
+SELECT 'lon_out_of_box', COUNT(*) FILTER (WHERE lon < 16 OR lon > 33) FROM dim
+)
+"""
+)
+
+SAMPLE_LOCATIONS_REFERENCE_SQL = "SELECT * FROM places ORDER BY list_position LIMIT 10"
+
+BACKFILL_REQUESTS_REFERENCE_SQL = """
+SELECT list_position, name AS municipality, province, type, lat, lon,
+       CAST(DATE '2026-04-01' - INTERVAL 90 DAY AS DATE) AS start_date, DATE '2026-04-01' AS end_date
+FROM places
+"""
+
+SILENT_LOCATIONS_REFERENCE_SQL = (
+    _FORECAST_CTES
+    + """
+SELECT d.municipality_id, d.municipality, d.province,
+       (SELECT MAX(a.fetched_at) FROM accepted a
+        WHERE a.municipality_id = d.municipality_id AND CAST(a.fetched_at AS DATE) <= DATE '2026-06-29')
+         AS last_fetched_at
+FROM dim d
+WHERE NOT EXISTS (SELECT 1 FROM accepted a WHERE a.municipality_id = d.municipality_id
+                  AND CAST(a.fetched_at AS DATE) BETWEEN DATE '2026-06-27' AND DATE '2026-06-29')
+"""
+)
