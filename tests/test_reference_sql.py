@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from veldcast.plans import reference_sql as ref
-from veldcast.plans import reports
+from veldcast.plans import reports, runs
 
 TABLES = ["places", "forecast_envelopes", "archive_responses", "fetch_attempts", "check_specs"]
 
@@ -35,6 +35,16 @@ CASES = [
     ("weekly_trends_latest", ref.WEEKLY_TRENDS_LATEST_REFERENCE_SQL),
     ("check_coverage", ref.CHECK_COVERAGE_REFERENCE_SQL),
     ("silent_locations", ref.SILENT_LOCATIONS_REFERENCE_SQL),
+    ("landing_scan", ref.LANDING_SCAN_REFERENCE_SQL),
+    ("archive_rejects", ref.ARCHIVE_REJECTS_REFERENCE_SQL),
+    ("backfill_guard", ref.BACKFILL_GUARD_REFERENCE_SQL),
+    ("history_daily_summary", ref.HISTORY_DAILY_SUMMARY_REFERENCE_SQL),
+]
+
+# Jobs that write the warehouse; compared on the silver table they leave behind.
+RUN_CASES = [
+    ("backfill_run", ref.BACKFILL_RUN_REFERENCE_SQL),
+    ("history_load", ref.HISTORY_LOAD_REFERENCE_SQL),
 ]
 
 
@@ -60,10 +70,18 @@ def folder(request, test_data_dir):
     return f"{test_data_dir}/{request.param}"
 
 
-@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_report_matches_reference(spark, folder, name, sql):
-    rel = _duck(folder).sql(sql)
+def _compare(df, rel):
     expected = sorted(tuple(_norm(v) for v in r) for r in rel.fetchall())
-    got = sorted(tuple(_norm(v) for v in r) for r in getattr(reports, name)(spark, folder).select(*rel.columns).collect())
+    got = sorted(tuple(_norm(v) for v in r) for r in df.select(*rel.columns).collect())
     assert len(got) == len(expected)
     assert got == expected
+
+
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+def test_report_matches_reference(spark, folder, name, sql):
+    _compare(getattr(reports, name)(spark, folder), _duck(folder).sql(sql))
+
+
+@pytest.mark.parametrize("name,sql", RUN_CASES, ids=[c[0] for c in RUN_CASES])
+def test_job_matches_reference(spark, folder, name, sql):
+    _compare(getattr(runs, name)(spark, folder), _duck(folder).sql(sql))

@@ -124,6 +124,7 @@ def _rejection() -> str:
     )
     return f"""
     CASE
+      WHEN pre_reject IS NOT NULL THEN pre_reject
       WHEN municipality IS NULL OR province IS NULL OR fetched_at IS NULL OR lat IS NULL OR lon IS NULL
         THEN 'missing field'
       WHEN municipality_id IS NULL THEN 'unknown location'
@@ -147,13 +148,15 @@ dim AS (
         FROM places GROUP BY name, province)
 )"""
 
-_FORECAST_CTES = (
+def _ctes(source: str) -> str:
+    """The dimension, validation and silver CTEs over envelope-shaped rows from ``source``."""
+    return (
     "WITH"
     + _DIM_CTE
     + f""",
 env AS (
   SELECT e.*, d.municipality_id, LEN(e.data.hourly.time) AS nh, LEN(e.data.daily.time) AS nd
-  FROM (SELECT DISTINCT * FROM forecast_envelopes) e
+  FROM ({source}) e
   LEFT JOIN dim d ON e.municipality = d.municipality AND e.province = d.province
 ),
 checked AS (SELECT *, {_rejection()} AS reject_reason FROM env),
@@ -204,7 +207,77 @@ silver_daily AS (
                              ORDER BY fetched_at, source_file, record_index, request_id, pos) = 1
 )
 """
-)
+    )
+
+
+_ENVELOPE_HEAD = "request_id, source_file, record_index, landed_at, municipality, province, type, lat, lon, fetched_at"
+
+_DAILY_FIELDS = ["time", "temperature_2m_max", "temperature_2m_min", "precipitation_sum", "windspeed_10m_max",
+                 "sunrise", "sunset", "daylight_duration", "weathercode"]
+
+FORECAST_SOURCE = f"""
+SELECT DISTINCT {_ENVELOPE_HEAD},
+       CASE WHEN data IS NOT NULL THEN {{
+         'elevation': data.elevation,
+         'hourly': data.hourly,
+         'daily': CASE WHEN data.daily IS NOT NULL THEN {{
+           {", ".join(f"'{f}': " + (f"CAST(data.daily.{f} AS DOUBLE[])" if f == "weathercode" else f"data.daily.{f}")
+                      for f in _DAILY_FIELDS)}
+         }} END
+       }} END AS data,
+       CAST(NULL AS VARCHAR) AS pre_reject
+FROM forecast_envelopes
+"""
+
+
+def _json_texts(path: str) -> str:
+    return f"CASE WHEN JSON_EXTRACT(body, '{path}') IS NOT NULL THEN JSON_EXTRACT_STRING(body, '{path}[*]') END"
+
+
+def _json_numbers(path: str) -> str:
+    return f"LIST_TRANSFORM({_json_texts(path)}, lambda x: TRY_CAST(x AS DOUBLE))"
+
+
+def _json_has_text(path: str) -> str:
+    return (
+        f"COALESCE(LIST_CONTAINS(LIST_TRANSFORM(JSON_EXTRACT(body, '{path}[*]'), lambda e: JSON_TYPE(e)), "
+        f"'VARCHAR'), FALSE)"
+    )
+
+
+_ARCHIVE_NUMERIC = [f"$.hourly.{a}" for a, *_ in _HOURLY] + [
+    f"$.daily.{f}" for f in _DAILY_FIELDS if f not in ("time", "sunrise", "sunset")
+]
+
+# Bodies that are not a JSON object are blanked before any JSON function reads them.
+ARCHIVE_PARSED = f"""
+SELECT * REPLACE (CASE WHEN parsed THEN body END AS body)
+FROM (SELECT DISTINCT *,
+             COALESCE(CASE WHEN JSON_VALID(body) THEN JSON_TYPE(body) = 'OBJECT' END, FALSE) AS parsed
+      FROM archive_responses)
+"""
+
+ARCHIVE_SOURCE = f"""
+SELECT {_ENVELOPE_HEAD},
+       CASE WHEN parsed THEN {{
+         'elevation': TRY_CAST(JSON_EXTRACT_STRING(body, '$.elevation') AS DOUBLE),
+         'hourly': CASE WHEN JSON_EXTRACT(body, '$.hourly') IS NOT NULL THEN {{
+           'time': {_json_texts('$.hourly.time')},
+           {", ".join(f"'{a}': {_json_numbers(f'$.hourly.{a}')}" for a, *_ in _HOURLY)}
+         }} END,
+         'daily': CASE WHEN JSON_EXTRACT(body, '$.daily') IS NOT NULL THEN {{
+           {", ".join(f"'{f}': " + (_json_texts(f'$.daily.{f}') if f in ('time', 'sunrise', 'sunset')
+                                    else _json_numbers(f'$.daily.{f}')) for f in _DAILY_FIELDS)}
+         }} END
+       }} END AS data,
+       CASE WHEN NOT parsed THEN 'unparseable body'
+            WHEN {" OR ".join(_json_has_text(p) for p in _ARCHIVE_NUMERIC)} THEN 'text in numbers' END AS pre_reject
+FROM ({ARCHIVE_PARSED})
+"""
+
+_FORECAST_CTES = _ctes(FORECAST_SOURCE)
+_ARCHIVE_CTES = _ctes(ARCHIVE_SOURCE)
+_HISTORY_CTES = _ctes(f"{FORECAST_SOURCE} UNION ALL {ARCHIVE_SOURCE}")
 
 
 def _avg2(col: str) -> str:
@@ -227,9 +300,7 @@ SILVER_HOURLY_REFERENCE_SQL = _FORECAST_CTES + "SELECT * FROM silver_hourly"
 
 SILVER_DAILY_REFERENCE_SQL = _FORECAST_CTES + "SELECT * FROM silver_daily"
 
-DAILY_SUMMARY_REFERENCE_SQL = (
-    _FORECAST_CTES
-    + f"""
+_DAILY_SUMMARY_BODY = f"""
 SELECT municipality, province, municipality_type, weather_date,
        {_avg2('temperature_c')} AS avg_temp_c,
        MAX(temperature_c) AS max_temp_c, MIN(temperature_c) AS min_temp_c,
@@ -244,7 +315,8 @@ SELECT municipality, province, municipality_type, weather_date,
 FROM silver_hourly
 GROUP BY municipality, province, municipality_type, weather_date
 """
-)
+
+DAILY_SUMMARY_REFERENCE_SQL = _FORECAST_CTES + _DAILY_SUMMARY_BODY
 
 PROVINCE_SUMMARY_REFERENCE_SQL = (
     _FORECAST_CTES
@@ -501,3 +573,30 @@ WHERE NOT EXISTS (SELECT 1 FROM accepted a WHERE a.municipality_id = d.municipal
                   AND CAST(a.fetched_at AS DATE) BETWEEN DATE '2026-06-27' AND DATE '2026-06-29')
 """
 )
+
+
+HISTORY_LOAD_REFERENCE_SQL = _HISTORY_CTES + "SELECT * FROM silver_daily"
+
+HISTORY_DAILY_SUMMARY_REFERENCE_SQL = _HISTORY_CTES + _DAILY_SUMMARY_BODY
+
+BACKFILL_RUN_REFERENCE_SQL = _ARCHIVE_CTES + "SELECT * FROM silver_daily"
+
+ARCHIVE_REJECTS_REFERENCE_SQL = (
+    _ARCHIVE_CTES + "SELECT request_id, source_file, municipality, province FROM checked WHERE reject_reason IS NOT NULL"
+)
+
+BACKFILL_GUARD_REFERENCE_SQL = (
+    _ARCHIVE_CTES
+    + """
+SELECT COUNT(*) AS bronze_daily_rows, CAST(257 AS BIGINT) AS threshold, COUNT(*) > 257 AS already_run
+FROM (SELECT DISTINCT municipality, province, fetched_at, CAST(data.daily.time[1] AS DATE) FROM accepted)
+"""
+)
+
+LANDING_SCAN_REFERENCE_SQL = f"""
+SELECT request_id, parsed,
+       CASE WHEN parsed THEN CAST(LEN({_json_texts('$.hourly.time')}) AS INTEGER) END AS hourly_size,
+       CASE WHEN parsed THEN CAST(LEN({_json_texts('$.daily.time')}) AS INTEGER) END AS daily_size,
+       CASE WHEN parsed THEN {" OR ".join(_json_has_text(p) for p in _ARCHIVE_NUMERIC)} END AS text_in_numbers
+FROM ({ARCHIVE_PARSED})
+"""
