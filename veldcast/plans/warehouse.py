@@ -76,7 +76,7 @@ class Warehouse:
         if spec.partition and dates is not None:
             stored = stored.where(F.col(spec.partition).isin(dates))
         fresh = rows.join(stored.select(*spec.key), list(spec.key), "left_anti")
-        self.append(name, fresh)
+        self.append(name, fresh, dates)
 
     def append(self, name: str, rows: DataFrame, dates: list | None = None) -> None:
         """Append ``rows`` as they are.
