@@ -39,6 +39,10 @@ CASES = [
     ("archive_rejects", ref.ARCHIVE_REJECTS_REFERENCE_SQL),
     ("backfill_guard", ref.BACKFILL_GUARD_REFERENCE_SQL),
     ("history_daily_summary", ref.HISTORY_DAILY_SUMMARY_REFERENCE_SQL),
+    ("ignored_updates", ref.IGNORED_UPDATES_REFERENCE_SQL),
+    ("dashboard_latest", ref.DASHBOARD_LATEST_REFERENCE_SQL),
+    ("dashboard_provinces", ref.DASHBOARD_PROVINCES_REFERENCE_SQL),
+    ("layer_counts", ref.LAYER_COUNTS_REFERENCE_SQL),
 ]
 
 # Jobs that write the warehouse; compared on the silver table they leave behind.

@@ -85,9 +85,12 @@ def late_files(forecast: DataFrame, archive: DataFrame, max_lag_hours: int = 24)
 def ignored_updates(candidates: DataFrame) -> DataFrame:
     """Per (location, hour) with two or more candidates: what first-write-wins ignored.
 
-    Candidates carry the winner order columns, ``source`` and
-    ``temperature_c``.  Three aggregations, all combining map-side, so a hot
-    key never gathers its candidates in one task:
+    Candidates carry the winner order columns, ``landed_at``, ``source`` and
+    ``temperature_c``.  Copies of one landed envelope (same request, file,
+    record, landing and fetch time) count once: they are dropped first, in
+    a shuffle keyed on that whole identity, so a hot key is still spread.
+    Then three aggregations, all combining map-side, so a hot key never
+    gathers its candidates in one task:
 
     1. per key and temperature value: count and first order;
     2. per key: total candidates and the winning (order, temperature);
@@ -96,7 +99,9 @@ def ignored_updates(candidates: DataFrame) -> DataFrame:
     """
     order = F.struct("fetched_at", "source_file", "record_index", "request_id", "pos")
     key = ["municipality_id", "recorded_at"]
-    by_value = candidates.groupBy(*key, "temperature_c").agg(
+    identity = ["fetched_at", "source_file", "record_index", "request_id", "landed_at", "pos", "source"]
+    distinct = candidates.select(*key, "temperature_c", *identity).dropDuplicates()
+    by_value = distinct.groupBy(*key, "temperature_c").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct(order.alias("o"), F.col("source").alias("source"))).alias("first")
     )
     per_key = by_value.groupBy(*key).agg(

@@ -163,7 +163,7 @@ checked AS (SELECT *, {_rejection()} AS reject_reason FROM env),
 accepted AS (SELECT * FROM checked WHERE reject_reason IS NULL),
 hourly_candidates AS (
   SELECT a.municipality_id, a.municipality, a.province, a.type AS municipality_type,
-         a.fetched_at, a.source_file, a.record_index, a.request_id, u.pos,
+         a.fetched_at, a.source_file, a.record_index, a.request_id, u.pos, a.origin,
          CAST(a.{_H}.time[u.pos] AS TIMESTAMP) AS recorded_at,
          {", ".join(f"{_typed(f'a.{_H}.{arr}[u.pos]', p, s)} AS {col}" for arr, col, p, s in _HOURLY)},
          LIST_POSITION(LIST_TRANSFORM(a.{_D}.time[1:a.nd], lambda t: CAST(t AS DATE)),
@@ -225,7 +225,7 @@ SELECT DISTINCT {_ENVELOPE_HEAD},
                       for f in _DAILY_FIELDS)}
          }} END
        }} END AS data,
-       CAST(NULL AS VARCHAR) AS pre_reject
+       CAST(NULL AS VARCHAR) AS pre_reject, 'forecast' AS origin
 FROM forecast_envelopes
 """
 
@@ -271,7 +271,8 @@ SELECT {_ENVELOPE_HEAD},
          }} END
        }} END AS data,
        CASE WHEN NOT parsed THEN 'unparseable body'
-            WHEN {" OR ".join(_json_has_text(p) for p in _ARCHIVE_NUMERIC)} THEN 'text in numbers' END AS pre_reject
+            WHEN {" OR ".join(_json_has_text(p) for p in _ARCHIVE_NUMERIC)} THEN 'text in numbers' END AS pre_reject,
+       'archive' AS origin
 FROM ({ARCHIVE_PARSED})
 """
 
@@ -600,3 +601,110 @@ SELECT request_id, parsed,
        CASE WHEN parsed THEN {" OR ".join(_json_has_text(p) for p in _ARCHIVE_NUMERIC)} END AS text_in_numbers
 FROM ({ARCHIVE_PARSED})
 """
+
+IGNORED_UPDATES_REFERENCE_SQL = (
+    _HISTORY_CTES
+    + """,
+ranked AS (
+  SELECT municipality_id, recorded_at, origin, temperature_c,
+         ROW_NUMBER() OVER (PARTITION BY municipality_id, recorded_at
+                            ORDER BY fetched_at, source_file, record_index, request_id, pos) AS rn,
+         COUNT(*) OVER (PARTITION BY municipality_id, recorded_at) AS n
+  FROM hourly_candidates
+)
+SELECT l.municipality_id, l.recorded_at, l.n AS candidates, w.origin AS winner_source,
+       COUNT(*) FILTER (WHERE l.temperature_c IS DISTINCT FROM w.temperature_c) AS differing,
+       CAST(MAX(ABS(l.temperature_c - w.temperature_c)) AS DECIMAL(6,2)) AS max_abs_diff_c
+FROM ranked l
+JOIN ranked w ON w.municipality_id = l.municipality_id AND w.recorded_at = l.recorded_at AND w.rn = 1
+WHERE l.n >= 2 AND l.rn > 1
+GROUP BY l.municipality_id, l.recorded_at, l.n, w.origin
+"""
+)
+
+
+def _scaled(v: str) -> str:
+    """A double as an exact integer count of 1e-10 units (its shortest decimal text)."""
+    return f"CAST(REPLACE(CAST(CAST(CAST({v} AS VARCHAR) AS DECIMAL(38,10)) AS VARCHAR), '.', '') AS HUGEINT)"
+
+
+def _exact_mean(total: str, n: str, places: int) -> str:
+    """Mean of values summed in 1e-10 units, rounded half away from zero, as double."""
+    return f"CASE WHEN {n} > 0 THEN CAST({_round_div(total, f'({n}) * {10 ** (10 - places)}')} AS DOUBLE) / {10 ** places} END"
+
+
+def _list_mean(arr: str, places: int) -> str:
+    vals = f"LIST_FILTER({arr}, lambda v: v IS NOT NULL)"
+    return _exact_mean(f"LIST_SUM(LIST_TRANSFORM({vals}, lambda v: {_scaled('v')}))", f"LEN({vals})", places)
+
+
+def _first_time(arr: str, pattern: str, kind: str) -> str:
+    return f"CASE WHEN REGEXP_FULL_MATCH({arr}[1], {pattern}) THEN TRY_CAST({arr}[1] AS {kind}) END"
+
+
+DASHBOARD_LATEST_REFERENCE_SQL = f"""
+WITH latest AS (
+  SELECT *, data.daily.weathercode[1] AS weathercode
+  FROM forecast_envelopes
+  WHERE CAST(fetched_at AS DATE) = DATE '2026-06-29'
+    AND municipality IS NOT NULL AND province IS NOT NULL AND data IS NOT NULL
+    AND data.hourly IS NOT NULL AND data.daily IS NOT NULL AND COALESCE(LEN(data.daily.time), 0) > 0
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY municipality, province ORDER BY fetched_at DESC, request_id DESC) = 1
+)
+SELECT municipality, province, type, lat, lon,
+       {_first_time('data.daily.time', _DAY, 'DATE')} AS date,
+       data.daily.temperature_2m_max[1] AS temp_max,
+       data.daily.temperature_2m_min[1] AS temp_min,
+       data.daily.precipitation_sum[1] AS precipitation,
+       data.daily.windspeed_10m_max[1] AS windspeed_max,
+       CAST(weathercode AS INTEGER) AS weathercode,
+       {_DESCRIPTION} AS weather_desc,
+       {_first_time('data.daily.sunrise', _MINUTE, 'TIMESTAMP')} AS sunrise,
+       {_first_time('data.daily.sunset', _MINUTE, 'TIMESTAMP')} AS sunset,
+       {_list_mean('data.hourly.temperature_2m', 2)} AS avg_temp,
+       {_list_mean('data.hourly.relativehumidity_2m', 1)} AS avg_humidity,
+       LIST_MAX(data.hourly.uv_index) AS max_uv,
+       data.daily.precipitation_sum[1] > 0 AS is_rainy
+FROM latest
+"""
+
+DASHBOARD_PROVINCES_REFERENCE_SQL = f"""
+SELECT province, MIN(date) AS date, COUNT(*) AS municipality_count,
+       {_exact_mean(f"SUM({_scaled('avg_temp')})", 'COUNT(avg_temp)', 2)} AS avg_temp_c,
+       MAX(temp_max) AS max_temp_c, MIN(temp_min) AS min_temp_c,
+       {_exact_mean(f"SUM({_scaled('precipitation')})", 'CASE WHEN COUNT(precipitation) > 0 THEN 1 END', 2)}
+         AS total_precipitation,
+       {_exact_mean(f"SUM({_scaled('windspeed_max')})", 'COUNT(windspeed_max)', 1)} AS avg_windspeed,
+       COUNT(*) FILTER (WHERE is_rainy) AS rainy_municipalities
+FROM ({DASHBOARD_LATEST_REFERENCE_SQL})
+GROUP BY province
+"""
+
+
+def _count_of(layer: str, name: str, sql: str) -> str:
+    return f"SELECT '{layer}' AS layer, '{name}' AS table_name, COUNT(*) AS row_count FROM ({sql})"
+
+
+def _bronze_keys(block: str) -> str:
+    return (
+        _FORECAST_CTES
+        + f"SELECT DISTINCT municipality, province, fetched_at, CAST(data.{block}.time[1] AS DATE) FROM accepted"
+    )
+
+
+LAYER_COUNTS_REFERENCE_SQL = "\nUNION ALL\n".join(
+    _count_of(layer, name, sql)
+    for layer, name, sql in [
+        ("bronze", "raw_weather_hourly", _bronze_keys("hourly")),
+        ("bronze", "raw_weather_daily", _bronze_keys("daily")),
+        ("silver", "dim_municipalities", DIM_SEED_REFERENCE_SQL),
+        ("silver", "weather_hourly", SILVER_HOURLY_REFERENCE_SQL),
+        ("silver", "weather_daily", SILVER_DAILY_REFERENCE_SQL),
+        ("gold", "daily_summary", DAILY_SUMMARY_REFERENCE_SQL),
+        ("gold", "province_summary", PROVINCE_SUMMARY_REFERENCE_SQL),
+        ("gold", "hottest_municipalities", HOTTEST_MUNICIPALITIES_REFERENCE_SQL),
+        ("gold", "rainiest_municipalities", RAINIEST_MUNICIPALITIES_REFERENCE_SQL),
+        ("gold", "weekly_trends", WEEKLY_TRENDS_REFERENCE_SQL),
+        ("gold", "city_comparison", CITY_COMPARISON_REFERENCE_SQL),
+    ]
+)
