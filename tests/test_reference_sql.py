@@ -43,6 +43,8 @@ CASES = [
     ("dashboard_latest", ref.DASHBOARD_LATEST_REFERENCE_SQL),
     ("dashboard_provinces", ref.DASHBOARD_PROVINCES_REFERENCE_SQL),
     ("layer_counts", ref.LAYER_COUNTS_REFERENCE_SQL),
+    ("bronze_hourly", ref.BRONZE_HOURLY_REFERENCE_SQL),
+    ("bronze_daily", ref.BRONZE_DAILY_REFERENCE_SQL),
 ]
 
 # Jobs that write the warehouse; compared on the silver table they leave behind.
@@ -75,8 +77,8 @@ def folder(request, test_data_dir):
 
 
 def _compare(df, rel):
-    expected = sorted(tuple(_norm(v) for v in r) for r in rel.fetchall())
-    got = sorted(tuple(_norm(v) for v in r) for r in df.select(*rel.columns).collect())
+    expected = sorted((tuple(_norm(v) for v in r) for r in rel.fetchall()), key=repr)
+    got = sorted((tuple(_norm(v) for v in r) for r in df.select(*rel.columns).collect()), key=repr)
     assert len(got) == len(expected)
     assert got == expected
 

@@ -708,3 +708,24 @@ LAYER_COUNTS_REFERENCE_SQL = "\nUNION ALL\n".join(
         ("gold", "city_comparison", CITY_COMPARISON_REFERENCE_SQL),
     ]
 )
+
+
+def _bronze(block: str) -> str:
+    """Raw layer rows without the JSON text, whose formatting is free."""
+    day = f"CAST(data.{block}.time[1] AS DATE)"
+    return (
+        _FORECAST_CTES
+        + f"""
+SELECT municipality, province, type AS municipality_type,
+       {_typed('lat', 9, 6)} AS lat, {_typed('lon', 9, 6)} AS lon, {_typed('data.elevation', 8, 2)} AS elevation_m,
+       fetched_at, {day} AS weather_date
+FROM accepted
+QUALIFY ROW_NUMBER() OVER (PARTITION BY municipality, province, fetched_at, {day}
+                           ORDER BY source_file, record_index, request_id) = 1
+"""
+    )
+
+
+BRONZE_HOURLY_REFERENCE_SQL = _bronze("hourly")
+
+BRONZE_DAILY_REFERENCE_SQL = _bronze("daily")
