@@ -87,3 +87,21 @@ def test_dashboard_latest(spark):
     assert row["max_uv"] == 5.0
     assert row["is_rainy"] is True
     assert row["weather_desc"] == "Partly cloudy"
+
+
+def test_province_day_completeness(spark):
+    import datetime as dt
+
+    from veldcast.operators import audit
+
+    d1, d2 = dt.date(2026, 6, 1), dt.date(2026, 6, 2)
+    rows = [("A", d1, 1)] * 24 + [("A", d1, 2)] * 12 + [("A", d2, 1)] * 24 + [("B", d1, 3)] * 1 + [(None, d1, 4)] * 24
+    hourly = spark.createDataFrame(rows, "province string, weather_date date, municipality_id int")
+    got = {(r.province, r.weather_date): r for r in audit.province_day_completeness(hourly).collect()}
+    assert len(got) == 4
+    a1 = got[("A", d1)]
+    assert (a1.reporting_locations, a1.readings, a1.expected_readings, a1.missing_readings) == (2, 36, 48, 12)
+    assert a1.completeness_pct == Decimal("75.00")
+    assert got[("A", d2)].completeness_pct == Decimal("100.00")
+    assert got[("B", d1)].completeness_pct == Decimal("4.17")
+    assert got[(None, d1)].readings == 24

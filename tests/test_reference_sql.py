@@ -45,6 +45,7 @@ CASES = [
     ("layer_counts", ref.LAYER_COUNTS_REFERENCE_SQL),
     ("bronze_hourly", ref.BRONZE_HOURLY_REFERENCE_SQL),
     ("bronze_daily", ref.BRONZE_DAILY_REFERENCE_SQL),
+    ("province_day_completeness", ref.PROVINCE_DAY_COMPLETENESS_REFERENCE_SQL),
 ]
 
 # Jobs that write the warehouse; compared on the silver table they leave behind.

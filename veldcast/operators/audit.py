@@ -172,3 +172,29 @@ def newest_per_key(df: DataFrame, key: list[str], order: str) -> DataFrame:
     """Rows holding the largest ``order`` value of their key (ties kept)."""
     newest = F.max(order).over(Window.partitionBy(*key))
     return df.withColumn("_newest", newest).where(F.col(order) == F.col("_newest")).drop("_newest")
+
+
+def province_day_completeness(hourly: DataFrame, hours_per_day: int = 24) -> DataFrame:
+    """Per province and day: readings stored against a full day for every reporting location.
+
+    A location reports on a day when it has at least one hourly reading
+    then; a complete day holds ``hours_per_day`` readings per reporting
+    location.  The first aggregation is keyed on (province, day, location),
+    so a hot province-day is spread over its locations and combined
+    map-side; the second sees one row per location and day.
+    """
+    per_location = hourly.groupBy("province", "weather_date", "municipality_id").agg(F.count(F.lit(1)).alias("n"))
+    per_day = per_location.groupBy("province", "weather_date").agg(
+        F.count(F.lit(1)).alias("reporting_locations"), F.sum("n").alias("readings")
+    )
+    expected = F.col("reporting_locations") * hours_per_day
+    pct = F.col("readings").cast("decimal(20,0)") * 100 / expected.cast("decimal(20,0)")
+    return per_day.select(
+        "province",
+        "weather_date",
+        "reporting_locations",
+        "readings",
+        expected.cast("bigint").alias("expected_readings"),
+        (expected - F.col("readings")).cast("bigint").alias("missing_readings"),
+        round_half_away(pct, 2).cast("decimal(5,2)").alias("completeness_pct"),
+    )

@@ -729,3 +729,16 @@ QUALIFY ROW_NUMBER() OVER (PARTITION BY municipality, province, fetched_at, {day
 BRONZE_HOURLY_REFERENCE_SQL = _bronze("hourly")
 
 BRONZE_DAILY_REFERENCE_SQL = _bronze("daily")
+
+PROVINCE_DAY_COMPLETENESS_REFERENCE_SQL = (
+    _FORECAST_CTES
+    + f"""
+SELECT province, weather_date, COUNT(DISTINCT municipality_id) AS reporting_locations, COUNT(*) AS readings,
+       24 * COUNT(DISTINCT municipality_id) AS expected_readings,
+       24 * COUNT(DISTINCT municipality_id) - COUNT(*) AS missing_readings,
+       CAST({_round_div('COUNT(*) * 10000', '24 * COUNT(DISTINCT municipality_id)')} * 0.01 AS DECIMAL(5,2))
+         AS completeness_pct
+FROM silver_hourly
+GROUP BY province, weather_date
+"""
+)

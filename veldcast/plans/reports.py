@@ -181,6 +181,11 @@ def location_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.location_day_gaps(m.daily, m.dim)
 
 
+def province_day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per province and day, hourly readings present against 24 per reporting location."""
+    return audit.province_day_completeness(WeatherModel(spark, data_dir).hourly)
+
+
 def silent_locations(spark: SparkSession, data_dir: str, as_of=DEFAULT_REPORT_DATE, days: int = 3) -> DataFrame:
     m = WeatherModel(spark, data_dir)
     return audit.silent_locations(m.forecast_typed, m.dim, as_of, days)
