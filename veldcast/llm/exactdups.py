@@ -40,6 +40,7 @@ def remember(spark: SparkSession, fingerprint_dir: str, state_dir: str) -> DataF
     """
     session = spark.newSession()  # the state settings stay out of the caller's session
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")  # no megabytes for each small store
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     schema = spark.read.parquet(fingerprint_dir).schema
     groups = (
@@ -62,10 +63,11 @@ def remember(spark: SparkSession, fingerprint_dir: str, state_dir: str) -> DataF
 
 def differing_hits(docs: DataFrame, hits: DataFrame) -> DataFrame:
     """The ``doc_id`` of hits whose normalised bytes are not those of their ``keep_id``."""
-    texts = corpus.texts(docs)
-    theirs = hits.select("keep_id").distinct().join(texts.withColumnRenamed("doc_id", "keep_id"), "keep_id")
-    both = hits.select("doc_id", "keep_id").join(texts, "doc_id").join(theirs.withColumnRenamed("text", "kept_text"), "keep_id")
-    return both.filter(normalised(F.col("text")) != normalised(F.col("kept_text"))).select("doc_id").distinct()
+    texts = corpus.texts(docs).alias("texts")  # both joins read the same shuffle of it
+    keepers = hits.select("keep_id").distinct().join(texts, F.col("keep_id") == F.col("texts.doc_id"))
+    ours = hits.select(F.col("doc_id").alias("hit_id"), "keep_id").join(texts, F.col("hit_id") == F.col("texts.doc_id"))
+    both = ours.select("hit_id", "keep_id", "text").join(keepers.select("keep_id", F.col("text").alias("kept_text")), "keep_id")
+    return both.filter(normalised(F.col("text")) != normalised(F.col("kept_text"))).select(F.col("hit_id").alias("doc_id")).distinct()
 
 
 def exact_duplicates(docs: DataFrame, state_dir: str | None = None) -> DataFrame:

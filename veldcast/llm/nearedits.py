@@ -150,9 +150,10 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             batch["similarity"] = [aligned_similarity(known(x), known(y)) for x, y in zip(batch["text_a"], batch["text_b"])]
             yield batch.loc[batch["similarity"] > 0, ["a", "b", "similarity"]]
 
-    texts = corpus.texts(docs)
-    of_a, of_b = (texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
-    return pairs.join(of_a, "a").join(of_b, "b").mapInPandas(align, "a long, b long, similarity double")
+    texts = corpus.texts(docs).alias("texts")  # both joins read the same shuffle of it
+    first = pairs.join(texts, F.col("a") == F.col("texts.doc_id")).select("a", "b", F.col("text").alias("text_a"))
+    both = first.join(texts, F.col("b") == F.col("texts.doc_id")).select("a", "b", "text_a", F.col("text").alias("text_b"))
+    return both.mapInPandas(align, "a long, b long, similarity double")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
