@@ -28,7 +28,7 @@ SAMPLE = 16
 REACH = THRESHOLD - SAMPLE
 BYTE_RANKS = np.random.default_rng(50).integers(1, 2**63, 256, dtype=np.uint64)
 #: Text bytes that are ranked at once.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 500_000
 
 
 def paired(first: np.ndarray, second: np.ndarray) -> np.ndarray:
