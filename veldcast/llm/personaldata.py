@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veldcast.functions.sizing import bounded_broadcast
 from veldcast.llm import corpus
 from veldcast.session import checkpoint_root
 
@@ -30,8 +31,8 @@ KINDS = list(PATTERNS)
 #: Characters on either side of an entity in which terms stand beside it.
 NEARBY = 60
 WORD = r"\p{L}{4,}"
-#: A term must stand beside an entity between this many different pairs of neighbours; copies of one text show one pair.
-LEAST_CONTEXTS = 3
+#: A term must stand beside an entity between this many different pairs of neighbours, and no pair may make up most of them: (near) copies of one text mostly show one pair.
+LEAST_CONTEXTS, MAX_CONTEXT_SHARE = 3, 0.5
 #: Share of a term's occurrences beside one entity, and bits it tells about it, from which it is masked; and the share from which it is removed.
 GENERALISE_SHARE, REMOVE_SHARE, DISCLOSED_BITS = 0.5, 0.9, 3.0
 
@@ -117,8 +118,9 @@ def revealing_terms(found: DataFrame) -> DataFrame:
     entities.
     """
     beside = companions(found).groupBy("entity", "term", "context").agg(F.count("*").alias("n"))
-    joint = beside.groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count("*").alias("contexts"))
-    candidates = joint.filter(F.col("contexts") >= LEAST_CONTEXTS).checkpoint()
+    joint = beside.groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count("*").alias("contexts"), F.max("n").alias("most"))
+    varied = (F.col("contexts") >= LEAST_CONTEXTS) & (F.col("most") <= MAX_CONTEXT_SHARE * F.col("together"))
+    candidates = joint.filter(varied).checkpoint()
     none = candidates.select("term", F.lit(0.0).alias("share")).limit(0)
     if candidates.isEmpty():  # spares counting words that nothing asks for
         return none
@@ -126,7 +128,8 @@ def revealing_terms(found: DataFrame) -> DataFrame:
     mentions = mentions.agg(F.count("*").alias("mentions")).checkpoint()
     total = mentions.agg(F.sum("mentions")).first()[0]
     words = found.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).alias("term"))
-    occurrences = words.groupBy("term").agg(F.count("*").alias("occurrences"))
+    asked = bounded_broadcast(candidates.select("term").distinct())  # only these words are counted
+    occurrences = words.join(asked, "term").groupBy("term").agg(F.count("*").alias("occurrences"))
     share = F.least(F.col("together") / F.col("occurrences"), F.lit(1.0))
     bits = F.log2(F.col("share") / (F.col("mentions") / F.lit(total)))
     measured = candidates.join(occurrences, "term").join(mentions, "entity").withColumn("share", share)
@@ -148,7 +151,7 @@ def find(docs: DataFrame) -> DataFrame:
     if revealing.isEmpty():
         return found.withColumn("terms", nothing)
     words = found.select("row.doc_id", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
-    known = words.join(revealing, "term").groupBy("doc_id").agg(F.map_from_entries(F.collect_set(F.struct("term", "share"))).alias("known"))
+    known = words.join(bounded_broadcast(revealing), "term").groupBy("doc_id").agg(F.map_from_entries(F.collect_set(F.struct("term", "share"))).alias("known"))
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.map_keys("known"), "|"), F.lit(r")(?!\p{L})"))
     marked = (
         found.join(known, F.col("row.doc_id") == known["doc_id"], "left")
