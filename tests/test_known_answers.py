@@ -25,47 +25,47 @@ def test_bronze_one_row_each(one_day):
 def test_silver_hourly(one_day):
     rows = one_day.hourly.collect()
     assert len(rows) == 24
-    assert sum(r["is_rainy"] for r in rows) == 3
+    assert sum(r["is_rainy"] for r in rows) == 4
     daytime = sorted(r["recorded_at"].hour for r in rows if r["is_daytime"])
     assert daytime == list(range(7, 18))
-    assert {r["humidity_pct"] for r in rows} == set(range(60, 84))
+    assert {r["humidity_pct"] for r in rows} == set(range(45, 93, 2))
 
 
 def test_silver_daily(one_day):
     (row,) = one_day.daily.collect()
-    assert row["temperature_range_c"] == Decimal("14.50")
-    assert row["daylight_duration_h"] == Decimal("10.75")
-    assert row["weather_description"] == "Partly cloudy"
+    assert row["temperature_range_c"] == Decimal("18.50")
+    assert row["daylight_duration_h"] == Decimal("11.25")
+    assert row["weather_description"] == "Overcast"
 
 
 def test_daily_summary(one_day):
     (row,) = one_day.summary().collect()
-    assert row["avg_temp_c"] == Decimal("20.75")
-    assert row["max_temp_c"] == Decimal("26.50")
-    assert row["min_temp_c"] == Decimal("15.00")
-    assert row["total_precipitation_mm"] == Decimal("0.40")
-    assert row["rainy_hours"] == 3
-    assert row["avg_humidity_pct"] == Decimal("71.50")
-    assert row["avg_windspeed_kmh"] == Decimal("12.30")
-    assert row["max_windspeed_kmh"] == Decimal("14.60")
-    assert row["avg_cloudcover_pct"] == Decimal("20.00")
-    assert row["max_uv_index"] == Decimal("5.00")
+    assert row["avg_temp_c"] == Decimal("17.25")
+    assert row["max_temp_c"] == Decimal("25.50")
+    assert row["min_temp_c"] == Decimal("9.00")
+    assert row["total_precipitation_mm"] == Decimal("2.80")
+    assert row["rainy_hours"] == 4
+    assert row["avg_humidity_pct"] == Decimal("68.00")
+    assert row["avg_windspeed_kmh"] == Decimal("9.25")
+    assert row["max_windspeed_kmh"] == Decimal("10.50")
+    assert row["avg_cloudcover_pct"] == Decimal("35.00")
+    assert row["max_uv_index"] == Decimal("7.00")
     assert row["total_readings"] == 24
 
 
 def test_province_summary_same_measures(one_day):
     (row,) = gold.province_summary(one_day.hourly).collect()
     assert row["total_municipalities"] == 1
-    assert row["avg_temp_c"] == Decimal("20.75")
-    assert row["total_rainy_readings"] == 3
+    assert row["avg_temp_c"] == Decimal("17.25")
+    assert row["total_rainy_readings"] == 4
 
 
 def test_city_comparison_reads_daily_extremes(one_day):
     (row,) = gold.city_comparison(one_day.hourly, one_day.daily).collect()
-    assert row["temperature_max_c"] == Decimal("26.50")
-    assert row["temperature_min_c"] == Decimal("12.00")
-    assert row["avg_temp_c"] == Decimal("20.75")
-    assert row["total_rain_mm"] == Decimal("0.40")
+    assert row["temperature_max_c"] == Decimal("27.00")
+    assert row["temperature_min_c"] == Decimal("8.50")
+    assert row["avg_temp_c"] == Decimal("17.25")
+    assert row["total_rain_mm"] == Decimal("3.10")
     assert row["temp_rank_in_province"] == 1 and row["temp_rank_national"] == 1
 
 
@@ -73,20 +73,20 @@ def test_ranks_and_trends(one_day):
     assert [r["temp_rank"] for r in gold.hottest_municipalities(one_day.daily).collect()] == [1]
     assert [r["rain_rank"] for r in gold.rainiest_municipalities(one_day.daily).collect()] == [1]
     (w,) = gold.weekly_trends(one_day.daily).collect()
-    assert w["rolling_7d_avg_max_temp_c"] == Decimal("26.50")
-    assert w["rolling_7d_avg_min_temp_c"] == Decimal("12.00")
-    assert w["rolling_7d_total_rain_mm"] == Decimal("0.40")
+    assert w["rolling_7d_avg_max_temp_c"] == Decimal("27.00")
+    assert w["rolling_7d_avg_min_temp_c"] == Decimal("8.50")
+    assert w["rolling_7d_total_rain_mm"] == Decimal("3.10")
     assert w["rolling_7d_rainy_days"] == 1 and w["days_in_window"] == 1
 
 
 def test_dashboard_latest(spark):
     env = envelopes_df(spark, [envelope(1)])
     (row,) = dashboard.dashboard_latest(env, "2026-06-23").collect()
-    assert row["avg_temp"] == 20.75
-    assert row["avg_humidity"] == 71.5
-    assert row["max_uv"] == 5.0
+    assert row["avg_temp"] == 17.25
+    assert row["avg_humidity"] == 68.0
+    assert row["max_uv"] == 7.0
     assert row["is_rainy"] is True
-    assert row["weather_desc"] == "Partly cloudy"
+    assert row["weather_desc"] == "Overcast"
 
 
 def test_province_day_completeness(spark):

@@ -178,3 +178,17 @@ def test_daily_without_hourly_is_in_hottest_not_in_comparison(spark):
     }
     assert ("Other", "2026-06-23") in hottest
     assert ("Other", "2026-06-23") not in comparison
+
+
+def test_negative_range_overflow_rejects_only_its_envelope(spark):
+    daily = one_day_daily()
+    daily["temperature_2m_max"], daily["temperature_2m_min"] = [-600.0], [600.0]
+    rows = Layers(envelopes_df(spark, [envelope(1), envelope(2, daily=daily)]), places_df(spark, [place(0)]))
+    assert [r["temperature_range_c"] for r in rows.daily.collect()] == [Decimal("18.50")]
+
+
+def test_time_text_that_ends_in_a_newline_is_malformed(spark):
+    from veldcast.functions.timeparse import parse_day, parse_minute
+
+    times = spark.createDataFrame([("2026-06-23T10:00\n", "2026-06-23\n")], "minute string, day string")
+    assert tuple(times.select(parse_minute(times.minute), parse_day(times.day)).first()) == (None, None)

@@ -87,3 +87,12 @@ def test_fetch_log_stream_matches_batch(spark, sf001, scratch):
     expected = fetchlog.extraction_summary(fetchlog.fetch_outcomes(attempts))
     got = view.read()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_a_folder_of_part_files_streams_like_a_single_file(spark, sf001, tmp_path):
+    from veldcast.plans import streams
+
+    attempts = spark.read.parquet(f"{sf001}/fetch_attempts.parquet")
+    attempts.repartition(3).write.parquet(f"{tmp_path}/fetch_attempts.parquet")
+    one, parts = (streams.streaming_extraction_summary(spark, str(d)).collect() for d in (sf001, tmp_path))
+    assert one and sorted(map(str, one)) == sorted(map(str, parts))

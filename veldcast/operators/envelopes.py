@@ -60,7 +60,7 @@ def _lost_value(raw: Column, typed: Column) -> Column:
 def _all_shaped(arr: Column, element_pattern: str) -> Column:
     """Every non-NULL element matches ``element_pattern`` (one regex over the joined array)."""
     joined = F.array_join(arr, "|")
-    return (joined == "") | joined.rlike(f"^{element_pattern}(\\|{element_pattern})*$")
+    return (joined == "") | joined.rlike(f"^{element_pattern}(\\|{element_pattern})*\\z")
 
 
 def _valid_times(raw: Column, parsed: Column, pattern: str, nulls_allowed: bool) -> Column:
@@ -134,10 +134,12 @@ def type_envelopes(
         *[_typed_array(dslice(name), p, s).alias(f"d_{col}") for name, col, p, s in DAILY_COLUMNS],
     )
 
-    # Derived daily columns.  The range can only overflow when the extreme
-    # maximum minus the extreme minimum does; only then is it checked per day.
+    # Derived daily columns.  The range can only overflow, in either direction,
+    # when the extremes furthest apart do; only then is it checked per day.
     tmax, tmin = F.col("d_temperature_max_c"), F.col("d_temperature_min_c")
-    range_may_overflow = (F.array_max(tmax) - F.array_min(tmin)) > F.lit(999.99)
+    range_may_overflow = ((F.array_max(tmax) - F.array_min(tmin)) > F.lit(999.99)) | (
+        (F.array_min(tmax) - F.array_max(tmin)) < F.lit(-999.99)
+    )
     range_overflows = range_may_overflow & F.exists(
         F.zip_with(tmax, tmin, lambda a, b: (a - b).try_cast("decimal(5,2)").isNull() & a.isNotNull() & b.isNotNull()),
         lambda x: x,

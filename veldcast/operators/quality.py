@@ -108,7 +108,7 @@ def evaluate(specs: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     measured = values[0]
     for v in values[1:]:
         measured = measured.unionByName(v)
-    joined = F.broadcast(specs).join(measured, "check_id", "left")
+    joined = specs.join(measured, "check_id", "left")
     return joined.select(
         "check_id",
         "layer",

@@ -96,7 +96,7 @@ def daily_candidates(typed: DataFrame) -> DataFrame:
         F.col("v.d_sunrise_at").alias("sunrise_at"),
         F.col("v.d_sunset_at").alias("sunset_at"),
         F.col("v.d_daylight_duration_s").alias("daylight_duration_s"),
-        (tmax - tmin).cast("decimal(5,2)").alias("temperature_range_c"),
+        (tmax - tmin).try_cast("decimal(5,2)").alias("temperature_range_c"),
         F.round(F.col("v.d_daylight_duration_s") / F.lit(3600), 2).cast("decimal(5,2)").alias("daylight_duration_h"),
         describe_weathercode(F.col("v.d_weathercode")).alias("weather_description"),
     )

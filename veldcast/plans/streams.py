@@ -1,8 +1,8 @@
 """Streaming runs over one data folder, each with a fresh warehouse and checkpoint.
 
-The landed table itself is the stream's source (a file source filtered to
-the table's file), so every run reads the given data; the jobs accept any
-landing folder of JSON Lines or Parquet files just the same.
+The landed table itself is the stream's source, be it one file or a folder
+of part files; the jobs accept any landing folder of JSON Lines or Parquet
+files just the same.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from veldcast.streaming import ingest as ingest_stream
 
 
 def _source(data_dir: str, table: str) -> ingest_stream.StreamSource:
-    return ingest_stream.StreamSource(data_dir, "parquet", glob=f"{table}.parquet")
+    # a stream can't start from the path of a single file, but from a pattern that only it or its folder meets
+    return ingest_stream.StreamSource(f"{data_dir}/{table}.parque[t]", "parquet")
 
 
 def _ingest(spark: SparkSession, data_dir: str, with_summary: bool):

@@ -76,24 +76,18 @@ class Warehouse:
         if spec.partition and dates is not None:
             stored = stored.where(F.col(spec.partition).isin(dates))
         fresh = rows.join(stored.select(*spec.key), list(spec.key), "left_anti")
-        self.append(name, fresh, dates)
+        self.append(name, fresh)
 
-    def append(self, name: str, rows: DataFrame, dates: list | None = None) -> None:
+    def append(self, name: str, rows: DataFrame) -> None:
         """Append ``rows`` as they are.
 
-        Partitioned tables are hash-partitioned on (date, key bucket) first,
-        with as many buckets per date as there are tasks per date: the table
-        gains about one file per task, each task writes one date, and a large
-        date is still split over several tasks.  (No range partitioning: its
-        sampling pass would compute the input twice.)
+        Rows of partitioned tables are rebalanced by date: a small date goes
+        to one task and gains one file, a large one is split over as many
+        tasks as its size asks for.
         """
         spec = TABLES[name]
         rows = rows.select(*[f.name for f in spec.schema.fields])
         if spec.partition:
-            n = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
-            buckets = max(1, n // max(1, len(dates) if dates else 1))
-            bucket = F.pmod(F.xxhash64(*spec.key), F.lit(buckets))
-            rows = rows.repartition(n, F.col(spec.partition), bucket)
-            rows.write.mode("append").partitionBy(spec.partition).parquet(self.path(name))
+            rows.hint("rebalance", spec.partition).write.mode("append").partitionBy(spec.partition).parquet(self.path(name))
         else:
             rows.write.mode("append").parquet(self.path(name))

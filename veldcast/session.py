@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -12,8 +13,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Read from the session (``spark.checkpoint.dir`` or a folder set with
-    ``setCheckpointDir``).  Only when neither is set - a local or test
-    session - a private temporary folder is created and registered.
+    ``setCheckpointDir``).  Only a local session may have neither: it gets a
+    private temporary folder, which executors on other machines could not see.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -21,6 +22,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="veldcast-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

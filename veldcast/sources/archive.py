@@ -30,13 +30,14 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
     """Add ``_p`` (the text-typed body), ``parsed`` and ``text_in_numbers``."""
     p = F.from_json(F.col("body"), ARCHIVE_TEXT_BODY, _PARSE_OPTIONS)
     withp = responses.withColumn("_p", p)
-    trimmed = F.trim(F.col("body"))
+    trimmed = F.btrim(F.col("body"), F.lit(" \t\r\n"))
     parsed = (
         F.col("body").isNotNull()
         & F.col("_p").isNotNull()
         & F.col("_p._corrupt").isNull()
         & trimmed.startswith("{")
         & trimmed.endswith("}")
+        & F.try_parse_json("body").isNotNull()  # from_json alone overlooks what follows a complete object
     )
     numeric = [F.col(f"_p.hourly.{m}") for m in HOURLY_MEASURES] + [F.col(f"_p.daily.{m}") for m in DAILY_NUMERIC]
     text = F.lit(False)
