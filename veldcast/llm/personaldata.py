@@ -152,6 +152,7 @@ def find(docs: DataFrame) -> DataFrame:
         return found.withColumn("terms", nothing)
     words = found.select("row.doc_id", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
     known = words.join(bounded_broadcast(revealing), "term").groupBy("doc_id").agg(F.map_from_entries(F.collect_set(F.struct("term", "share"))).alias("known"))
+    known = bounded_broadcast(known.checkpoint())  # mostly few documents, for which no text has to be shuffled
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.map_keys("known"), "|"), F.lit(r")(?!\p{L})"))
     marked = (
         found.join(known, F.col("row.doc_id") == known["doc_id"], "left")
