@@ -31,6 +31,8 @@ def test_removed_repeats_equal_brute_force(corpus_of):
     base = ["".join(rng.choices(["a", "bé", "the ", "xyz ", "\n"], k=rng.randint(5, 90))) for _ in range(12)]
     texts = ["".join(rng.choice(base)[rng.randint(0, 9) :] for _ in range(rng.randint(0, 5))) for _ in range(120)]
     texts += [None, "", "a" * 300, "a" * 120, "a" * 49, "a" * 50]
+    long = "".join(rng.choices("abcdef \n", k=600_000))  # is ranked in several parts
+    texts += [long, "moved by a few bytes " + long[250_000:] + long[:70]]
     rows = {r.doc_id: r for r in repeatedspans.drop_repeats(corpus_of(texts)).collect()}
     first: dict[bytes, int] = {}
     for i, text in enumerate(texts):

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from veldcast.llm import corpus
@@ -26,9 +26,12 @@ THRESHOLD = 50
 SAMPLE = 16
 #: Bytes on either side of a sample that a string of THRESHOLD bytes around it can reach.
 REACH = THRESHOLD - SAMPLE
+#: Of two equal strings around a sample, one side has at least this many of their other bytes.
+HALF = REACH // 2
 BYTE_RANKS = np.random.default_rng(50).integers(1, 2**63, 256, dtype=np.uint64)
 #: Text bytes that are ranked at once.
 BLOCK_BYTES = 500_000
+MARGIN = 2 * THRESHOLD
 
 
 def paired(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -47,15 +50,21 @@ def sliding(values: np.ndarray, width: int, smaller: np.ufunc) -> np.ndarray:
     return smaller(values[: len(values) - rest], values[rest:]) if rest else values
 
 
+def ranks_around(ranks: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Ranks of the strings from ``first`` to ``last`` (32 to 96 bytes), from the ranks of 32 bytes."""
+    middle = first + (last - first - 32) // 2
+    return paired(ranks[first], paired(ranks[middle], ranks[last - 32]))
+
+
 def sampled_positions(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Text number, place, rank of the sample and rank of its surroundings, for each sample of the texts."""
+    """For each sample of the texts: text number, place, and the ranks described in ``samples_of``."""
     raw = np.frombuffer(b"".join(texts), np.uint8)
     if len(raw) < THRESHOLD:
-        return tuple(np.empty(0, np.int64) for _ in range(4))
-    ranks = {1: BYTE_RANKS[raw]}
-    for length in (1, 2, 4, 8, 16):
-        ranks[2 * length] = paired(ranks[length][:-length], ranks[length][length:])
-    samples = ranks[SAMPLE]
+        return tuple(np.empty(0, np.int64) for _ in range(6))
+    samples = BYTE_RANKS[raw]
+    for length in (1, 2, 4, 8):
+        samples = paired(samples[:-length], samples[length:])
+    doubled = paired(samples[:-SAMPLE], samples[SAMPLE:])
     edge = np.zeros(REACH, np.uint64)
     least = np.concatenate([edge, sliding(samples, REACH + 1, np.minimum), edge])
     places = np.flatnonzero(samples == sliding(least, REACH + 1, np.maximum))
@@ -65,28 +74,73 @@ def sampled_positions(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     whole = (places + SAMPLE <= ends[text]) & (ends[text] - begins[text] >= THRESHOLD)
     places, text = places[whole], text[whole]
     first, last = np.maximum(places - REACH, begins[text]), np.minimum(places + THRESHOLD, ends[text])
-    size = last - first
-    around = paired(ranks[32][first], paired(ranks[32][first + (size - 32) // 2], ranks[32][last - 32]))
     # where a text ends is part of what surrounds the sample
-    around = paired(around, (size * 128 + places - first).astype(np.uint64))
-    return text, places - begins[text], samples[places].view(np.int64), around.view(np.int64)
+    around = paired(ranks_around(doubled, first, last), ((last - first) * 128 + places - first).astype(np.uint64))
+    # a side that the text cuts short can't be shared; its rank is the surroundings' own
+    before, after = around.copy(), around.copy()
+    has_before, has_after = places - HALF >= begins[text], places + SAMPLE + HALF <= ends[text]
+    before[has_before] = ranks_around(doubled, places[has_before] - HALF, places[has_before] + SAMPLE)
+    after[has_after] = ranks_around(doubled, places[has_after], places[has_after] + SAMPLE + HALF)
+    return text, places - begins[text], *(ranks.view(np.int64) for ranks in (samples[places], before, after, around))
+
+
+def blocks(texts: list[bytes]) -> Iterator[list[tuple[int, int, int, bytes]]]:
+    """The texts in blocks of about BLOCK_BYTES: text number, start, margin before it and bytes of each part.
+
+    Longer texts are cut into parts, with margins in which the surroundings
+    of every sample between them lie.
+    """
+    block, size = [], 0
+    for number, raw in enumerate(texts):
+        for start in range(0, len(raw), BLOCK_BYTES):
+            margin = min(start, MARGIN)
+            part = raw[start - margin : start + BLOCK_BYTES + MARGIN]
+            if block and size + len(part) > BLOCK_BYTES:
+                yield block
+                block, size = [], 0
+            block.append((number, start, margin, part))
+            size += len(part)
+    if block:
+        yield block
 
 
 def samples_of(texts: DataFrame) -> DataFrame:
-    """``doc_id``, ``place``, ``sample`` and ``around`` for the samples of all texts."""
+    """``doc_id`` and ``place`` of the samples of all texts, and ranks of growing strings.
+
+    ``sample`` ranks the sample itself, ``before`` and ``after`` the sample
+    with the 17 bytes on that side, and ``around`` all that a string of 50
+    bytes over the sample can reach.
+    """
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            raw = [t.encode() for t in batch["text"]]
-            sizes = np.cumsum([len(r) for r in raw]) // BLOCK_BYTES
-            for block in np.unique(sizes):
-                rows = np.flatnonzero(sizes == block)
-                text, place, rank, around = sampled_positions([raw[i] for i in rows])
-                if len(text):
-                    ids = batch["doc_id"].to_numpy()[rows][text]
-                    yield pd.DataFrame({"doc_id": ids, "place": place.astype(np.int32), "sample": rank, "around": around})
+            ids = batch["doc_id"].to_numpy()
+            for block in blocks([t.encode() for t in batch["text"]]):
+                number, start, margin, parts = zip(*block)
+                part, place, rank, before, after, around = sampled_positions(list(parts))
+                place = place - np.array(margin)[part]
+                own = (place >= 0) & (place < BLOCK_BYTES)  # those in the margins belong to the neighbours
+                part = part[own]
+                found = {"doc_id": ids[np.array(number)[part]], "place": (place[own] + np.array(start)[part]).astype(np.int32)}
+                ranks = {"sample": rank, "before": before, "after": after, "around": around}
+                yield pd.DataFrame(found | {name: values[own] for name, values in ranks.items()})
+
+    return texts.mapInPandas(sample, "doc_id long, place int, sample long, before long, after long, around long")
+
+
+def surroundings_of(texts: DataFrame, samples: DataFrame) -> DataFrame:
+    """``doc_id``, ``place``, ``sample``, ``begin`` and the bytes ``raw`` from there that surround each sample."""
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc_id, text, wanted in zip(batch["doc_id"], batch["text"], batch["wanted"]):
+                raw = text.encode()
+                rows = [(doc_id, w["place"], w["sample"], (begin := max(w["place"] - REACH, 0)), raw[begin : w["place"] + THRESHOLD]) for w in wanted]
+                yield pd.DataFrame(rows, columns=["doc_id", "place", "sample", "begin", "raw"])
 
-    return texts.mapInPandas(sample, "doc_id long, place int, sample long, around long")
+    # grouped per document, whose text is one row anyway
+    wanted = samples.groupBy("doc_id").agg(F.collect_list(F.struct("place", "sample")).alias("wanted"))
+    return texts.join(wanted, "doc_id").mapInPandas(cut, "doc_id long, place int, sample long, begin int, raw binary")
 
 
 def repeated_places(texts: DataFrame) -> DataFrame:
@@ -95,25 +149,29 @@ def repeated_places(texts: DataFrame) -> DataFrame:
     Bit i of ``repeats`` says that the string of 50 bytes that starts
     34 - i bytes before the sample also starts in a smaller ``doc_id``; it
     is -1 if all strings around the sample do.
+
+    Samples leave as soon as they are unique: first those whose own 16 bytes
+    are, then those that share neither the 17 bytes before nor the 17 after
+    with other surroundings.  Equal strings of 50 bytes share one of both.
     """
-    same_sample, same_around = Window.partitionBy("sample"), Window.partitionBy("sample", "around")
+
+    def differ(*rank: str) -> Column:
+        same = Window.partitionBy("sample", *rank)
+        return F.min("around").over(same) != F.max("around").over(same)
+
     ranked = (
         samples_of(texts)
-        .withColumn("first_id", F.min("doc_id").over(same_around))
-        .withColumn("differ", F.min("around").over(same_sample) != F.max("around").over(same_sample))
-        .filter("differ OR first_id < doc_id")
-        .select("doc_id", "place", "sample", (F.col("first_id") < F.col("doc_id")).alias("all_repeated"))
+        .withColumn("all_repeated", F.min("doc_id").over(Window.partitionBy("sample", "around")) < F.col("doc_id"))
+        .withColumn("differ", differ())
+        .filter("differ OR all_repeated")
+        .withColumn("differ", differ("before"))
+        .withColumn("differ", F.col("differ") | differ("after"))
+        .filter("differ OR all_repeated")
+        .select("doc_id", "place", "sample", "all_repeated")
         .checkpoint()
     )
     # what is left: one document for each of the different surroundings of a sample
-    begin = F.greatest(F.col("place") - REACH, F.lit(0))
-    surroundings = (
-        ranked.filter("NOT all_repeated")
-        .join(texts, "doc_id")
-        .select("doc_id", "place", "sample", F.encode("text", "UTF-8").alias("raw"))
-        .select("doc_id", "place", "sample", begin.alias("begin"), F.substring("raw", begin + 1, F.col("place") + THRESHOLD - begin).alias("raw"))
-        .repartition("sample")
-    )
+    surroundings = surroundings_of(texts, ranked.filter("NOT all_repeated")).repartition("sample")
     offsets = F.sequence(F.lit(0), F.length("raw") - THRESHOLD)
     strings = surroundings.select("doc_id", "place", "sample", "begin", "raw", F.explode(offsets).alias("offset")).select(
         "doc_id",
