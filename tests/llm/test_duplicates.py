@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from veldcast.llm import exactdups, nearedits, repeatedspans
 
 
@@ -44,3 +46,11 @@ def test_removed_repeats_equal_brute_force(corpus_of):
         assert bytes(rows[i].kept) == bytes(b for b, g in zip(raw, gone) if not g)
         assert rows[i].n_removed == sum(gone)
         assert rows[i].n_spans == sum(g and (at == 0 or not gone[at - 1]) for at, g in enumerate(gone))
+
+
+def test_repeats_of_empty_tables_and_rows_without_id(spark, corpus_of):
+    docs = corpus_of(["some passage of more than fifty bytes, which stands in two rows"] * 2)
+    nameless = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    rows = repeatedspans.drop_repeats(docs.union(nameless)).collect()
+    assert sorted((r.doc_id is None, r.n_removed) for r in rows) == [(False, 0), (False, 63), (True, 0), (True, 0)]
+    assert repeatedspans.drop_repeats(docs.limit(0)).count() == 0

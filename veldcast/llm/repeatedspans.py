@@ -60,7 +60,7 @@ def sampled_positions(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     """For each sample of the texts: text number, place, and the ranks described in ``samples_of``."""
     raw = np.frombuffer(b"".join(texts), np.uint8)
     if len(raw) < THRESHOLD:
-        return tuple(np.empty(0, np.int64) for _ in range(6))
+        return tuple(np.empty(0, np.int64) for _ in range(5))
     samples = BYTE_RANKS[raw]
     for length in (1, 2, 4, 8):
         samples = paired(samples[:-length], samples[length:])
@@ -81,7 +81,9 @@ def sampled_positions(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     has_before, has_after = places - HALF >= begins[text], places + SAMPLE + HALF <= ends[text]
     before[has_before] = ranks_around(doubled, places[has_before] - HALF, places[has_before] + SAMPLE)
     after[has_after] = ranks_around(doubled, places[has_after], places[has_after] + SAMPLE + HALF)
-    return text, places - begins[text], *(ranks.view(np.int64) for ranks in (samples[places], before, after, around))
+    half = np.uint64(32)
+    sides = before >> half << half | after >> half
+    return text, places - begins[text], *(ranks.view(np.int64) for ranks in (samples[places], sides, around))
 
 
 def blocks(texts: list[bytes]) -> Iterator[list[tuple[int, int, int, bytes]]]:
@@ -107,9 +109,9 @@ def blocks(texts: list[bytes]) -> Iterator[list[tuple[int, int, int, bytes]]]:
 def samples_of(texts: DataFrame) -> DataFrame:
     """``doc_id`` and ``place`` of the samples of all texts, and ranks of growing strings.
 
-    ``sample`` ranks the sample itself, ``before`` and ``after`` the sample
-    with the 17 bytes on that side, and ``around`` all that a string of 50
-    bytes over the sample can reach.
+    ``sample`` ranks the sample itself, the upper and lower half of ``sides``
+    the sample with the 17 bytes before and after it, and ``around`` all that
+    a string of 50 bytes over the sample can reach.
     """
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -117,30 +119,39 @@ def samples_of(texts: DataFrame) -> DataFrame:
             ids = batch["doc_id"].to_numpy()
             for block in blocks([t.encode() for t in batch["text"]]):
                 number, start, margin, parts = zip(*block)
-                part, place, rank, before, after, around = sampled_positions(list(parts))
+                part, place, rank, sides, around = sampled_positions(list(parts))
                 place = place - np.array(margin)[part]
                 own = (place >= 0) & (place < BLOCK_BYTES)  # those in the margins belong to the neighbours
                 part = part[own]
                 found = {"doc_id": ids[np.array(number)[part]], "place": (place[own] + np.array(start)[part]).astype(np.int32)}
-                ranks = {"sample": rank, "before": before, "after": after, "around": around}
+                ranks = {"sample": rank, "sides": sides, "around": around}
                 yield pd.DataFrame(found | {name: values[own] for name, values in ranks.items()})
 
-    return texts.mapInPandas(sample, "doc_id long, place int, sample long, before long, after long, around long")
+    return texts.mapInPandas(sample, "doc_id long, place int, sample long, sides long, around long")
 
 
 def surroundings_of(texts: DataFrame, samples: DataFrame) -> DataFrame:
-    """``doc_id``, ``place``, ``sample``, ``begin`` and the bytes ``raw`` from there that surround each sample."""
+    """``doc_id``, ``place``, ``sample``, and the bytes ``raw`` from ``begin`` in which shared strings can lie.
+
+    These reach further on the sides that other surroundings of the sample
+    share (``before``, ``after``).
+    """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, text, wanted in zip(batch["doc_id"], batch["text"], batch["wanted"]):
+            raws = []
+            for text, begins, ends in zip(batch.pop("text"), batch["begin"], batch.pop("end")):
                 raw = text.encode()
-                rows = [(doc_id, w["place"], w["sample"], (begin := max(w["place"] - REACH, 0)), raw[begin : w["place"] + THRESHOLD]) for w in wanted]
-                yield pd.DataFrame(rows, columns=["doc_id", "place", "sample", "begin", "raw"])
+                raws.append([raw[begin:end] for begin, end in zip(begins.tolist(), ends.tolist())])
+            batch["raw"] = raws
+            yield batch.explode(["place", "sample", "begin", "raw"])
 
+    begin = F.greatest(F.col("place") - F.when(F.col("before"), REACH).otherwise(HALF), F.lit(0))
+    end = F.col("place") + F.when(F.col("after"), THRESHOLD).otherwise(SAMPLE + HALF)
     # grouped per document, whose text is one row anyway
-    wanted = samples.groupBy("doc_id").agg(F.collect_list(F.struct("place", "sample")).alias("wanted"))
-    return texts.join(wanted, "doc_id").mapInPandas(cut, "doc_id long, place int, sample long, begin int, raw binary")
+    wanted = samples.groupBy("doc_id").agg(F.collect_list(F.struct("place", "sample", begin.alias("begin"), end.alias("end"))).alias("wanted"))
+    both = texts.join(wanted, "doc_id").select("doc_id", "text", "wanted.place", "wanted.sample", "wanted.begin", "wanted.end")
+    return both.mapInPandas(cut, "doc_id long, place int, sample long, begin int, raw binary")
 
 
 def repeated_places(texts: DataFrame) -> DataFrame:
@@ -155,7 +166,7 @@ def repeated_places(texts: DataFrame) -> DataFrame:
     with other surroundings.  Equal strings of 50 bytes share one of both.
     """
 
-    def differ(*rank: str) -> Column:
+    def differ(*rank: Column) -> Column:
         same = Window.partitionBy("sample", *rank)
         return F.min("around").over(same) != F.max("around").over(same)
 
@@ -164,10 +175,10 @@ def repeated_places(texts: DataFrame) -> DataFrame:
         .withColumn("all_repeated", F.min("doc_id").over(Window.partitionBy("sample", "around")) < F.col("doc_id"))
         .withColumn("differ", differ())
         .filter("differ OR all_repeated")
-        .withColumn("differ", differ("before"))
-        .withColumn("differ", F.col("differ") | differ("after"))
-        .filter("differ OR all_repeated")
-        .select("doc_id", "place", "sample", "all_repeated")
+        .withColumn("before", differ(F.shiftright("sides", 32)))
+        .withColumn("after", differ(F.shiftleft("sides", 32)))
+        .filter("before OR after OR all_repeated")
+        .select("doc_id", "place", "sample", "all_repeated", "before", "after")
         .checkpoint()
     )
     # what is left: one document for each of the different surroundings of a sample
@@ -220,20 +231,21 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, text, found in zip(batch["doc_id"], batch["text"], batch["found"]):
+            for doc_id, text, places, repeats in zip(batch["doc_id"], batch["text"], batch["place"], batch["repeats"]):
                 raw = text.encode()
-                if found is None or not len(found):
+                if places is None:
                     rows.append((doc_id, len(raw), 0, 0, raw))
                     continue
-                places, repeats = (np.array([f[name] for f in found], np.int64) for name in ("place", "repeats"))
-                gone = removed_bytes(len(raw), places, repeats)
+                gone = removed_bytes(len(raw), places.astype(np.int64), repeats)
                 spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
                 rows.append((doc_id, len(raw), int(gone.sum()), spans, np.frombuffer(raw, np.uint8)[~gone].tobytes()))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    # grouped per document, whose text is one row anyway
-    found = repeated_places(texts.filter("doc_id IS NOT NULL")).groupBy("doc_id").agg(F.collect_list(F.struct("place", "repeats")).alias("found"))
-    return texts.join(found, "doc_id", "left").mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    named = texts.filter("doc_id IS NOT NULL")  # its shuffle by doc_id serves both joins
+    found = repeated_places(named).groupBy("doc_id").agg(F.collect_list(F.struct("place", "repeats")).alias("found"))
+    marked = named.join(found, "doc_id", "left").select("doc_id", "text", "found.place", "found.repeats")
+    marked = marked.unionByName(texts.filter("doc_id IS NULL"), allowMissingColumns=True)
+    return marked.mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
