@@ -24,11 +24,6 @@ def to_rounded_int(col: Column) -> Column:
     return col.try_cast("decimal(38,0)").try_cast("int")
 
 
-def overflowed(raw: Column, typed: Column) -> Column:
-    """True where a non-NULL input produced a NULL typed value."""
-    return raw.isNotNull() & typed.isNull()
-
-
 def round_half_away(col: Column, places: int) -> Column:
     """Round a decimal or numeric expression half away from zero to ``places`` digits."""
     return F.round(col, places)

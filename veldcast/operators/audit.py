@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veldcast.functions.rounding import round_half_away
+from veldcast.functions.rounding import avg2_from_parts, round_half_away
 from veldcast.functions.sizing import bounded_broadcast
+from veldcast.operators import silver
 
 log = logging.getLogger(__name__)
 
@@ -168,12 +169,6 @@ def backfill_guard(bronze_daily: DataFrame, threshold: int = 257) -> DataFrame:
     )
 
 
-def newest_per_key(df: DataFrame, key: list[str], order: str) -> DataFrame:
-    """Rows holding the largest ``order`` value of their key (ties kept)."""
-    newest = F.max(order).over(Window.partitionBy(*key))
-    return df.withColumn("_newest", newest).where(F.col(order) == F.col("_newest")).drop("_newest")
-
-
 def province_day_completeness(hourly: DataFrame, hours_per_day: int = 24) -> DataFrame:
     """Per province and day: readings stored against a full day for every reporting location.
 
@@ -198,3 +193,106 @@ def province_day_completeness(hourly: DataFrame, hours_per_day: int = 24) -> Dat
         (expected - F.col("readings")).cast("bigint").alias("missing_readings"),
         round_half_away(pct, 2).cast("decimal(5,2)").alias("completeness_pct"),
     )
+
+
+def late_file_losses(candidates: DataFrame, late: DataFrame) -> DataFrame:
+    """Per late file and hour that an earlier landed row of another file keeps: both temperatures.
+
+    Rows count in landing order.  Each file is reduced to its first row per
+    key before files are compared, so many fetches of one hour combine early.
+    """
+    key = ["municipality_id", "recorded_at"]
+    order = ["landed_at", "fetched_at", "source_file", "record_index", "request_id", "pos", "temperature_c"]
+    own = candidates.groupBy(*key, "source_file").agg(F.min(F.struct(*order)).alias("late"))
+    kept = own.groupBy(*key).agg(F.min("late").alias("kept"))
+    lost = own.join(late.select("source_file").distinct(), "source_file").join(kept, key)
+    return lost.where(
+        (F.col("kept.source_file") != F.col("source_file")) & (F.col("kept.landed_at") < F.col("late.landed_at"))
+    ).select(
+        "source_file",
+        *key,
+        F.col("kept.source_file").alias("kept_source_file"),
+        F.col("late.temperature_c").alias("late_temperature_c"),
+        F.col("kept.temperature_c").alias("kept_temperature_c"),
+        (F.col("late.temperature_c") - F.col("kept.temperature_c")).cast("decimal(6,2)").alias("difference_c"),
+        (F.col("late.fetched_at") < F.col("kept.fetched_at")).alias("late_fetched_first"),
+    )
+
+
+def replay_audit(typed: DataFrame, stored: Callable[[str], DataFrame]) -> DataFrame:
+    """Per landing file, the keys it offers and how many of them each stored table lacks.
+
+    ``stored`` gives a warehouse table by name.  Over a sound warehouse
+    every count of missing keys is 0.
+    """
+    file = [F.col("source").alias("kind"), "source_file"]
+    ok = typed.where(F.col("reject_reason").isNull())
+    place_fetch = ["municipality", "province", "fetched_at"]
+    offered = {
+        "silver_hourly": ("silver.weather_hourly", silver.hourly_candidates(typed).select(*file, "municipality_id", "recorded_at")),
+        "silver_daily": ("silver.weather_daily", silver.daily_candidates(typed).select(*file, "municipality_id", "weather_date")),
+        "bronze_hourly": ("bronze.raw_weather_hourly", ok.select(*file, *place_fetch, F.to_date(F.get("h_time", 0)).alias("weather_date"))),
+        "bronze_daily": ("bronze.raw_weather_daily", ok.select(*file, *place_fetch, F.get("d_date", 0).alias("weather_date"))),
+        "quarantine": ("quarantine.rejected_envelopes", typed.where(F.col("reject_reason").isNotNull()).select(*file, "request_id")),
+    }
+    counts = []
+    for name, (table, keys) in offered.items():
+        key = keys.columns[2:]
+        present = stored(table).select(*key).distinct().withColumn("present", F.lit(True))
+        compared = keys.distinct().join(present, key, "left")
+        counts.append(
+            compared.groupBy("kind", "source_file").agg(
+                F.count(F.lit(1)).alias(f"{name}_keys"), F.count_if(F.col("present").isNull()).alias(f"{name}_added")
+            )
+        )
+    together = counts[0]
+    for more in counts[1:]:
+        together = together.unionByName(more, allowMissingColumns=True)
+
+    def total(column: str, name: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast("bigint").alias(name)
+
+    return together.groupBy("kind", "source_file").agg(
+        total("silver_hourly_keys", "hourly_keys"),
+        total("silver_daily_keys", "daily_keys"),
+        *[total(f"{n}_added", f"{n}_added") for n in ("bronze_hourly", "bronze_daily", "silver_hourly", "silver_daily", "quarantine")],
+    )
+
+
+def forecast_accuracy(forecasts: DataFrame, archived: DataFrame) -> DataFrame:
+    """Per province and days ahead: how far daily forecasts were from the archived weather.
+
+    Both sides are daily candidate rows.  A day's observation is its last
+    archived value fetched after that day.  Equal forecasts of one day are
+    counted before the join, so a location fetched again and again stays small.
+    """
+    key = ["municipality_id", "weather_date"]
+    newest = F.struct("fetched_at", "source_file", "record_index", "request_id", (-F.col("pos")).alias("back"))
+    observed = (
+        archived.where(F.to_date("fetched_at") > F.col("weather_date"))
+        .groupBy(*key)
+        .agg(F.max_by(F.struct("temperature_max_c", "precipitation_sum_mm"), newest).alias("seen"))
+    )
+    lead = F.datediff("weather_date", F.to_date("fetched_at")).alias("lead_days")
+    forecast = (
+        forecasts.select("request_id", "pos", *key, "province", lead, "temperature_max_c", (F.col("precipitation_sum_mm") > 0).alias("rain"))
+        .dropDuplicates(["request_id", "pos"])
+        .groupBy(*key, "province", "lead_days", "temperature_max_c", "rain")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    pairs = forecast.join(observed, key)
+    off = (F.col("temperature_max_c") - F.col("seen.temperature_max_c")).cast("decimal(18,2)")
+    rained = F.col("seen.precipitation_sum_mm") > 0
+    compared = F.sum(F.when(off.isNotNull(), F.col("n")))
+
+    def days(condition: Column, name: str) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0)).cast("bigint").alias(name)
+
+    return pairs.groupBy("province", "lead_days").agg(
+        F.sum("n").alias("pairs"),
+        avg2_from_parts(F.sum(off * F.col("n")), compared).alias("bias_c"),
+        avg2_from_parts(F.sum(F.abs(off) * F.col("n")), compared).alias("abs_error_c"),
+        days(F.col("rain") & rained, "rain_hits"),
+        days(~F.col("rain") & rained, "rain_missed"),
+        days(F.col("rain") & ~rained, "rain_false"),
+    )

@@ -204,8 +204,7 @@ def rejected(typed: DataFrame) -> DataFrame:
 
 
 def quarantine_rows(typed: DataFrame) -> DataFrame:
-    """One row per distinct rejected envelope (copies share ``request_id``)."""
-    cols = ["source_file", "record_index", "municipality", "province", "reject_reason"]
-    rows = rejected(typed).select("request_id", *cols)
-    first = rows.groupBy("request_id").agg(F.min(F.struct(*cols)).alias("r"))
-    return first.select("request_id", *[F.col(f"r.{c}").alias(c) for c in cols])
+    """One row per distinct rejected envelope (copies share ``request_id`` and ``record_index``)."""
+    key, cols = ["request_id", "record_index"], ["source_file", "municipality", "province", "reject_reason"]
+    first = rejected(typed).groupBy(*key).agg(F.min(F.struct(*cols)).alias("r"))
+    return first.select("request_id", "r.source_file", "record_index", "r.municipality", "r.province", "r.reject_reason")

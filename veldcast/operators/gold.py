@@ -251,3 +251,55 @@ def approx_province_locations(hourly: DataFrame, rsd: float = 0.01) -> DataFrame
         F.approx_count_distinct("municipality", rsd).cast("double").alias("approx_municipalities"),
         F.count(F.lit(1)).alias("readings"),
     )
+
+
+def province_report(hourly: DataFrame, daily: DataFrame, date) -> DataFrame:
+    """Each province on one date, with the names of its hottest and wettest locations (ties included)."""
+    day = F.lit(date).cast("date")
+
+    def leaders(value: str, name: str) -> DataFrame:
+        of_value = (
+            daily.where((F.col("weather_date") == day) & F.col(value).isNotNull())
+            .groupBy("province", value)
+            .agg(F.array_sort(F.collect_set("municipality")).alias("names"))
+        )
+        return of_value.groupBy("province").agg(F.max_by("names", value).alias(name), F.max(value).alias(f"most_{name}"))
+
+    none = F.array().cast("array<string>")
+    summary = province_summary(hourly.where(F.col("weather_date") == day))
+    return (
+        summary.join(leaders("temperature_max_c", "hottest"), "province", "left")
+        .join(leaders("precipitation_sum_mm", "wettest"), "province", "left")
+        .select(
+            "province",
+            "weather_date",
+            "total_municipalities",
+            "avg_temp_c",
+            "max_temp_c",
+            "min_temp_c",
+            "total_precipitation_mm",
+            F.coalesce("hottest", none).alias("hottest"),
+            F.when(F.col("most_wettest") > 0, F.col("wettest")).otherwise(none).alias("wettest"),
+        )
+        .orderBy(F.col("avg_temp_c").desc_nulls_first())
+    )
+
+
+def dry_spells(daily: DataFrame) -> DataFrame:
+    """Runs of days without rain on consecutive dates, per location.
+
+    Consecutive dry dates less their running number give the same date.  The
+    windows hold one location's days, which the calendar bounds.
+    """
+    of_place = Window.partitionBy("municipality_id")
+    dry = (
+        daily.withColumn("newest", F.max("weather_date").over(of_place))
+        .where(F.col("precipitation_sum_mm") <= 0)
+        .withColumn("run", F.date_sub("weather_date", F.row_number().over(of_place.orderBy("weather_date"))))
+    )
+    return dry.groupBy("municipality_id", "municipality", "province", "run").agg(
+        F.min("weather_date").alias("first_date"),
+        F.max("weather_date").alias("last_date"),
+        F.count(F.lit(1)).alias("days"),
+        (F.max("weather_date") == F.max("newest")).alias("ongoing"),
+    ).drop("run")

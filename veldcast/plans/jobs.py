@@ -28,7 +28,7 @@ LAYER_ORDER = ["bronze", "silver", "gold"]
 
 @dataclass
 class LoadReport:
-    """What a load did: envelopes accepted and rejected, per-file summary, warehouse."""
+    """What a load did: envelopes accepted and rejected, per-file summary, typed envelopes, warehouse."""
 
     warehouse: Warehouse
     loaded: int
@@ -36,6 +36,7 @@ class LoadReport:
     files: DataFrame
     skipped: bool = False
     dates: list = field(default_factory=list)
+    staged: DataFrame | None = None
 
 
 def seed(warehouse: Warehouse, places: DataFrame, created_at=None) -> DataFrame:
@@ -78,7 +79,7 @@ def write_typed(
     warehouse.insert_if_absent("silver.weather_daily", silver.silver_daily(staged, stamp, order_prefix), dates)
     files = audit.load_summary(staged)
     totals = files.agg(F.sum("loaded").alias("loaded"), F.sum("failed").alias("failed")).collect()[0]
-    report = LoadReport(warehouse, int(totals["loaded"] or 0), int(totals["failed"] or 0), files, dates=dates)
+    report = LoadReport(warehouse, int(totals["loaded"] or 0), int(totals["failed"] or 0), files, dates=dates, staged=staged)
     log.info("load: %d envelopes loaded, %d failed", report.loaded, report.failed)
     return report
 

@@ -176,6 +176,24 @@ def late_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.late_files(i.forecast_envelopes, i.archive_responses)
 
 
+def late_file_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours that late landing files lost to rows landed earlier, with both temperatures."""
+    m = WeatherModel(spark, data_dir)
+    late = audit.late_files(m.inputs.forecast_envelopes, m.inputs.archive_responses)
+    return audit.late_file_losses(silver.hourly_candidates(m.history_typed), late)
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily forecasts against the archived weather, per province and days ahead."""
+    m = WeatherModel(spark, data_dir)
+    return audit.forecast_accuracy(silver.daily_candidates(m.forecast_typed), silver.daily_candidates(m.archive_typed))
+
+
+def dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every location's runs of days without rain, over archive and forecasts together."""
+    return gold.dry_spells(WeatherModel(spark, data_dir).history_daily)
+
+
 def location_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     m = WeatherModel(spark, data_dir)
     return audit.location_day_gaps(m.daily, m.dim)

@@ -9,16 +9,17 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veldcast.operators import audit, dashboard
-from veldcast.plans import catalog, jobs
+from veldcast.operators import audit, bronze, dashboard, dimension, envelopes, gold, silver
+from veldcast.plans import catalog, extracts, jobs, recovery
 from veldcast.plans.reports import DEFAULT_REPORT_DATE
 from veldcast.plans.warehouse import Warehouse
 from veldcast.session import new_run_dir
-from veldcast.sources import landing
+from veldcast.sources import fetch, landing, recorded
 from veldcast.sources.tables import Inputs
 
 log = logging.getLogger(__name__)
@@ -78,7 +79,7 @@ def dashboard_documents(wh: Warehouse, forecast: DataFrame, as_of, out_dir: str)
     spark = wh.spark
     latest_path = f"{out_dir}/latest_weather"
     latest = dashboard.dashboard_latest(forecast, as_of)
-    latest.coalesce(1).write.mode("overwrite").options(**landing.JSON_OPTIONS).json(latest_path)
+    latest.write.mode("overwrite").options(**landing.JSON_OPTIONS).json(latest_path)
     written = spark.read.schema(latest.schema).options(**landing.JSON_OPTIONS).json(latest_path)
     provinces = dashboard.dashboard_provinces(written)
     provinces.coalesce(1).write.mode("overwrite").options(**landing.JSON_OPTIONS).json(f"{out_dir}/province_summary")
@@ -108,14 +109,10 @@ def landing_select(spark: SparkSession, data_dir: str, as_of=DEFAULT_REPORT_DATE
 
 
 def backfill_requests(spark: SparkSession, data_dir: str, as_of=DEFAULT_BACKFILL_DATE, days: int = 90) -> DataFrame:
-    from veldcast.sources import fetch
-
     return fetch.backfill_requests(Inputs(spark, data_dir).places, as_of, days)
 
 
 def sample_locations(spark: SparkSession, data_dir: str, n: int | None = 10) -> DataFrame:
-    from veldcast.sources import fetch
-
     return fetch.sample_locations(Inputs(spark, data_dir).places, n)
 
 
@@ -127,3 +124,117 @@ def layer_totals_logged(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = audit.layer_totals(audit.layer_counts(jobs.warehouse_objects(wh))).persist()
     audit.warn_empty(totals)
     return totals.select("layer", "tables", "total_rows", F.col("empty_tables"))
+
+
+# ------------------------------------------------------------------ single tables
+
+
+def dim_seed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seed the stored location dimension."""
+    return jobs.seed(fresh_warehouse(spark), Inputs(spark, data_dir).places)
+
+
+def _stored(spark: SparkSession, data_dir: str, table: str, rows: Callable[[DataFrame], DataFrame], archive: bool = False) -> DataFrame:
+    """Write one table from the typed forecast (or archive) envelopes and return it as stored."""
+    i, wh = Inputs(spark, data_dir), fresh_warehouse(spark)
+    lookup = dimension.lookup_side(jobs.seed(wh, i.places))
+    typed = jobs.archive_typed(i.archive_responses, lookup) if archive else envelopes.type_envelopes(i.forecast_envelopes, lookup)
+    wh.insert_if_absent(table, rows(typed))
+    return wh.read(table)
+
+
+def bronze_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append to the raw hourly table."""
+    return _stored(spark, data_dir, "bronze.raw_weather_hourly", lambda t: bronze.bronze_hourly(envelopes.accepted(t)))
+
+
+def bronze_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append to the raw daily table."""
+    return _stored(spark, data_dir, "bronze.raw_weather_daily", lambda t: bronze.bronze_daily(envelopes.accepted(t)))
+
+
+def silver_daily_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert absent days into the typed daily table."""
+    return _stored(spark, data_dir, "silver.weather_daily", silver.silver_daily).drop("loaded_at")
+
+
+def reject_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write rejected forecast envelopes to the quarantine table."""
+    return _stored(spark, data_dir, "quarantine.rejected_envelopes", envelopes.quarantine_rows)
+
+
+def archive_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write rejected archive responses to the quarantine table."""
+    return _stored(spark, data_dir, "quarantine.rejected_envelopes", envelopes.quarantine_rows, archive=True).drop("record_index")
+
+
+# ------------------------------------------------------------------ stored warehouse
+
+
+def stored_daily_report(spark: SparkSession, data_dir: str, report_date: dt.date | None = None) -> DataFrame:
+    """Load once, then report on one date (by default the newest) from the stored silver tables."""
+    i = Inputs(spark, data_dir)
+    return daily_report(jobs.load_envelopes(fresh_warehouse(spark), i.forecast_envelopes, i.places).warehouse, report_date)
+
+
+def daily_report(warehouse: Warehouse, report_date: dt.date | None = None) -> DataFrame:
+    """The provinces on one date; reads only that date of the stored silver tables."""
+    hourly, daily = warehouse.read("silver.weather_hourly"), warehouse.read("silver.weather_daily")
+    return gold.province_report(hourly, daily, report_date or gold.latest_date(daily).collect()[0][0])
+
+
+def warehouse_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the whole history, then count what each landing file would add if it were loaded again."""
+    i = Inputs(spark, data_dir)
+    report = jobs.history_load(fresh_warehouse(spark), i.forecast_envelopes, i.archive_responses, i.places)
+    return audit.replay_audit(report.staged, report.warehouse.read)
+
+
+def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the forecasts, then recover quarantined ones by their coordinates."""
+    i = Inputs(spark, data_dir)
+    report = jobs.load_envelopes(fresh_warehouse(spark), i.forecast_envelopes, i.places)
+    return recovery.recover_quarantined(report.warehouse, i.forecast_envelopes)
+
+
+# ------------------------------------------------------------------ extracts
+
+# A recorded service needs no pauses.
+NO_PAUSES = fetch.FetchPolicy(pacing_s=0.0)
+
+
+def _no_sleep(seconds: float) -> None:
+    pass
+
+
+def extract_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch every recorded run, land the answers, load them and return silver daily."""
+    i = Inputs(spark, data_dir)
+    requests = recorded.recorded_requests(i.places, i.service_replies)
+    report = extracts.extract_and_load(
+        fresh_warehouse(spark), i.places, requests, recorded.recorded_transport, NO_PAUSES, sleep=_no_sleep
+    )
+    return report.warehouse.read("silver.weather_daily").drop("loaded_at")
+
+
+def _landed_run(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    requests = recorded.recorded_requests(i.places, i.service_replies.where(F.col("run_kind") == kind))
+    _, landed = extracts.fetch_and_land(requests, recorded.recorded_transport, NO_PAUSES, sleep=_no_sleep)
+    return fetch.read_landed(spark, landed)
+
+
+def fetch_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch and land the recorded daily forecast runs."""
+    return _landed_run(spark, data_dir, "forecast")
+
+
+def fetch_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch and land the recorded archive runs."""
+    return _landed_run(spark, data_dir, "archive")
+
+
+def landing_array_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load landing files that hold one JSON array each; report per file."""
+    i = Inputs(spark, data_dir)
+    return extracts.load_documents(fresh_warehouse(spark), i.landing_documents, i.places).files

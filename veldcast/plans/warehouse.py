@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from veldcast.operators.bronze import BRONZE_KEY
 from veldcast.schemas import BRONZE, DIM_MUNICIPALITIES, QUARANTINE, SILVER_DAILY, SILVER_HOURLY
+from veldcast.session import checkpoint_root
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,7 @@ TABLES: dict[str, TableSpec] = {
     "silver.dim_municipalities": TableSpec(DIM_MUNICIPALITIES, ("municipality", "province")),
     "silver.weather_hourly": TableSpec(SILVER_HOURLY, ("municipality_id", "recorded_at"), "weather_date"),
     "silver.weather_daily": TableSpec(SILVER_DAILY, ("municipality_id", "weather_date"), "weather_date"),
-    "quarantine.rejected_envelopes": TableSpec(QUARANTINE, ("request_id",)),
+    "quarantine.rejected_envelopes": TableSpec(QUARANTINE, ("request_id", "record_index")),
 }
 
 
@@ -91,3 +92,13 @@ class Warehouse:
             rows.hint("rebalance", spec.partition).write.mode("append").partitionBy(spec.partition).parquet(self.path(name))
         else:
             rows.write.mode("append").parquet(self.path(name))
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Make ``rows``, which may derive from the table itself, its whole content.
+
+        They are checkpointed first: a table can't be read while it is
+        overwritten, and a copy remains if the write stops half way.
+        """
+        checkpoint_root(self.spark)
+        kept = rows.select(*[f.name for f in TABLES[name].schema.fields]).checkpoint()
+        kept.write.mode("overwrite").parquet(self.path(name))

@@ -168,7 +168,31 @@ CHECK_SPECS = StructType(
     ]
 )
 
+SERVICE_REPLIES = StructType(
+    [
+        StructField("reply_id", LongType()),
+        StructField("run_kind", StringType()),
+        StructField("run_date", StringType()),
+        StructField("list_position", LongType()),
+        StructField("answered_at", TimestampNTZType()),
+        StructField("answer_after_ms", IntegerType()),
+        StructField("status_code", IntegerType()),
+        StructField("body", StringType()),
+    ]
+)
+
+LANDING_DOCUMENTS = StructType(
+    [
+        StructField("document_id", LongType()),
+        StructField("source_file", StringType()),
+        StructField("landed_at", TimestampNTZType()),
+        StructField("content", StringType()),
+    ]
+)
+
 INPUT_SCHEMAS = {
+    "service_replies": SERVICE_REPLIES,
+    "landing_documents": LANDING_DOCUMENTS,
     "places": PLACES,
     "forecast_envelopes": FORECAST_ENVELOPES,
     "archive_responses": ARCHIVE_RESPONSES,

@@ -6,6 +6,9 @@ are read as text: a numeric array holding ``"n/a"`` then shows up element by
 element instead of voiding the record, and numbers are converted with
 ``try_cast`` afterwards.  The result has the same ``data`` shape as a
 forecast envelope, so archive rows go through the same validation.
+
+Text leaves don't tell a number from a number in quotes, so string elements
+are looked for in the body parsed as a variant, which keeps JSON types.
 """
 
 from __future__ import annotations
@@ -22,28 +25,27 @@ def _numbers(arr: Column) -> Column:
     return F.transform(arr, lambda x: x.try_cast("double"))
 
 
-def _has_text(arr: Column) -> Column:
+def _has_other(arr: Column) -> Column:
     return F.exists(arr, lambda x: x.isNotNull() & x.try_cast("double").isNull())
 
 
 def parse_bodies(responses: DataFrame) -> DataFrame:
-    """Add ``_p`` (the text-typed body), ``parsed`` and ``text_in_numbers``."""
+    """Add ``_p`` (the text-typed body), ``parsed``, ``text_in_numbers`` and ``other_in_numbers``."""
     p = F.from_json(F.col("body"), ARCHIVE_TEXT_BODY, _PARSE_OPTIONS)
-    withp = responses.withColumn("_p", p)
-    trimmed = F.btrim(F.col("body"), F.lit(" \t\r\n"))
-    parsed = (
-        F.col("body").isNotNull()
-        & F.col("_p").isNotNull()
-        & F.col("_p._corrupt").isNull()
-        & trimmed.startswith("{")
-        & trimmed.endswith("}")
-        & F.try_parse_json("body").isNotNull()  # from_json alone overlooks what follows a complete object
+    both = responses.withColumn("_p", p).withColumn("_v", F.try_parse_json("body"))
+    # from_json alone overlooks what follows a complete object
+    parsed = F.col("_v").isNotNull() & F.ltrim(F.col("body"), F.lit(" \t\r\n")).startswith("{")
+    numeric = [f"hourly.{m}" for m in HOURLY_MEASURES] + [f"daily.{m}" for m in DAILY_NUMERIC]
+    as_json = F.concat_ws("", *[F.try_variant_get("_v", f"$.{path}", "string") for path in numeric])
+    other = F.lit(False)
+    for path in numeric:
+        other = other | F.coalesce(_has_other(F.col(f"_p.{path}")), F.lit(False))
+    return (
+        both.withColumn("parsed", parsed)
+        .withColumn("text_in_numbers", F.when(F.col("parsed"), as_json.contains('"')))
+        .withColumn("other_in_numbers", F.when(F.col("parsed"), other))
+        .drop("_v")
     )
-    numeric = [F.col(f"_p.hourly.{m}") for m in HOURLY_MEASURES] + [F.col(f"_p.daily.{m}") for m in DAILY_NUMERIC]
-    text = F.lit(False)
-    for arr in numeric:
-        text = text | F.coalesce(_has_text(arr), F.lit(False))
-    return withp.withColumn("parsed", parsed).withColumn("text_in_numbers", F.when(parsed, text))
 
 
 def as_envelopes(parsed_bodies: DataFrame) -> DataFrame:
@@ -63,7 +65,7 @@ def as_envelopes(parsed_bodies: DataFrame) -> DataFrame:
         F.struct(F.col("_p.elevation").try_cast("double").alias("elevation"), hourly.alias("hourly"), daily.alias("daily")),
     )
     pre_reject = F.when(~F.col("parsed"), F.lit("body is not one complete JSON object")).when(
-        F.col("text_in_numbers"), F.lit("text in a numeric array")
+        F.col("text_in_numbers") | F.col("other_in_numbers"), F.lit("text in a numeric array")
     )
     return parsed_bodies.select(
         "request_id",

@@ -8,21 +8,26 @@ function that performs one HTTP call) and the sleep function are injected,
 so the job runs against any endpoint - or none, in tests.
 
 Cost notes: the total request rate is ``partitions x 1 / pacing``; task
-retries repeat requests, so the output is written once (``land``) before
-any second action.
+retries repeat requests, so the output is written once before any second
+action.  ``land`` turns successful results into landing files that the
+archive loader reads.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veldcast.schemas import ARCHIVE_RESPONSES
+from veldcast.sources.landing import JSON_OPTIONS
+
 # Variables requested from the service, per block.
 HOURLY_VARIABLES = [
     "temperature_2m",
@@ -49,7 +54,7 @@ DEFAULT_TIMEZONE = "Africa/Johannesburg"
 FETCH_RESULT_SCHEMA = (
     "list_position bigint, municipality string, province string, type string, lat double, lon double, "
     "start_date string, end_date string, fetched_at timestamp_ntz, status_code int, error_kind string, "
-    "attempts int, total_wait_ms bigint, body string"
+    "attempts int, total_wait_ms bigint, body string, run_kind string, run_date string, answer_id bigint"
 )
 
 
@@ -62,18 +67,30 @@ class TransportError(Exception):
         self.status_code = status_code
 
 
+@dataclass(frozen=True)
+class Answer:
+    """A body with the time and id that the service gave it."""
+
+    body: str
+    answered_at: dt.datetime | None
+    answer_id: int | None
+
+
 # A transport performs one call: (query parameters, timeout in seconds, the
-# request row) -> response body text; it raises TransportError on failure.
-Transport = Callable[[dict, float, dict], str]
+# request row with its ``attempt`` number) -> response body text, or an Answer;
+# it raises TransportError on failure.
+Transport = Callable[[dict, float, dict], str | Answer]
 
 
 @dataclass(frozen=True)
 class FetchPolicy:
     """Retry and pacing rules: up to ``retries`` attempts; ``2**attempt`` s after a
-    timeout, ``error_wait_s`` after other errors; ``pacing_s`` between locations."""
+    timeout, ``error_wait_s`` after other errors; ``pacing_s`` between locations.
+    Archive windows are answered more slowly and have their own timeout."""
 
     retries: int = 3
     timeout_s: float = 30.0
+    archive_timeout_s: float = 60.0
     error_wait_s: float = 2.0
     pacing_s: float = 0.5
     forecast_days: int = 1
@@ -97,21 +114,52 @@ def request_params(row: dict, policy: FetchPolicy) -> dict:
     return params
 
 
-def fetch_one(row: dict, transport: Transport, policy: FetchPolicy, sleep: Callable[[float], None]) -> dict:
-    """Call the service for one request with retries; never raises."""
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def is_json_object(body: str | None) -> bool:
+    """Whether a body is one complete JSON object."""
+    try:
+        return isinstance(json.loads(body, parse_constant=_refuse), dict)
+    except (TypeError, ValueError, RecursionError):
+        return False
+
+
+def fetch_one(
+    row: dict,
+    transport: Transport,
+    policy: FetchPolicy,
+    sleep: Callable[[float], None],
+    clock: Callable[[], dt.datetime] = dt.datetime.now,
+) -> dict:
+    """Call the service for one request; any error and any body that is no JSON object is tried again."""
     waited_ms = 0
     last_kind, last_status = None, None
+    archive = row.get("run_kind") == "archive" or bool(row.get("start_date"))
+    timeout = policy.archive_timeout_s if archive else policy.timeout_s
     for attempt in range(1, policy.retries + 1):
+        row["attempt"] = attempt
         try:
-            body = transport(request_params(row, policy), policy.timeout_s, row)
-            return dict(status_code=200, error_kind=None, attempts=attempt, total_wait_ms=waited_ms, body=body)
+            answer = transport(request_params(row, policy), timeout, row)
+            if not isinstance(answer, Answer):
+                answer = Answer(answer, clock(), None)
+            if is_json_object(answer.body):
+                done = dict(status_code=200, error_kind=None, attempts=attempt, total_wait_ms=waited_ms, body=answer.body)
+                return done | dict(fetched_at=answer.answered_at, answer_id=answer.answer_id)
+            last_kind, last_status = "body", 200
         except TransportError as err:
             last_kind, last_status = err.kind, err.status_code
-            if attempt < policy.retries:
-                wait = 2**attempt if err.kind == "timeout" else policy.error_wait_s
-                waited_ms += int(wait * 1000)
-                sleep(wait)
-    return dict(status_code=last_status, error_kind=last_kind, attempts=policy.retries, total_wait_ms=waited_ms, body=None)
+        except TimeoutError:
+            last_kind, last_status = "timeout", None
+        except Exception:  # such as a connection that breaks while the body is read
+            last_kind, last_status = "connection", None
+        if attempt < policy.retries:
+            wait = 2**attempt if last_kind == "timeout" else policy.error_wait_s
+            waited_ms += int(wait * 1000)
+            sleep(wait)
+    failed = dict(status_code=last_status, error_kind=last_kind, attempts=policy.retries, total_wait_ms=waited_ms, body=None)
+    return failed | dict(fetched_at=clock(), answer_id=None)
 
 
 def _fetch_batches(transport: Transport, policy: FetchPolicy, sleep, clock) -> Callable:
@@ -123,7 +171,7 @@ def _fetch_batches(transport: Transport, policy: FetchPolicy, sleep, clock) -> C
                 if not first:
                     sleep(policy.pacing_s)
                 first = False
-                result = fetch_one(row, transport, policy, sleep)
+                result = fetch_one(row, transport, policy, sleep, clock)
                 out.append(
                     {
                         "list_position": row.get("list_position"),
@@ -134,11 +182,13 @@ def _fetch_batches(transport: Transport, policy: FetchPolicy, sleep, clock) -> C
                         "lon": row["lon"],
                         "start_date": str(row["start_date"]) if row.get("start_date") is not None else None,
                         "end_date": str(row["end_date"]) if row.get("end_date") is not None else None,
-                        "fetched_at": clock(),
+                        "run_kind": row.get("run_kind"),
+                        "run_date": row.get("run_date"),
                         **result,
                     }
                 )
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in FETCH_RESULT_SCHEMA.split(", ")])
+            found = pd.DataFrame(out, columns=[c.split()[0] for c in FETCH_RESULT_SCHEMA.split(", ")])
+            yield found.astype({"fetched_at": "datetime64[us]", "status_code": "Int32", "answer_id": "Int64"})
 
     return run
 
@@ -155,8 +205,10 @@ def fetch(
 
     ``requests`` has ``municipality, province, type, lat, lon`` and
     optionally ``list_position``, ``start_date``, ``end_date``; other
-    columns are handed to the transport with the row.  ``partitions`` sets
-    how many tasks call the service at once.
+    columns are handed to the transport with the row, and ``run_kind`` and
+    ``run_date`` are kept.  ``partitions`` sets how many tasks call the
+    service at once, by default one per core: a small request table would
+    otherwise be read by a single task.
     """
     cols = requests.columns
     standard = {"list_position", "municipality", "province", "type", "lat", "lon", "start_date", "end_date"}
@@ -171,25 +223,38 @@ def fetch(
         (F.col("end_date").cast("string") if "end_date" in cols else F.lit(None).cast("string")).alias("end_date"),
         *[c for c in cols if c not in standard],
     )
-    if partitions:
-        prepared = prepared.repartition(partitions)
-    return prepared.mapInPandas(_fetch_batches(transport, policy, sleep, clock), FETCH_RESULT_SCHEMA)
+    tasks = partitions or requests.sparkSession.sparkContext.defaultParallelism
+    return prepared.repartition(tasks).mapInPandas(_fetch_batches(transport, policy, sleep, clock), FETCH_RESULT_SCHEMA)
+
 
+def responses_of(results: DataFrame) -> DataFrame:
+    """Successful results with the landing columns and the body as text; failed requests are skipped.
 
-def envelopes_of(results: DataFrame) -> DataFrame:
-    """Successful results as envelopes (location, fetch time, window, body); failures are skipped."""
-    return results.where(F.col("status_code") == 200).select(
-        "municipality", "province", "type", "lat", "lon", "fetched_at", "start_date", "end_date",
-        F.col("body").alias("data"),
+    ``source_file`` names the run.  ``request_id`` is the id that the service
+    gave its answer, or else a hash of the run, the place and the fetch time.
+    """
+    run = F.concat_ws("/", F.lit("landing"), F.coalesce("run_kind", F.lit("fetch")), F.coalesce("run_date", F.to_date("fetched_at").cast("string")))
+    own_id = F.xxhash64(run, "list_position", "municipality", "province", "fetched_at")
+    return results.where(F.col("body").isNotNull()).select(
+        F.coalesce("answer_id", own_id).alias("request_id"),
+        run.alias("source_file"),
+        F.coalesce(F.col("list_position"), F.lit(0)).cast("int").alias("record_index"),
+        F.localtimestamp().alias("landed_at"),
+        *[c for c in ARCHIVE_RESPONSES.fieldNames() if c in results.columns],
     )
 
 
 def land(results: DataFrame, landing_dir: str) -> str:
-    """Write successful envelopes as JSON Lines (body kept as text) under ``landing_dir``."""
-    envelopes_of(results).write.mode("overwrite").json(landing_dir)
+    """Write successful results as JSON Lines into the new folder ``landing_dir``."""
+    responses_of(results).write.options(**JSON_OPTIONS).json(landing_dir)
     return landing_dir
 
 
+def read_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Landed responses, as the archive loader takes them."""
+    return spark.read.schema(ARCHIVE_RESPONSES).options(**JSON_OPTIONS).json(landing_dir)
+
+
 def http_transport(base_url: str) -> Transport:
     """A transport over plain HTTP GET (standard library only)."""
     import urllib.error

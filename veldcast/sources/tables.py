@@ -65,6 +65,14 @@ class Inputs:
     def fetch_attempts(self) -> DataFrame:
         return self._read("fetch_attempts")
 
+    @property
+    def service_replies(self) -> DataFrame:
+        return self._read("service_replies")
+
+    @property
+    def landing_documents(self) -> DataFrame:
+        return self._read("landing_documents")
+
     @property
     def check_specs(self) -> DataFrame:
         return self._read("check_specs")
