@@ -8,7 +8,7 @@ import pytest
 from veldcast.plans import reference_sql as ref
 from veldcast.plans import reports, runs
 
-TABLES = ["places", "forecast_envelopes", "archive_responses", "fetch_attempts", "check_specs"]
+TABLES = ["places", "forecast_envelopes", "archive_responses", "fetch_attempts", "check_specs", "service_replies", "landing_documents"]
 
 CASES = [
     ("dim_seed", ref.DIM_SEED_REFERENCE_SQL),
@@ -46,12 +46,22 @@ CASES = [
     ("bronze_hourly", ref.BRONZE_HOURLY_REFERENCE_SQL),
     ("bronze_daily", ref.BRONZE_DAILY_REFERENCE_SQL),
     ("province_day_completeness", ref.PROVINCE_DAY_COMPLETENESS_REFERENCE_SQL),
+    ("dry_spells", ref.DRY_SPELLS_REFERENCE_SQL),
+    ("late_file_losses", ref.LATE_FILE_LOSSES_REFERENCE_SQL),
+    ("forecast_accuracy", ref.FORECAST_ACCURACY_REFERENCE_SQL),
 ]
 
 # Jobs that write the warehouse; compared on the silver table they leave behind.
 RUN_CASES = [
     ("backfill_run", ref.BACKFILL_RUN_REFERENCE_SQL),
     ("history_load", ref.HISTORY_LOAD_REFERENCE_SQL),
+    ("extract_and_load", ref.EXTRACT_AND_LOAD_REFERENCE_SQL),
+    ("landing_array_load", ref.LANDING_ARRAY_LOAD_REFERENCE_SQL),
+    ("stored_daily_report", ref.STORED_DAILY_REPORT_REFERENCE_SQL),
+    ("silver_daily_insert", ref.SILVER_DAILY_REFERENCE_SQL),
+    ("reject_records", ref.REJECT_RECORDS_REFERENCE_SQL),
+    ("archive_rejects", ref.ARCHIVE_REJECTS_REFERENCE_SQL),
+    ("bronze_hourly", ref.BRONZE_HOURLY_REFERENCE_SQL),
 ]
 
 

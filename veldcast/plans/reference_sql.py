@@ -742,3 +742,143 @@ FROM silver_hourly
 GROUP BY province, weather_date
 """
 )
+
+DRY_SPELLS_REFERENCE_SQL = (
+    _HISTORY_CTES
+    + """,
+dry AS (SELECT * FROM silver_daily WHERE precipitation_sum_mm <= 0),
+starts AS (
+  SELECT d.* FROM dry d WHERE NOT EXISTS (
+    SELECT 1 FROM dry b WHERE b.municipality_id = d.municipality_id AND b.weather_date = d.weather_date - 1)
+),
+ends AS (
+  SELECT d.* FROM dry d WHERE NOT EXISTS (
+    SELECT 1 FROM dry b WHERE b.municipality_id = d.municipality_id AND b.weather_date = d.weather_date + 1)
+),
+spells AS (
+  SELECT s.municipality_id, s.municipality, s.province, s.weather_date AS first_date, MIN(e.weather_date) AS last_date
+  FROM starts s JOIN ends e ON e.municipality_id = s.municipality_id AND e.weather_date >= s.weather_date
+  GROUP BY ALL
+)
+SELECT *, last_date - first_date + 1 AS days,
+       last_date = (SELECT MAX(weather_date) FROM silver_daily a WHERE a.municipality_id = spells.municipality_id) AS ongoing
+FROM spells
+"""
+)
+
+LATE_FILE_LOSSES_REFERENCE_SQL = (
+    _HISTORY_CTES
+    + f""",
+late AS ({LATE_FILES_REFERENCE_SQL}),
+landed AS (SELECT c.*, a.landed_at FROM hourly_candidates c JOIN accepted a USING (request_id)),
+ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY municipality_id, recorded_at ORDER BY {{0}}) AS nth,
+         ROW_NUMBER() OVER (PARTITION BY municipality_id, recorded_at, source_file ORDER BY {{0}}) AS nth_of_file
+  FROM landed
+)
+SELECT l.source_file, l.municipality_id, l.recorded_at, k.source_file AS kept_source_file,
+       l.temperature_c AS late_temperature_c, k.temperature_c AS kept_temperature_c,
+       l.temperature_c - k.temperature_c AS difference_c, l.fetched_at < k.fetched_at AS late_fetched_first
+FROM ranked l
+JOIN ranked k ON k.municipality_id = l.municipality_id AND k.recorded_at = l.recorded_at AND k.nth = 1
+WHERE l.nth_of_file = 1 AND l.source_file IN (SELECT source_file FROM late)
+  AND k.source_file != l.source_file AND k.landed_at < l.landed_at
+""".replace("{0}", "landed_at, fetched_at, source_file, record_index, request_id, pos")
+)
+
+_PAIR_ERROR = "f.temperature_max_c - o.temperature_max_c"
+
+FORECAST_ACCURACY_REFERENCE_SQL = (
+    _ctes(f"{FORECAST_SOURCE} UNION ALL {ARCHIVE_SOURCE}")
+    + f""",
+days AS (SELECT c.*, a.origin FROM daily_candidates c JOIN accepted a USING (request_id)),
+observed AS (
+  SELECT * FROM days WHERE origin = 'archive' AND CAST(fetched_at AS DATE) > weather_date
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY municipality_id, weather_date
+                             ORDER BY fetched_at DESC, source_file DESC, record_index DESC, request_id DESC, pos) = 1
+)
+SELECT f.province, CAST(f.weather_date - CAST(f.fetched_at AS DATE) AS INTEGER) AS lead_days, COUNT(*) AS pairs,
+       {_avg2(f'({_PAIR_ERROR})')} AS bias_c, {_avg2(f'ABS({_PAIR_ERROR})')} AS abs_error_c,
+       COUNT(*) FILTER (WHERE f.precipitation_sum_mm > 0 AND o.precipitation_sum_mm > 0) AS rain_hits,
+       COUNT(*) FILTER (WHERE f.precipitation_sum_mm <= 0 AND o.precipitation_sum_mm > 0) AS rain_missed,
+       COUNT(*) FILTER (WHERE f.precipitation_sum_mm > 0 AND o.precipitation_sum_mm <= 0) AS rain_false
+FROM days f JOIN observed o USING (municipality_id, weather_date)
+WHERE f.origin = 'forecast'
+GROUP BY 1, 2
+"""
+)
+
+
+def _loaded_from(responses: str) -> str:
+    """The archive CTEs over other responses than those of the archive table."""
+    return f"WITH archive_responses AS ({responses})," + _ARCHIVE_CTES.removeprefix("WITH")
+
+
+# An equal source_file and record_index leave (fetched_at, reply_id) to decide between answers.
+EXTRACT_AND_LOAD_REFERENCE_SQL = (
+    _loaded_from(
+        """
+  SELECT reply_id AS request_id, '' AS source_file, 0 AS record_index, answered_at AS landed_at,
+         p.name AS municipality, p.province, p.type, p.lat, p.lon, answered_at AS fetched_at, body
+  FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY run_kind, run_date, list_position ORDER BY reply_id) AS attempt
+        FROM (SELECT DISTINCT * FROM service_replies)) r
+  JOIN places p USING (list_position)
+  WHERE attempt <= 3 AND status_code < 400
+    AND answer_after_ms <= CASE WHEN run_kind = 'archive' THEN 60000 ELSE 30000 END
+    AND CASE WHEN JSON_VALID(body) THEN JSON_TYPE(body) = 'OBJECT' END
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY run_kind, run_date, list_position ORDER BY attempt) = 1
+"""
+    )
+    + "SELECT * FROM silver_daily"
+)
+
+LANDING_ARRAY_LOAD_REFERENCE_SQL = (
+    _loaded_from(
+        """
+  SELECT document_id AS request_id, source_file, CAST(i - 1 AS INTEGER) AS record_index, landed_at,
+         record ->> '$.municipality' AS municipality, record ->> '$.province' AS province, record ->> '$.type' AS type,
+         TRY_CAST(record ->> '$.lat' AS DOUBLE) AS lat, TRY_CAST(record ->> '$.lon' AS DOUBLE) AS lon,
+         TRY_CAST(record ->> '$.fetched_at' AS TIMESTAMP) AS fetched_at, CAST(record -> '$.data' AS VARCHAR) AS body
+  FROM (SELECT document_id, source_file, landed_at, UNNEST(records) AS record, GENERATE_SUBSCRIPTS(records, 1) AS i
+        FROM (SELECT *, CAST(content AS JSON[]) AS records FROM landing_documents
+              WHERE CASE WHEN JSON_VALID(content) THEN JSON_TYPE(content) = 'ARRAY' END))
+"""
+    )
+    + """,
+winners AS (
+  SELECT * FROM hourly_candidates
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY municipality_id, recorded_at
+                             ORDER BY fetched_at, source_file, record_index, request_id, pos) = 1
+)
+SELECT document_id, source_file,
+       COALESCE(CASE WHEN JSON_VALID(content) THEN JSON_TYPE(content) = 'ARRAY' END, FALSE) AS readable,
+       (SELECT COUNT(*) FROM checked c WHERE c.request_id = document_id) AS records,
+       (SELECT COUNT(*) FROM accepted c WHERE c.request_id = document_id) AS loaded,
+       (SELECT COUNT(*) FROM checked c WHERE c.request_id = document_id AND reject_reason IS NOT NULL) AS failed,
+       (SELECT COUNT(*) FROM winners w WHERE w.request_id = document_id) AS hourly_rows
+FROM landing_documents
+"""
+)
+
+STORED_DAILY_REPORT_REFERENCE_SQL = (
+    _FORECAST_CTES
+    + f""",
+newest AS (SELECT MAX(weather_date) AS day FROM silver_daily),
+leaders AS (
+  SELECT province,
+         LIST(municipality ORDER BY municipality) FILTER (WHERE hot = 1 AND temperature_max_c IS NOT NULL) AS hottest,
+         LIST(municipality ORDER BY municipality) FILTER (WHERE wet = 1 AND precipitation_sum_mm > 0) AS wettest
+  FROM (SELECT *, RANK() OVER (PARTITION BY province ORDER BY temperature_max_c DESC NULLS LAST) AS hot,
+               RANK() OVER (PARTITION BY province ORDER BY precipitation_sum_mm DESC NULLS LAST) AS wet
+        FROM silver_daily WHERE weather_date = (SELECT day FROM newest))
+  GROUP BY province
+)
+SELECT province, weather_date, COUNT(DISTINCT municipality) AS total_municipalities,
+       {_avg2('temperature_c')} AS avg_temp_c, MAX(temperature_c) AS max_temp_c, MIN(temperature_c) AS min_temp_c,
+       SUM(precipitation_mm) AS total_precipitation_mm,
+       COALESCE(ANY_VALUE(hottest), []) AS hottest, COALESCE(ANY_VALUE(wettest), []) AS wettest
+FROM silver_hourly LEFT JOIN leaders USING (province)
+WHERE weather_date = (SELECT day FROM newest)
+GROUP BY province, weather_date
+"""
+)
