@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from envelope_rows import archive_df, envelope, envelopes_df, one_day_hourly, place, places_df
@@ -85,7 +86,7 @@ def test_backfill_guard_and_bad_bodies(spark, scratch):
          "end_date": "2026-06-23", "body": body},
         {**{k: v for k, v in good.items() if k != "data"}, "request_id": 11, "source_file": "x", "body": body[:500]},
         {**{k: v for k, v in good.items() if k != "data"}, "request_id": 12, "source_file": "y",
-         "body": body.replace("[15.0,", '["n/a",', 1)},
+         "body": body.replace("[9.0,", '["n/a",', 1)},
     ]
     wh = Warehouse(spark, f"{scratch}/wh")
     report = jobs.backfill_run(wh, archive_df(spark, rows), places)
@@ -113,7 +114,7 @@ def test_catalog_registration_is_repeatable(spark, scratch):
     assert len(rows) == 11
     assert rows[("silver", "weather_hourly")] == ("table", 24)
     assert rows[("gold", "daily_summary")] == ("view", 1)
-    assert spark.sql("SELECT avg_temp_c FROM gold.daily_summary").collect()[0][0] == pytest.approx(20.75)
+    assert spark.sql("SELECT avg_temp_c FROM gold.daily_summary").collect()[0][0] == Decimal("17.25")
 
 
 def test_landing_round_trip(spark, sf001, scratch):
