@@ -46,7 +46,7 @@ def seed(warehouse: Warehouse, places: DataFrame, created_at=None) -> DataFrame:
     return warehouse.read("silver.dim_municipalities")
 
 
-def _stage(spark: SparkSession, typed: DataFrame) -> DataFrame:
+def stage(spark: SparkSession, typed: DataFrame) -> DataFrame:
     path = new_run_dir(spark, "staged-envelopes")
     typed.write.parquet(path)
     return spark.read.parquet(path)
@@ -69,7 +69,7 @@ def write_typed(
     """Stage typed envelopes and write quarantine, bronze and silver from them."""
     spark = warehouse.spark
     stamp = loaded_at or dt.datetime.now()
-    staged = _stage(spark, typed)
+    staged = stage(spark, typed)
     warehouse.insert_if_absent("quarantine.rejected_envelopes", envelopes.quarantine_rows(staged))
     ok = envelopes.accepted(staged)
     dates = _batch_dates(staged)

@@ -139,7 +139,7 @@ def _stored(spark: SparkSession, data_dir: str, table: str, rows: Callable[[Data
     i, wh = Inputs(spark, data_dir), fresh_warehouse(spark)
     lookup = dimension.lookup_side(jobs.seed(wh, i.places))
     typed = jobs.archive_typed(i.archive_responses, lookup) if archive else envelopes.type_envelopes(i.forecast_envelopes, lookup)
-    wh.insert_if_absent(table, rows(typed))
+    wh.insert_if_absent(table, rows(jobs.stage(spark, typed)))  # validated once, as in a full load
     return wh.read(table)
 
 
