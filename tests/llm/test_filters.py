@@ -51,3 +51,12 @@ def test_personal_data_and_companions(corpus_of):
     masked = {r.doc_id: r for r in personaldata.sanitise(docs).collect()}
     assert masked[0].text is None and masked[1].text == "mail <email>, <ip>" and masked[5].text == "hello  writes <email> today"
     assert masked[5].votes == "extra"
+
+
+def test_copies_do_not_hide_a_companion(corpus_of):
+    # the name and all addresses are made up for the test
+    texts = [f"{a} Grenwold {b} zed@quux.org {c}" for a, b, c in (("hello", "writes", "today"), ("then", "said", "so"), ("dear", "of", "ok"))]
+    texts += [f"some{i} words user{i}@mail.org" for i in range(40)]
+    texts += ["regards Grenwold from zed@quux.org now"] * 60 + ["a page about Grenwold alone"] * 60
+    spans = {r.doc_id: r.spans for r in personaldata.spans(corpus_of(texts)).collect()}
+    assert spans[0] == "term:6:14,email:22:34" and spans[43] == "term:8:16,email:22:34" and spans[103] == "term:13:21"

@@ -31,9 +31,11 @@ KINDS = list(PATTERNS)
 #: Characters on either side of an entity in which terms stand beside it.
 NEARBY = 60
 WORD = r"\p{L}{4,}"
-#: A term must stand beside an entity between this many different pairs of neighbours, and no pair may make up most of them: (near) copies of one text mostly show one pair.
-LEAST_CONTEXTS, MAX_CONTEXT_SHARE = 3, 0.5
-#: Share of a term's occurrences beside one entity, and bits it tells about it, from which it is masked; and the share from which it is removed.
+#: What ends a slice of text in the middle of a word or address.
+CUT = r"[\p{L}0-9._%+@-]+"
+#: A term must stand beside an entity between this many different pairs of neighbours: copies of one text show one pair.
+LEAST_CONTEXTS = 3
+#: Share of a term's surroundings that are beside one entity, and bits it tells about it, from which it is masked; and the share from which it is removed.
 GENERALISE_SHARE, REMOVE_SHARE, DISCLOSED_BITS = 0.5, 0.9, 3.0
 
 
@@ -94,43 +96,60 @@ def count_of(kind: str) -> Column:
     return F.size(F.filter("entities", lambda entity: entity["kind"] == kind)).cast("long")
 
 
-def companions(found: DataFrame) -> DataFrame:
-    """Words beside entities: ``entity``, ``term`` and a hash of the words next to the term."""
+def outside_addresses(text: Column) -> Column:
+    """Lower-case words of a text without those of its e-mail addresses."""
+    return F.regexp_extract_all(F.lower(F.regexp_replace(text, PATTERNS["email"], " ")), F.lit(r"\p{L}+"), F.lit(0))
 
-    def words(mention: Column) -> Column:
-        before = F.substring("text", F.greatest(mention["start"] - NEARBY, F.lit(0)) + 1, F.least(mention["start"], F.lit(NEARBY)))
-        after = F.substring("text", mention["end"] + 1, F.lit(NEARBY))
-        return F.regexp_extract_all(F.lower(F.concat_ws(" ", before, after)), F.lit(r"\p{L}+"), F.lit(0))
 
-    beside = found.select(F.explode("entities").alias("entity"), "text").select(
-        F.concat_ws(":", "entity.kind", F.lower("entity.value")).alias("entity"), words(F.col("entity")).alias("words")
+def in_context(words: Column) -> Column:
+    """Structs of each word as ``term`` and a hash of the words next to it as ``context``."""
+    return F.transform(words, lambda word, i: F.struct(word.alias("term"), F.xxhash64(F.get(words, i - 1), F.get(words, i + 1)).alias("context")))
+
+
+def surroundings(found: DataFrame) -> DataFrame:
+    """Mentions of entities: ``entity``, ``around`` (a hash of the words next to it) and ``beside`` (the words near it, in context)."""
+
+    def before(reach: int) -> Column:
+        start = F.col("e.start")
+        part = F.substring("text", F.greatest(start - reach - 1, F.lit(0)) + 1, F.least(start, F.lit(reach + 1)))
+        return outside_addresses(F.when(start > reach, F.regexp_replace(part, f"^{CUT}", "")).otherwise(part))
+
+    def after(reach: int) -> Column:
+        part = F.substring("text", F.col("e.end") + 1, F.lit(reach + 1))
+        return outside_addresses(F.when(F.length(part) > reach, F.regexp_replace(part, f"{CUT}$", "")).otherwise(part))
+
+    # words are also read beyond NEARBY, as neighbours of the outermost terms
+    slices = found.select(F.explode("entities").alias("e"), "text").select(
+        F.concat_ws(":", "e.kind", F.lower("e.value")).alias("entity"),
+        before(2 * NEARBY).alias("left"), after(2 * NEARBY).alias("right"), F.size(before(NEARBY)).alias("n_left"), F.size(after(NEARBY)).alias("n_right"),
     )
-    numbered = beside.select("entity", "words", F.posexplode("words").alias("i", "term")).filter("length(term) >= 4")
-    around = F.xxhash64(F.get("words", F.col("i") - 1), F.get("words", F.col("i") + 1))
-    return numbered.select("entity", "term", around.alias("context"))
+    near = F.slice(in_context(F.concat("left", "right")), F.size("left") - F.col("n_left") + 1, F.col("n_left") + F.col("n_right"))
+    around = F.xxhash64(F.get("left", F.size("left") - 1), F.get("right", F.lit(0)))
+    return slices.select("entity", around.alias("around"), near.alias("beside"))
 
 
 def revealing_terms(found: DataFrame) -> DataFrame:
-    """Terms that disclose an entity, and the ``share`` of their occurrences beside it.
+    """Terms that disclose an entity, and the ``share`` of their surroundings beside it.
 
-    A term tells log2(P(entity | term) / P(entity)) bits, with probabilities
-    from all occurrences of the term in the corpus and from all mentions of
-    entities.
+    A term tells log2(P(entity | term) / P(entity)) bits.  Terms and entities
+    count once for each pair of words that they stand between, so that copies
+    of a text change nothing.
     """
-    beside = companions(found).groupBy("entity", "term", "context").agg(F.count("*").alias("n"))
-    joint = beside.groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count("*").alias("contexts"), F.max("n").alias("most"))
-    varied = (F.col("contexts") >= LEAST_CONTEXTS) & (F.col("most") <= MAX_CONTEXT_SHARE * F.col("together"))
-    candidates = joint.filter(varied).checkpoint()
+    mentioned = surroundings(found)
+    beside = mentioned.select("entity", F.inline("beside")).filter("length(term) >= 4").distinct().checkpoint()
+    joint = beside.groupBy("entity", "term").agg(F.count("*").alias("together")).filter(F.col("together") >= LEAST_CONTEXTS)
+    # a term has at least the surroundings that it has beside all entities: most common words leave here
+    least = beside.join(joint.select("term").distinct(), "term").select("term", "context").distinct().groupBy("term").agg(F.count("*").alias("least"))
+    candidates = joint.join(least, "term").filter(F.col("together") >= GENERALISE_SHARE * F.col("least")).checkpoint()
     none = candidates.select("term", F.lit(0.0).alias("share")).limit(0)
     if candidates.isEmpty():  # spares counting words that nothing asks for
         return none
-    mentions = found.select(F.explode("entities").alias("e")).groupBy(F.concat_ws(":", "e.kind", F.lower("e.value")).alias("entity"))
-    mentions = mentions.agg(F.count("*").alias("mentions")).checkpoint()
+    mentions = mentioned.select("entity", "around").distinct().groupBy("entity").agg(F.count("*").alias("mentions")).checkpoint()
     total = mentions.agg(F.sum("mentions")).first()[0]
-    words = found.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).alias("term"))
+    words = found.select(outside_addresses(F.col("text")).alias("words")).select(F.inline(in_context(F.col("words"))))
     asked = bounded_broadcast(candidates.select("term").distinct())  # only these words are counted
-    occurrences = words.join(asked, "term").groupBy("term").agg(F.count("*").alias("occurrences"))
-    share = F.least(F.col("together") / F.col("occurrences"), F.lit(1.0))
+    occurrences = words.join(asked, "term").distinct().groupBy("term").agg(F.count("*").alias("occurrences"))
+    share = F.col("together") / F.greatest("occurrences", "least")
     bits = F.log2(F.col("share") / (F.col("mentions") / F.lit(total)))
     measured = candidates.join(occurrences, "term").join(mentions, "entity").withColumn("share", share)
     disclosing = measured.filter((F.col("share") >= GENERALISE_SHARE) & (bits >= DISCLOSED_BITS))
