@@ -60,3 +60,12 @@ def test_copies_do_not_hide_a_companion(corpus_of):
     texts += ["regards Grenwold from zed@quux.org now"] * 60 + ["a page about Grenwold alone"] * 60
     spans = {r.doc_id: r.spans for r in personaldata.spans(corpus_of(texts)).collect()}
     assert spans[0] == "term:6:14,email:22:34" and spans[43] == "term:8:16,email:22:34" and spans[103] == "term:13:21"
+
+
+def test_short_names_are_companions(corpus_of):
+    # the names and all addresses are made up for the test
+    around = [("hello", "writes", "today"), ("then", "said", "so"), ("dear", "of", "ok"), ("ask", "or", "call")]
+    texts = [f"{a} {name} {b} {address} {c}" for name, address in (("Kim", "zed@quux.org"), ("李", "+49 30 1234567")) for a, b, c in around]
+    texts += [f"so{i} of user{i}@mail.org is it{i}" for i in range(40)]
+    spans = {r.doc_id: r.spans for r in personaldata.spans(corpus_of(texts)).collect()}
+    assert spans[0] == "term:6:9,email:17:29" and spans[4] == "term:6:7,phone:15:29" and spans[8] == "email:7:21"

@@ -30,7 +30,7 @@ PATTERNS = {
 KINDS = list(PATTERNS)
 #: Characters on either side of an entity in which terms stand beside it.
 NEARBY = 60
-WORD = r"\p{L}{4,}"
+WORD = r"\p{L}+"
 #: What ends a slice of text in the middle of a word or address.
 CUT = r"[\p{L}0-9._%+@-]+"
 #: A term must stand beside an entity between this many different pairs of neighbours: copies of one text show one pair.
@@ -98,7 +98,7 @@ def count_of(kind: str) -> Column:
 
 def outside_addresses(text: Column) -> Column:
     """Lower-case words of a text without those of its e-mail addresses."""
-    return F.regexp_extract_all(F.lower(F.regexp_replace(text, PATTERNS["email"], " ")), F.lit(r"\p{L}+"), F.lit(0))
+    return F.regexp_extract_all(F.lower(F.regexp_replace(text, PATTERNS["email"], " ")), F.lit(WORD), F.lit(0))
 
 
 def in_context(words: Column) -> Column:
@@ -136,7 +136,7 @@ def revealing_terms(found: DataFrame) -> DataFrame:
     of a text change nothing.
     """
     mentioned = surroundings(found)
-    beside = mentioned.select("entity", F.inline("beside")).filter("length(term) >= 4").distinct().checkpoint()
+    beside = mentioned.select("entity", F.inline("beside")).distinct().checkpoint()
     joint = beside.groupBy("entity", "term").agg(F.count("*").alias("together")).filter(F.col("together") >= LEAST_CONTEXTS)
     # a term has at least the surroundings that it has beside all entities: most common words leave here
     least = beside.join(joint.select("term").distinct(), "term").select("term", "context").distinct().groupBy("term").agg(F.count("*").alias("least"))
