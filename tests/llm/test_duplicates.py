@@ -28,6 +28,26 @@ def test_near_duplicates(corpus_of):
     assert [rows[i] for i in range(7, 11)] == [7, 8, 9, 9]
 
 
+def test_near_duplicates_of_one_template_equal_brute_force(corpus_of):
+    rng = random.Random(7)
+    template = [f"w{i}" for i in range(300)]
+    texts = []
+    for i in range(300):
+        words = template.copy()
+        for at in rng.sample(range(300), 4 + i % 2):
+            words[at] = f"new{i}"
+        texts.append(" ".join(words))
+    shingles = [nearedits.labelled_shingles(t) for t in texts]
+    links = [(a, b) for b in range(300) for a in range(b) if nearedits.aligned_similarity(shingles[a], shingles[b])]
+    classes = list(range(300))
+    for a, b in links:
+        low, high = sorted((classes[a], classes[b]))
+        classes = [low if c == high else c for c in classes]
+    rows = {r.doc_id: (r.class_id, r.n_links) for r in nearedits.near_duplicates(corpus_of(texts)).collect()}
+    assert len(set(classes)) > 1 and len(links) > 100
+    assert rows == {i: (classes[i], sum(i in link for link in links)) for i in range(300)}
+
+
 def test_removed_repeats_equal_brute_force(corpus_of):
     rng = random.Random(1)
     base = ["".join(rng.choices(["a", "bé", "the ", "xyz ", "\n"], k=rng.randint(5, 90))) for _ in range(12)]

@@ -3,7 +3,7 @@
 Each text is a sequence of five-word shingles, labelled with how often the
 same shingle occurred before.  A sketch takes the labelled shingles with the
 smallest hashes and joins them in text order, so that two texts agree on it
-only if they share the shingles and their order.  Texts that share a sketch
+only if they share the shingles and their order.  All texts that share a sketch
 are compared by an alignment within a band, and links form classes.
 """
 
@@ -14,7 +14,6 @@ import re
 import zlib
 from bisect import bisect_left
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,6 +30,8 @@ SIMILARITY = 0.8
 #: Sketches of each text and the shingles in each: at similarity 0.8 all sketches miss a pair once in ten million.
 SKETCHES, SAMPLED = 16, 2
 SEEDS = np.random.default_rng(20).integers(1, 2**63, SKETCHES, dtype=np.uint64)
+#: Texts that meet in one piece of work come from at most two blocks of about this size.
+BLOCK = 256
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -116,44 +117,55 @@ def sketched(docs: DataFrame) -> DataFrame:
     return corpus.texts(docs).mapInPandas(sketch, "doc_id long, words_digest binary, sketches array<long>")
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of documents that share a sketch, without forming all pairs of a bucket.
+def meetings(texts: DataFrame) -> DataFrame:
+    """Where documents that share a sketch meet: ``doc_id``, ``sketches``, ``bucket``, ``nth``, ``own``, ``low`` and ``high``.
 
-    Every member of a bucket is paired with two of its documents: the one
-    that meets the most others over all its buckets (the text that the
-    copies were made from meets more than the copies do) and the smallest.
+    A bucket holds the documents of one value of the ``nth`` sketch.  Its
+    members are dealt to blocks, and every two blocks (``low`` and ``high``)
+    meet once, so that a large bucket is spread over many tasks.
     """
-    buckets = texts.select("doc_id", F.explode("sketches").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
-    members = buckets.join(shared, "bucket").checkpoint()
-    met = members.groupBy("doc_id").agg(F.sum("members").alias("met"))
-    centres = (
-        members.join(met, "doc_id")
-        .groupBy("bucket")
-        .agg(F.max(F.struct("met", (-F.col("doc_id")).alias("negated"))).alias("most"), F.min("doc_id").alias("smallest"))
-        .select("bucket", F.explode(F.array_distinct(F.array(-F.col("most.negated"), F.col("smallest")))).alias("centre"))
-    )
-    return (
-        members.join(centres, "bucket")
-        .filter("doc_id != centre")
-        .select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"))
-        .distinct()
-    )
-
-
-def confirmed_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs whose aligned similarity is high enough, with that similarity."""
-
-    def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = lru_cache(maxsize=64)(labelled_shingles)  # the centre of a bucket comes again and again
-        for batch in batches:
-            batch["similarity"] = [aligned_similarity(known(x), known(y)) for x, y in zip(batch["text_a"], batch["text_b"])]
-            yield batch.loc[batch["similarity"] > 0, ["a", "b", "similarity"]]
-
-    texts = corpus.texts(docs).alias("texts")  # both joins read the same shuffle of it
-    first = pairs.join(texts, F.col("a") == F.col("texts.doc_id")).select("a", "b", F.col("text").alias("text_a"))
-    both = first.join(texts, F.col("b") == F.col("texts.doc_id")).select("a", "b", "text_a", F.col("text").alias("text_b"))
-    return both.mapInPandas(align, "a long, b long, similarity double")
+    buckets = texts.select("doc_id", F.posexplode("sketches").alias("nth", "bucket"))
+    members = [F.bit_xor(F.xxhash64("doc_id", F.lit(i))).alias(f"members_{i}") for i in range(2)]
+    shared = buckets.groupBy("bucket").agg(F.min("nth").alias("nth"), F.count("*").alias("size"), *members).filter("size > 1")
+    # of buckets with the same members, the first is enough
+    first = shared.groupBy("size", "members_0", "members_1").agg(F.min(F.struct("nth", "bucket")).alias("first"))
+    kept = first.select("first.bucket", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")).checkpoint()
+    own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
+    placed = buckets.join(kept, "bucket").withColumn("own", own).join(texts.select("doc_id", "sketches"), "doc_id")
+    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return met.select("doc_id", "sketches", "bucket", "nth", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+
+def compared(group: pd.DataFrame) -> pd.DataFrame:
+    """Links among the documents of one meeting: ``doc_id``, ``n_links`` and ``linked`` (the smallest document reached over them).
+
+    A pair is compared only in the bucket of the first sketch that it shares,
+    and texts of one block only where that block meets itself.
+    """
+    group = group.sort_values("doc_id", ignore_index=True)
+    shingles = [labelled_shingles(t) for t in group["text"]]
+    sizes = np.array([len(s) for s in shingles])
+    earlier = np.array(group["sketches"].tolist())[:, : group["nth"][0]]
+    own, within = group["own"].to_numpy(), group["low"][0] == group["high"][0]
+    n_links, linked = np.zeros(len(group), np.int64), np.arange(len(group))
+    for a in range(len(group) - 1):
+        rest = slice(a + 1, None)
+        due = ~(earlier[rest] == earlier[a]).any(axis=1) & (within | (own[rest] != own[a]))
+        due &= np.minimum(sizes[rest], sizes[a]) >= SIMILARITY * np.maximum(sizes[rest], sizes[a]) - 1e-9
+        near = [b for b in (np.flatnonzero(due) + a + 1).tolist() if aligned_similarity(shingles[a], shingles[b])]
+        if near:
+            n_links[a] += len(near)
+            n_links[near] += 1
+            joined = np.unique(linked[[a, *near]])
+            linked[np.isin(linked, joined)] = joined[0]
+    ids = group["doc_id"].to_numpy()
+    return pd.DataFrame({"doc_id": ids, "n_links": n_links, "linked": ids[linked]})[n_links > 0]
+
+
+def confirmed_links(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links of every meeting, as by ``compared``; each pair of texts counts in one meeting only."""
+    met = meetings(texts).join(corpus.texts(docs), "doc_id")
+    return met.groupBy("bucket", "low", "high").applyInPandas(compared, "doc_id long, n_links long, linked long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -161,7 +173,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Classes are connected by links of similarity 0.8 or more between texts;
     ``class_id`` is the smallest ``doc_id`` of a class and ``n_links`` the
-    number of different texts that the document's text was found linked to.
+    number of different texts that the document's text is linked to.
     Texts with the same words are one text.  Documents without words (null
     included) are classes of their own.  ``doc_id`` must be a whole number;
     rows without one are left out; other columns are ignored.
@@ -172,9 +184,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     worded = F.size("sketches") > 0
     first = found.filter(worded).groupBy("words_digest").agg(F.min("doc_id").alias("text_id"))
     texts = found.join(first.select(F.col("text_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    links = confirmed_links(docs, candidate_pairs(texts)).checkpoint()
-    classes = connected(links.select("a", "b"))
-    ends = links.select(F.explode(F.array("a", "b")).alias("text_id")).groupBy("text_id").agg(F.count("*").alias("n_links"))
+    links = confirmed_links(docs, texts).checkpoint()
+    classes = connected(links.filter("doc_id != linked").select(F.col("doc_id").alias("a"), F.col("linked").alias("b")))
+    ends = links.groupBy(F.col("doc_id").alias("text_id")).agg(F.sum("n_links").alias("n_links"))
     own = found.join(first, "words_digest", "left").select(
         "doc_id", F.when(worded, F.col("text_id")).otherwise(F.col("doc_id")).alias("text_id")
     )
