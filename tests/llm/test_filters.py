@@ -21,6 +21,21 @@ def test_quality_drops_what_is_out_of_line(corpus_of):
     assert rows[63].n_repeat_words == 120 and rows[60].n_symbols == 3 * 79
 
 
+def test_each_quality_metric_has_a_limit_of_its_own(corpus_of):
+    rng = random.Random(3)
+    lines = [sentence(rng, 8) for _ in range(12)]
+    outliers = [
+        sentence(rng).replace(" ", "xyz "),  # long words
+        sentence(rng).replace(" ", " # "),  # symbols
+        "\n".join(f"{line}\nab" for line in lines),  # 11 of 24 lines are copies
+        f"{sentence(rng, 55)} {' '.join(['one two three'] * 15)}",  # 45 of 100 words are repeated
+    ]
+    rows = {r.doc_id: r for r in quality.judge(corpus_of([sentence(rng) for _ in range(60)] + outliers)).collect()}
+    assert all(rows[i].kept for i in range(60))
+    assert not any(rows[i].base_failed or rows[i].kept for i in range(60, 64))
+    assert rows[63].n_repeat_words == 45
+
+
 def test_toxicity_on_held_out_texts(spark, corpus_of):
     rng = random.Random(4)
     # made-up insults stand in for a lexicon

@@ -27,8 +27,8 @@ MAX_REPEAT_PERCENT = 50
 REACH = 4.0
 #: Rows that a group needs for fences of its own; smaller groups share those of their language.
 LEAST_GROUP = 100
-#: Per metric, the least interquartile range assumed, so that uniform groups don't reject small deviations.
-LEAST_SPREAD = {"mean_word_chars": 0.5, "symbols_per_word": 0.05, "dup_line_share": 0.125, "repeat_share": 0.125}
+#: Per metric, the least interquartile range assumed, so that uniform groups don't reject small deviations; times REACH, those of shares stay well below MAX_REPEAT_PERCENT.
+LEAST_SPREAD = {"mean_word_chars": 0.5, "symbols_per_word": 0.05, "dup_line_share": 0.075, "repeat_share": 0.075}
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
