@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from veldcast.llm import licences, personaldata, quality, toxicity
+from veldcast.llm.licence_texts import LICENCE_PARAGRAPHS
 
 
 def sentence(rng, n=80):
@@ -54,6 +55,13 @@ def test_licence_notices(corpus_of):
     assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(0, 1, "MIT"), (1, 0, "Apache-2.0")]
 
 
+def test_related_licences_are_told_apart(corpus_of):
+    known = [(family, text) for family, texts in LICENCE_PARAGRAPHS.items() for text in texts]
+    unnamed = "This program is free software: you can redistribute it and/or modify it under the terms"
+    found = licences.find_licences(corpus_of([text for _, text in known] + [unnamed])).filter("confirmed").collect()
+    assert {r.doc_id: r.family for r in found} == {i: family for i, (family, _) in enumerate(known)}
+
+
 def test_personal_data_and_companions(corpus_of):
     # all names, numbers and addresses are made up for the test
     texts = [None, "mail a.b@c.de, 1.2.3.4", "card 4111 1111 1111 1111 or 4111 1111 1111 1112", "+49 (30) 123-4567 é 300.1.1.1", "9" * 5000]

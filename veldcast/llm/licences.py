@@ -4,7 +4,7 @@ A logistic regression over single words and word pairs tells the licence
 family of a paragraph, with a class for anything else whose probability is
 calibrated on variants that the classifier has not seen.  A prediction
 counts once the paragraph's word pairs are largely those of the family's
-templates.  Everything runs as DataFrame and MLlib operations.
+templates, and it has a term that tells the family from its relatives.  Everything runs as DataFrame and MLlib operations.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veldcast.llm import corpus
-from veldcast.llm.licence_texts import LICENCE_PARAGRAPHS, OTHER_PARAGRAPHS
+from veldcast.llm.licence_texts import LICENCE_PARAGRAPHS, OTHER_PARAGRAPHS, TELLING_TERMS
 
 FAMILIES = ["other", *LICENCE_PARAGRAPHS]
 FEATURES = 1 << 14
@@ -108,7 +108,7 @@ def find_licences(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``paragraph`` (line number from 0), ``family``,
     ``probability`` (calibrated chance of being a licence), ``template_share``
     and ``confirmed``.  Unconfirmed rows read like a licence but not like the
-    family's templates.  A null text is empty and has no paragraphs; repeated
+    family's templates, or lack what tells it from its relatives.  A null text is empty and has no paragraphs; repeated
     rows are scanned each; other columns are ignored.
     """
     classifier, calibration = train(docs)
@@ -120,8 +120,11 @@ def find_licences(docs: DataFrame) -> DataFrame:
     share = F.size(F.array_intersect("pairs", "template_pairs")) / F.greatest(F.size(F.array_distinct("pairs")), F.lit(1))
     # one row for each licence family: small whatever the corpus
     compared = likely.join(F.broadcast(templates(docs.sparkSession)), "family").withColumn("template_share", share)
+    told = F.lit(True)
+    for name, telling in TELLING_TERMS.items():
+        told = told & ((F.col("family") != name) | F.arrays_overlap("terms", F.array(*[F.lit(term) for term in telling])))
     return compared.select(
-        "doc_id", "paragraph", "family", "probability", "template_share", (F.col("template_share") >= CONFIRMED_SHARE).alias("confirmed")
+        "doc_id", "paragraph", "family", "probability", "template_share", ((F.col("template_share") >= CONFIRMED_SHARE) & told).alias("confirmed")
     )
 
 
