@@ -173,10 +173,12 @@ def mix(docs: DataFrame, weights: Callable[[DataFrame], DataFrame], budget: floa
 
     # the last pass takes blocks from the first on, until it has the rest of the quota
     block = ["source_key", "block"]
-    words = placed.groupBy(*block).agg(F.sum("size").alias("words"), F.max("passes").alias("passes"), F.max("rest").alias("rest"))
-    blocks = ordering.running_sums(words, ["source_key"], "block", ["words"]).select(*block, "passes", "rest", (F.col("sum_words") - F.col("words")).alias("before"))
+    words = placed.groupBy(*block).agg(F.sum("size").alias("words"), F.max("rest").alias("rest"))
+    blocks = ordering.running_sums(words, ["source_key"], "block", ["words"]).select(*block, "rest", (F.col("sum_words") - F.col("words")).alias("before"))
     blocks = blocks.checkpoint()
-    quotas = blocks.groupBy("source_key").agg(F.sum(F.col("passes") + (F.col("before") < F.col("rest")).cast("bigint")).alias("slots"))
+    last = blocks.where("before < rest").groupBy("source_key").agg((F.max("block") + 1).alias("last"))
+    whole = F.col("passes") * F.col("n_blocks")
+    quotas = sources.join(last, "source_key", "left").select("source_key", (whole + F.coalesce("last", F.lit(0))).alias("slots"))
     taken = sources.agg(F.sum("target")).first()[0] or 0
     dealt = dealt_quotas(quotas, max(0, math.ceil(math.log2(max(taken, 1) / SHARD_WORDS))))
 
