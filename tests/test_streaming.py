@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from veldcast.operators import fetchlog, gold
 from veldcast.plans import jobs
+from veldcast.plans.goldtables import GoldTables
 from veldcast.plans.warehouse import Warehouse
 from veldcast.streaming import fetchlog as fetchlog_stream
 from veldcast.streaming import ingest
@@ -43,19 +44,19 @@ def test_stream_landing_order_wins_and_restart_reads_nothing(spark, scratch):
 
     places = places_df(spark, [place(0)])
     wh = Warehouse(spark, f"{scratch}/wh")
-    view = ingest.DailySummaryView(wh)
+    view = GoldTables(wh, ["daily_summary"])
     source = ingest.StreamSource(landing, "json", max_files_per_trigger=1)
-    ingest.ingest(spark, source, wh, f"{scratch}/ckpt", places, summary=view)
+    ingest.ingest(spark, source, wh, f"{scratch}/ckpt", places, gold_tables=view)
 
     temps = {r["temperature_c"] for r in wh.read("silver.weather_hourly").collect()}
     assert max(temps) < 40
     assert wh.read("quarantine.rejected_envelopes").count() == 1
     expected = gold.daily_summary(wh.read("silver.weather_hourly"))
-    got = view.read(spark)
+    got = view.read("daily_summary")
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
     before = wh.read("silver.weather_hourly").count()
-    ingest.ingest(spark, source, wh, f"{scratch}/ckpt", places, summary=view)
+    ingest.ingest(spark, source, wh, f"{scratch}/ckpt", places, gold_tables=view)
     assert wh.read("silver.weather_hourly").count() == before
     assert wh.read("bronze.raw_weather_hourly").count() == 2
 

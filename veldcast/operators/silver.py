@@ -116,17 +116,20 @@ def _stamp(loaded_at) -> Column:
     return F.lit(loaded_at).cast("timestamp_ntz") if loaded_at is not None else F.localtimestamp()
 
 
-def silver_hourly(typed: DataFrame, loaded_at=None, order_prefix: Sequence[str] = ()) -> DataFrame:
-    """Silver hourly rows, one per ``(municipality_id, recorded_at)``, from typed envelopes."""
+def silver_hourly(typed: DataFrame, loaded_at=None, order_prefix: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
+    """Silver hourly rows, one per ``(municipality_id, recorded_at)``, from typed envelopes.
+
+    ``keep`` names further columns of the winning envelope to add.
+    """
     key = ["municipality_id", "recorded_at"]
     payload = [c for c in HOURLY_OUT if c not in key and c != "loaded_at"]
-    won = first_write_wins(hourly_candidates(typed), key, payload, order_prefix)
-    return won.withColumn("loaded_at", _stamp(loaded_at)).select(*HOURLY_OUT)
+    won = first_write_wins(hourly_candidates(typed), key, [*payload, *keep], order_prefix)
+    return won.withColumn("loaded_at", _stamp(loaded_at)).select(*HOURLY_OUT, *keep)
 
 
-def silver_daily(typed: DataFrame, loaded_at=None, order_prefix: Sequence[str] = ()) -> DataFrame:
-    """Silver daily rows, one per ``(municipality_id, weather_date)``, from typed envelopes."""
+def silver_daily(typed: DataFrame, loaded_at=None, order_prefix: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
+    """Silver daily rows, one per ``(municipality_id, weather_date)``, from typed envelopes; ``keep`` as for hourly rows."""
     key = ["municipality_id", "weather_date"]
     payload = [c for c in DAILY_OUT if c not in key and c != "loaded_at"]
-    won = first_write_wins(daily_candidates(typed), key, payload, order_prefix)
-    return won.withColumn("loaded_at", _stamp(loaded_at)).select(*DAILY_OUT)
+    won = first_write_wins(daily_candidates(typed), key, [*payload, *keep], order_prefix)
+    return won.withColumn("loaded_at", _stamp(loaded_at)).select(*DAILY_OUT, *keep)

@@ -10,9 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,10 +49,14 @@ def seed(warehouse: Warehouse, places: DataFrame, created_at=None) -> DataFrame:
     return warehouse.read("silver.dim_municipalities")
 
 
-def stage(spark: SparkSession, typed: DataFrame) -> DataFrame:
+def stage(spark: SparkSession, typed: DataFrame, by: str | None = None) -> DataFrame:
+    """Store typed envelopes for the run, in one folder for each value of ``by``."""
     path = new_run_dir(spark, "staged-envelopes")
-    typed.write.parquet(path)
-    return spark.read.parquet(path)
+    if by:
+        typed.hint("rebalance", by).write.partitionBy(by).parquet(path)
+    else:
+        typed.write.parquet(path)
+    return spark.read.schema(typed.schema).parquet(path)
 
 
 def _batch_dates(staged: DataFrame) -> list:
@@ -60,6 +67,12 @@ def _batch_dates(staged: DataFrame) -> list:
     return [r["d"] for r in hourly_days.unionByName(daily_days).distinct().collect()]
 
 
+def at_once(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run independent actions side by side, so that small ones don't wait for each other; return their results."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        return [done.result() for done in [pool.submit(inheritable_thread_target(spark)(a)) for a in actions]]
+
+
 def write_typed(
     warehouse: Warehouse,
     typed: DataFrame,
@@ -67,18 +80,25 @@ def write_typed(
     order_prefix: Sequence[str] = (),
 ) -> LoadReport:
     """Stage typed envelopes and write quarantine, bronze and silver from them."""
-    spark = warehouse.spark
+    return write_staged(warehouse, stage(warehouse.spark, typed), loaded_at, order_prefix)
+
+
+def write_staged(warehouse: Warehouse, staged: DataFrame, loaded_at=None, order_prefix: Sequence[str] = ()) -> LoadReport:
+    """Write quarantine, bronze and silver from stored typed envelopes."""
     stamp = loaded_at or dt.datetime.now()
-    staged = stage(spark, typed)
-    warehouse.insert_if_absent("quarantine.rejected_envelopes", envelopes.quarantine_rows(staged))
     ok = envelopes.accepted(staged)
     dates = _batch_dates(staged)
-    warehouse.insert_if_absent("bronze.raw_weather_hourly", bronze.bronze_hourly(ok), dates)
-    warehouse.insert_if_absent("bronze.raw_weather_daily", bronze.bronze_daily(ok), dates)
-    warehouse.insert_if_absent("silver.weather_hourly", silver.silver_hourly(staged, stamp, order_prefix), dates)
-    warehouse.insert_if_absent("silver.weather_daily", silver.silver_daily(staged, stamp, order_prefix), dates)
+    add, landed = warehouse.insert_if_absent, ["landed_at"]
     files = audit.load_summary(staged)
-    totals = files.agg(F.sum("loaded").alias("loaded"), F.sum("failed").alias("failed")).collect()[0]
+    *_, totals = at_once(
+        warehouse.spark,
+        lambda: add("silver.weather_hourly", silver.silver_hourly(staged, stamp, order_prefix, landed), dates),
+        lambda: add("silver.weather_daily", silver.silver_daily(staged, stamp, order_prefix, landed), dates),
+        lambda: add("bronze.raw_weather_hourly", bronze.bronze_hourly(ok), dates),
+        lambda: add("bronze.raw_weather_daily", bronze.bronze_daily(ok), dates),
+        lambda: add("quarantine.rejected_envelopes", envelopes.quarantine_rows(staged)),
+        lambda: files.agg(F.sum("loaded").alias("loaded"), F.sum("failed").alias("failed")).first(),
+    )
     report = LoadReport(warehouse, int(totals["loaded"] or 0), int(totals["failed"] or 0), files, dates=dates, staged=staged)
     log.info("load: %d envelopes loaded, %d failed", report.loaded, report.failed)
     return report

@@ -55,8 +55,8 @@ def recover_quarantined(warehouse: Warehouse, forecast: DataFrame) -> DataFrame:
         warehouse.insert_if_absent(table, won.withColumn("loaded_at", F.localtimestamp()))
         return won.groupBy("request_id").agg(F.count(F.lit(1)).alias("added"))
 
-    hourly = add("silver.weather_hourly", silver.hourly_candidates(recovered), ["municipality_id", "recorded_at"], silver.HOURLY_OUT)
-    daily = add("silver.weather_daily", silver.daily_candidates(recovered), ["municipality_id", "weather_date"], silver.DAILY_OUT)
+    hourly = add("silver.weather_hourly", silver.hourly_candidates(recovered), ["municipality_id", "recorded_at"], [*silver.HOURLY_OUT, "landed_at"])
+    daily = add("silver.weather_daily", silver.daily_candidates(recovered), ["municipality_id", "weather_date"], [*silver.DAILY_OUT, "landed_at"])
     warehouse.replace("quarantine.rejected_envelopes", quarantine.join(recovered.select("request_id"), "request_id", "left_anti"))
     return (
         recovered.select("request_id", "municipality_id", "municipality")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from veldcast.operators import audit, bronze, dashboard, dimension, envelopes, gold, silver
 from veldcast.plans import catalog, extracts, jobs, recovery
+from veldcast.plans.goldtables import DailyRefresh
 from veldcast.plans.reports import DEFAULT_REPORT_DATE
 from veldcast.plans.warehouse import Warehouse
 from veldcast.session import new_run_dir
@@ -155,7 +156,7 @@ def bronze_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_daily_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert absent days into the typed daily table."""
-    return _stored(spark, data_dir, "silver.weather_daily", silver.silver_daily).drop("loaded_at")
+    return _stored(spark, data_dir, "silver.weather_daily", lambda t: silver.silver_daily(t, keep=["landed_at"])).drop("loaded_at")
 
 
 def reject_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,6 +191,14 @@ def warehouse_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.replay_audit(report.staged, report.warehouse.read)
 
 
+def daily_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the forecasts landing day by landing day, with the gold tables brought up to date after each."""
+    i, wh = Inputs(spark, data_dir), fresh_warehouse(spark)
+    refresh = DailyRefresh(wh)
+    refresh.load(envelopes.type_envelopes(i.forecast_envelopes, dimension.lookup_side(jobs.seed(wh, i.places))))
+    return refresh.report()
+
+
 def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the forecasts, then recover quarantined ones by their coordinates."""
     i = Inputs(spark, data_dir)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from veldcast.plans.goldtables import GoldTables
 from veldcast.plans.runs import fresh_warehouse
 from veldcast.session import new_run_dir
 from veldcast.sources.tables import Inputs
@@ -23,16 +24,16 @@ def _source(data_dir: str, table: str) -> ingest_stream.StreamSource:
 
 def _ingest(spark: SparkSession, data_dir: str, with_summary: bool):
     wh = fresh_warehouse(spark)
-    view = ingest_stream.DailySummaryView(wh) if with_summary else None
+    tables = GoldTables(wh, ["daily_summary"]) if with_summary else None
     ingest_stream.ingest(
         spark,
         _source(data_dir, "forecast_envelopes"),
         wh,
         new_run_dir(spark, "ingest-checkpoint"),
         Inputs(spark, data_dir).places,
-        summary=view,
+        gold_tables=tables,
     )
-    return wh, view
+    return wh, tables
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +47,8 @@ def streaming_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, view = _ingest(spark, data_dir, with_summary=True)
-    return view.read(spark)
+    _, tables = _ingest(spark, data_dir, with_summary=True)
+    return tables.read("daily_summary")
 
 
 def streaming_extraction_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,11 @@ is already stored are dropped with an anti-join before the append.  That
 makes every load idempotent - a replay, or a rerun after a crash between
 two table writes, adds nothing that is already there - under one writer at
 a time.
+
+The silver tables are only ever appended to, and each of their rows keeps the
+landing time of its envelope.  So they are their own log: ``read_log`` shows
+when rows were added, and a filter on ``landed_at`` gives a table as it was at
+any earlier time.
 """
 
 from __future__ import annotations
@@ -15,7 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from veldcast.operators.bronze import BRONZE_KEY
 from veldcast.schemas import BRONZE, DIM_MUNICIPALITIES, QUARANTINE, SILVER_DAILY, SILVER_HOURLY
@@ -27,14 +32,22 @@ class TableSpec:
     schema: StructType
     key: tuple[str, ...]
     partition: str | None = None
+    logged: bool = False
+
+    @property
+    def stored(self) -> StructType:
+        """The schema with the landing time that rows of a logged table keep."""
+        return StructType([*self.schema.fields, LANDED_AT]) if self.logged else self.schema
+
 
+LANDED_AT = StructField("landed_at", TimestampNTZType())
 
 TABLES: dict[str, TableSpec] = {
     "bronze.raw_weather_hourly": TableSpec(BRONZE, tuple(BRONZE_KEY), "weather_date"),
     "bronze.raw_weather_daily": TableSpec(BRONZE, tuple(BRONZE_KEY), "weather_date"),
     "silver.dim_municipalities": TableSpec(DIM_MUNICIPALITIES, ("municipality", "province")),
-    "silver.weather_hourly": TableSpec(SILVER_HOURLY, ("municipality_id", "recorded_at"), "weather_date"),
-    "silver.weather_daily": TableSpec(SILVER_DAILY, ("municipality_id", "weather_date"), "weather_date"),
+    "silver.weather_hourly": TableSpec(SILVER_HOURLY, ("municipality_id", "recorded_at"), "weather_date", logged=True),
+    "silver.weather_daily": TableSpec(SILVER_DAILY, ("municipality_id", "weather_date"), "weather_date", logged=True),
     "quarantine.rejected_envelopes": TableSpec(QUARANTINE, ("request_id", "record_index")),
 }
 
@@ -54,16 +67,19 @@ class Warehouse:
 
     def _create_if_absent(self, name: str) -> None:
         spec = TABLES[name]
-        empty = self.spark.createDataFrame([], spec.schema)
+        empty = self.spark.createDataFrame([], spec.stored)
         writer = empty.write.mode("ignore")
         if spec.partition:
             writer = writer.partitionBy(spec.partition)
         writer.parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame:
-        spec = TABLES[name]
-        cols = [f.name for f in spec.schema.fields]
-        return self.spark.read.schema(spec.schema).parquet(self.path(name)).select(*cols)
+        return self.read_log(name).select(*TABLES[name].schema.names)
+
+    def read_log(self, name: str) -> DataFrame:
+        """The table with ``landed_at``, from which on each row was stored (logged tables only)."""
+        stored = TABLES[name].stored
+        return self.spark.read.schema(stored).parquet(self.path(name)).select(*stored.names)
 
     def insert_if_absent(self, name: str, rows: DataFrame, dates: list | None = None) -> None:
         """Append the rows of ``rows`` whose key is not stored yet.
@@ -87,7 +103,7 @@ class Warehouse:
         tasks as its size asks for.
         """
         spec = TABLES[name]
-        rows = rows.select(*[f.name for f in spec.schema.fields])
+        rows = rows.select(*spec.stored.names)
         if spec.partition:
             rows.hint("rebalance", spec.partition).write.mode("append").partitionBy(spec.partition).parquet(self.path(name))
         else:
@@ -100,5 +116,5 @@ class Warehouse:
         overwritten, and a copy remains if the write stops half way.
         """
         checkpoint_root(self.spark)
-        kept = rows.select(*[f.name for f in TABLES[name].schema.fields]).checkpoint()
+        kept = rows.select(*TABLES[name].stored.names).checkpoint()
         kept.write.mode("overwrite").parquet(self.path(name))

@@ -21,10 +21,10 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from veldcast.operators import dimension, envelopes, gold
+from veldcast.operators import dimension, envelopes
 from veldcast.plans import jobs
+from veldcast.plans.goldtables import GoldTables
 from veldcast.plans.warehouse import Warehouse
 from veldcast.schemas import FORECAST_ENVELOPES
 
@@ -51,65 +51,19 @@ class StreamSource:
         return reader.load(self.path)
 
 
-class DailySummaryView:
-    """``gold.daily_summary`` kept current: each batch recomputes only the dates it touched.
-
-    The view is a Parquet table partitioned by date; touched partitions are
-    recomputed from silver hourly (pruned to those dates) and replaced with
-    dynamic partition overwrite, so a group never appears twice and always
-    reflects every batch seen.
-    """
-
-    def __init__(self, warehouse: Warehouse):
-        self.warehouse = warehouse
-        self.path = f"{warehouse.root}/gold/daily_summary"
-
-    def refresh(self, dates: list) -> None:
-        if not dates:
-            return
-        hourly = self.warehouse.read("silver.weather_hourly").where(F.col("weather_date").isin(dates))
-        summary = gold.daily_summary(hourly)
-        (
-            summary.repartition("weather_date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("weather_date")
-            .parquet(self.path)
-        )
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        cols = [
-            "municipality",
-            "province",
-            "municipality_type",
-            "weather_date",
-            "avg_temp_c",
-            "max_temp_c",
-            "min_temp_c",
-            "total_precipitation_mm",
-            "rainy_hours",
-            "avg_humidity_pct",
-            "avg_windspeed_kmh",
-            "max_windspeed_kmh",
-            "avg_cloudcover_pct",
-            "max_uv_index",
-            "total_readings",
-        ]
-        return spark.read.parquet(self.path).select(*cols)
-
-
 def ingest(
     spark: SparkSession,
     source: StreamSource,
     warehouse: Warehouse,
     checkpoint: str,
     places: DataFrame,
-    summary: DailySummaryView | None = None,
+    gold_tables: GoldTables | None = None,
     loaded_at=None,
 ) -> None:
     """Run the ingest stream until every landed file is loaded (``availableNow``), then stop.
 
-    The dimension is seeded from ``places`` before the stream starts.
+    The dimension is seeded from ``places`` before the stream starts.  Each
+    batch brings ``gold_tables`` up to date for its dates.
     """
     stamp = loaded_at or dt.datetime.now()
     dim = jobs.seed(warehouse, places, stamp)
@@ -118,8 +72,8 @@ def ingest(
     def load_batch(batch: DataFrame, epoch_id: int) -> None:
         typed = envelopes.type_envelopes(batch, lookup, "forecast")
         report = jobs.write_typed(warehouse, typed, stamp, order_prefix=LANDED_FIRST)
-        if summary is not None:
-            summary.refresh(report.dates)
+        if gold_tables is not None:
+            gold_tables.refresh(report.dates)
 
     query = (
         source.read(spark, FORECAST_ENVELOPES)
