@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from veldcast.plans import reference_sql as ref
-from veldcast.plans import reports, runs
+from veldcast.plans import reports, runs, streams
 
 TABLES = ["places", "forecast_envelopes", "archive_responses", "fetch_attempts", "check_specs", "service_replies", "landing_documents"]
 
@@ -48,6 +48,11 @@ CASES = [
     ("province_day_completeness", ref.PROVINCE_DAY_COMPLETENESS_REFERENCE_SQL),
     ("dry_spells", ref.DRY_SPELLS_REFERENCE_SQL),
     ("late_file_losses", ref.LATE_FILE_LOSSES_REFERENCE_SQL),
+    ("fetch_run_health", ref.FETCH_RUN_HEALTH_REFERENCE_SQL),
+    ("reading_anomalies", ref.READING_ANOMALIES_REFERENCE_SQL),
+    ("storm_tracks", ref.STORM_TRACKS_REFERENCE_SQL),
+    ("location_history", ref.LOCATION_HISTORY_REFERENCE_SQL),
+    ("nearest_location", ref.NEAREST_LOCATION_REFERENCE_SQL),
     ("forecast_accuracy", ref.FORECAST_ACCURACY_REFERENCE_SQL),
 ]
 
@@ -57,6 +62,8 @@ RUN_CASES = [
     ("history_load", ref.HISTORY_LOAD_REFERENCE_SQL),
     ("extract_and_load", ref.EXTRACT_AND_LOAD_REFERENCE_SQL),
     ("landing_array_load", ref.LANDING_ARRAY_LOAD_REFERENCE_SQL),
+    ("daily_gold_refresh", ref.DAILY_GOLD_REFRESH_REFERENCE_SQL),
+    ("warehouse_as_of", ref.WAREHOUSE_AS_OF_REFERENCE_SQL),
     ("stored_daily_report", ref.STORED_DAILY_REPORT_REFERENCE_SQL),
     ("silver_daily_insert", ref.SILVER_DAILY_REFERENCE_SQL),
     ("reject_records", ref.REJECT_RECORDS_REFERENCE_SQL),
@@ -64,6 +71,12 @@ RUN_CASES = [
     ("bronze_hourly", ref.BRONZE_HOURLY_REFERENCE_SQL),
 ]
 
+# Streams, compared on their final result.
+STREAM_CASES = [
+    ("streaming_heat_alerts", ref.STREAMING_HEAT_ALERTS_REFERENCE_SQL),
+    ("streaming_missing_landings", ref.STREAMING_MISSING_LANDINGS_REFERENCE_SQL),
+]
+
 
 def _norm(v):
     if isinstance(v, decimal.Decimal):
@@ -102,3 +115,8 @@ def test_report_matches_reference(spark, folder, name, sql):
 @pytest.mark.parametrize("name,sql", RUN_CASES, ids=[c[0] for c in RUN_CASES])
 def test_job_matches_reference(spark, folder, name, sql):
     _compare(getattr(runs, name)(spark, folder), _duck(folder).sql(sql))
+
+
+@pytest.mark.parametrize("name,sql", STREAM_CASES, ids=[c[0] for c in STREAM_CASES])
+def test_stream_matches_reference(spark, folder, name, sql):
+    _compare(getattr(streams, name)(spark, folder), _duck(folder).sql(sql))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veldcast.functions.rounding import round_half_away
@@ -87,3 +87,49 @@ def extraction_summary(outcomes: DataFrame) -> DataFrame:
         (F.col("requests") - F.col("succeeded")).alias("failed"),
         rate.alias("success_rate_pct"),
     )
+
+
+#: Attempts per request, and the longest wait for an answer in ms.
+ATTEMPTS = 3
+LATE_MS = {"archive": 60_000, "forecast": 30_000}
+OUTCOMES = ["good", "late", "error_status", "unusable_body", "no_answer"]
+
+
+def run_health(requests: DataFrame) -> DataFrame:
+    """Per run and attempt the outcomes of its requests, and the locations skipped after the last one.
+
+    ``requests`` has ``answers`` in the order of the attempts, as
+    ``recorded_requests`` gives them.  A request is tried until its first good
+    answer.
+    """
+
+    def outcome(answer: Column) -> Column:
+        limit = F.when(F.col("run_kind") == "archive", LATE_MS["archive"]).otherwise(LATE_MS["forecast"])
+        usable = F.schema_of_variant(F.try_parse_json(answer["body"])).startswith("OBJECT")
+        return (
+            F.when(answer["answer_after_ms"].isNull() | answer["status_code"].isNull(), "no_answer")
+            .when(answer["answer_after_ms"] > limit, "late")
+            .when(answer["status_code"] >= 400, "error_status")
+            .when(F.coalesce(usable, F.lit(False)), "good")
+            .otherwise("unusable_body")
+        )
+
+    tried = F.transform(F.sequence(F.lit(1), F.lit(ATTEMPTS)), lambda n: outcome(F.get("answers", n - 1)))
+    good_at = F.array_position("outcomes", "good")
+    made = F.when(good_at > 0, good_at).otherwise(ATTEMPTS)
+    attempts = (
+        requests.select("run_kind", "run_date", "list_position", "municipality", tried.alias("outcomes"))
+        .select("*", made.alias("made"), (good_at == 0).alias("skipped"), F.posexplode("outcomes").alias("before", "outcome"))
+        .withColumn("attempt", (F.col("before") + 1).cast("int"))
+    )
+    counted = F.col("attempt") <= F.col("made")
+    skipped = F.when(F.col("skipped") & (F.col("attempt") == ATTEMPTS), F.struct("list_position", "municipality"))
+    runs = attempts.groupBy("run_kind", "run_date", "attempt").agg(
+        F.count_if(counted).alias("requests"),
+        *[F.count_if(counted & (F.col("outcome") == name)).alias(name) for name in OUTCOMES],
+        F.sort_array(F.collect_list(skipped)).alias("skipped"),
+    )
+    return runs.select(
+        "run_kind", "run_date", "attempt", "requests", *OUTCOMES,
+        F.col("skipped.list_position").alias("skipped_positions"), F.col("skipped.municipality").alias("skipped_names"),
+    )

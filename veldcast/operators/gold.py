@@ -85,6 +85,25 @@ def province_summary(hourly: DataFrame) -> DataFrame:
     )
 
 
+#: Size of the quantile sketches: their rank error stays below half a percent.
+SKETCH_SIZE = 1000
+
+
+def temperature_sketches(hourly: DataFrame) -> DataFrame:
+    """Per province and day a small mergeable summary of all temperatures, with their number."""
+    known = hourly.where("temperature_c IS NOT NULL").groupBy("province", "weather_date")
+    sketch = F.kll_sketch_agg_double(F.col("temperature_c").cast("double"), SKETCH_SIZE)
+    return known.agg(F.count(F.lit(1)).alias("readings"), sketch.alias("sketch"))
+
+
+def monthly_percentiles(sketches: DataFrame) -> DataFrame:
+    """Temperature percentiles per province and month, from the daily summaries alone."""
+    month = F.trunc("weather_date", "month").alias("month")
+    merged = sketches.groupBy("province", month).agg(F.sum("readings").alias("readings"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
+    quantiles = [F.kll_sketch_get_quantile_double("sketch", F.lit(p / 100)).alias(f"p{p}_c") for p in (10, 50, 90)]
+    return merged.select("province", "month", "readings", *quantiles)
+
+
 def city_comparison(hourly: DataFrame, daily: DataFrame) -> DataFrame:
     """Daily figures beside hourly-derived means, ranked within province and nationally.
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RESULT_COLUMNS = [
@@ -137,3 +137,30 @@ def gate(results: DataFrame) -> None:
     failures = results.where(~F.col("passed")).select("check_id", "check_name").collect()
     if failures:
         raise ChecksFailed([r.asDict() for r in failures])
+
+
+def _median(values: Column) -> Column:
+    """The exact median of a sorted decimal array: the mean of the two middle values."""
+    middle = [F.get(values, F.floor((F.size(values) - 1 + i) / 2).cast("int")) for i in (0, 1)]
+    return (middle[0] + middle[1]) * F.lit("0.5").cast("decimal(2,1)")
+
+
+def reading_anomalies(hourly: DataFrame, days: int = 14, least_peers: int = 7, reach: int = 10) -> DataFrame:
+    """Temperatures far from what is usual for the location, time of day and season.
+
+    A reading's peers are the location's readings at the same time of day up to
+    ``days`` before or after.  It is returned when it has ``least_peers`` and lies
+    more than ``reach`` times their median deviation from their median.  The
+    calendar bounds each window.
+    """
+    day = F.datediff("weather_date", F.lit("1970-01-01").cast("date"))
+    season = Window.partitionBy("municipality_id", F.date_format("recorded_at", "HH:mm:ss")).orderBy(day).rangeBetween(-days, days)
+    known = hourly.where("temperature_c IS NOT NULL")
+    usual = known.select(
+        "municipality_id", "recorded_at", "temperature_c", F.sort_array(F.collect_list("temperature_c").over(season)).alias("values")
+    ).withColumn("usual_c", _median(F.col("values")).cast("decimal(8,3)"))
+    apart = F.sort_array(F.transform("values", lambda v: F.abs(v - F.col("usual_c"))))
+    judged = usual.where(F.size("values") >= least_peers).withColumn("spread_c", _median(apart).cast("decimal(9,4)"))
+    return judged.where(F.abs(F.col("temperature_c") - F.col("usual_c")) > F.col("spread_c") * reach).select(
+        "municipality_id", "recorded_at", "temperature_c", "usual_c", "spread_c", F.size("values").cast("bigint").alias("peers")
+    )

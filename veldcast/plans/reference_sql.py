@@ -163,7 +163,7 @@ checked AS (SELECT *, {_rejection()} AS reject_reason FROM env),
 accepted AS (SELECT * FROM checked WHERE reject_reason IS NULL),
 hourly_candidates AS (
   SELECT a.municipality_id, a.municipality, a.province, a.type AS municipality_type,
-         a.fetched_at, a.source_file, a.record_index, a.request_id, u.pos, a.origin,
+         a.fetched_at, a.landed_at, a.source_file, a.record_index, a.request_id, u.pos, a.origin,
          CAST(a.{_H}.time[u.pos] AS TIMESTAMP) AS recorded_at,
          {", ".join(f"{_typed(f'a.{_H}.{arr}[u.pos]', p, s)} AS {col}" for arr, col, p, s in _HOURLY)},
          LIST_POSITION(LIST_TRANSFORM(a.{_D}.time[1:a.nd], lambda t: CAST(t AS DATE)),
@@ -186,7 +186,7 @@ silver_hourly AS (
 ),
 daily_candidates AS (
   SELECT a.municipality_id, a.municipality, a.province, a.type AS municipality_type,
-         a.fetched_at, a.source_file, a.record_index, a.request_id, u.pos,
+         a.fetched_at, a.landed_at, a.source_file, a.record_index, a.request_id, u.pos,
          CAST(a.{_D}.time[u.pos] AS DATE) AS weather_date,
          {_typed('a.data.elevation', 8, 2)} AS elevation_m,
          {", ".join(f"{_typed(f'a.{_D}.{arr}[u.pos]', p, s)} AS {col}" for arr, col, p, s in _DAILY)},
@@ -786,6 +786,203 @@ WHERE l.nth_of_file = 1 AND l.source_file IN (SELECT source_file FROM late)
 """.replace("{0}", "landed_at, fetched_at, source_file, record_index, request_id, pos")
 )
 
+# Silver rows as they are stored when files load in the order in which they land.
+_STORED_CTES = _FORECAST_CTES + """,
+stored_hourly AS (
+  SELECT *, CAST(recorded_at AS DATE) AS weather_date FROM hourly_candidates
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY municipality_id, recorded_at
+                             ORDER BY landed_at, fetched_at, source_file, record_index, request_id, pos) = 1
+),
+stored_daily AS (
+  SELECT * FROM daily_candidates
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY municipality_id, weather_date
+                             ORDER BY landed_at, fetched_at, source_file, record_index, request_id, pos) = 1
+)
+"""
+
+DAILY_GOLD_REFRESH_REFERENCE_SQL = (
+    _STORED_CTES
+    + """,
+added AS (
+  SELECT CAST(landed_at AS DATE) AS landed_date, weather_date, COUNT(*) AS hourly_rows_added,
+         COUNT(DISTINCT municipality_id) AS municipalities_touched
+  FROM stored_hourly GROUP BY ALL
+)
+SELECT a.*, (SELECT COUNT(DISTINCT (s.municipality, s.province, s.municipality_type)) FROM stored_hourly s
+             WHERE s.weather_date = a.weather_date AND CAST(s.landed_at AS DATE) <= a.landed_date) AS gold_rows
+FROM added a
+"""
+)
+
+READING_ANOMALIES_REFERENCE_SQL = (
+    _HISTORY_CTES
+    + """,
+known AS (SELECT * FROM silver_hourly WHERE temperature_c IS NOT NULL),
+peers AS (
+  SELECT a.municipality_id, a.recorded_at, a.temperature_c, LIST(b.temperature_c ORDER BY b.temperature_c) AS t, COUNT(*) AS peers
+  FROM known a JOIN known b ON b.municipality_id = a.municipality_id AND CAST(b.recorded_at AS TIME) = CAST(a.recorded_at AS TIME)
+   AND b.weather_date BETWEEN a.weather_date - 14 AND a.weather_date + 14
+  GROUP BY ALL
+),
+usual AS (SELECT *, CAST((t[(peers + 1) // 2] + t[peers // 2 + 1]) * 0.5 AS DECIMAL(8,3)) AS usual_c FROM peers WHERE peers >= 7),
+apart AS (SELECT *, LIST_SORT(LIST_TRANSFORM(t, lambda x: ABS(x - usual_c))) AS d FROM usual),
+judged AS (SELECT *, CAST((d[(peers + 1) // 2] + d[peers // 2 + 1]) * 0.5 AS DECIMAL(9,4)) AS spread_c FROM apart)
+SELECT municipality_id, recorded_at, temperature_c, usual_c, spread_c, peers
+FROM judged WHERE ABS(temperature_c - usual_c) > 10 * spread_c
+"""
+)
+
+STORM_TRACKS_REFERENCE_SQL = (
+    _HISTORY_CTES.replace("WITH", "WITH RECURSIVE", 1)
+    + """,
+rain AS (
+  SELECT DATE_TRUNC('hour', recorded_at) AS hour, CAST(FLOOR(CAST(lat AS DOUBLE) / 0.25) AS INT) AS cell_row,
+         CAST(FLOOR(CAST(lon AS DOUBLE) / 0.25) AS INT) AS cell_column, municipality_id, precipitation_mm AS mm
+  FROM silver_hourly JOIN dim USING (municipality_id) WHERE precipitation_mm IS NOT NULL
+),
+wet AS MATERIALIZED (
+  SELECT hour, cell_row, cell_column, ROW_NUMBER() OVER (ORDER BY hour, cell_row, cell_column) AS n
+  FROM rain GROUP BY hour, cell_row, cell_column HAVING SUM(mm) >= 0.5 * COUNT(*)
+),
+touches AS MATERIALIZED (
+  SELECT a.n AS a, b.n AS b FROM wet a JOIN wet b
+    ON b.hour BETWEEN a.hour - INTERVAL 1 HOUR AND a.hour + INTERVAL 1 HOUR
+   AND ABS(b.cell_row - a.cell_row) <= 1 AND ABS(b.cell_column - a.cell_column) <= 1
+),
+reached(n, storm) AS (
+  SELECT n, n FROM wet UNION SELECT t.b, r.storm FROM reached r JOIN touches t ON t.a = r.n AND t.b > r.storm
+),
+grouped AS (SELECT n, MIN(storm) AS storm FROM reached GROUP BY n)
+SELECT s.hour AS started_at, s.cell_row, s.cell_column, MAX(w.hour) AS ended_at, COUNT(DISTINCT w.n) AS cell_hours,
+       COUNT(DISTINCT r.municipality_id) FILTER (r.mm > 0) AS municipalities, MAX(r.mm) AS peak_mm
+FROM grouped g JOIN wet w ON w.n = g.n JOIN wet s ON s.n = g.storm
+JOIN rain r ON r.hour = w.hour AND r.cell_row = w.cell_row AND r.cell_column = w.cell_column
+GROUP BY s.n, s.hour, s.cell_row, s.cell_column
+"""
+)
+
+STREAMING_HEAT_ALERTS_REFERENCE_SQL = (
+    _STORED_CTES
+    + """,
+hot AS (
+  SELECT *, weather_date - CAST(ROW_NUMBER() OVER (PARTITION BY municipality_id ORDER BY weather_date) AS INT) AS run
+  FROM stored_daily WHERE temperature_max_c >= 30
+),
+due AS (
+  SELECT a.municipality_id, a.run, MIN(GREATEST(a.landed_at, b.landed_at, c.landed_at)) AS alerted_at
+  FROM hot a JOIN hot b ON b.municipality_id = a.municipality_id AND b.weather_date = a.weather_date + 1
+             JOIN hot c ON c.municipality_id = a.municipality_id AND c.weather_date = a.weather_date + 2
+  GROUP BY ALL
+)
+SELECT h.municipality_id, d.municipality, d.province, MIN(h.weather_date) AS first_date, MAX(h.weather_date) AS last_date,
+       COUNT(*) AS days, MAX(h.temperature_max_c) AS peak_c, due.alerted_at
+FROM hot h JOIN due USING (municipality_id, run) JOIN dim d USING (municipality_id)
+GROUP BY h.municipality_id, h.run, d.municipality, d.province, due.alerted_at
+"""
+)
+
+STREAMING_MISSING_LANDINGS_REFERENCE_SQL = """
+WITH requests AS (
+  SELECT run_id, request_id, BOOL_OR(COALESCE(status_code = 200, FALSE)) AS ok FROM fetch_attempts GROUP BY ALL
+),
+landed AS (SELECT request_id FROM forecast_envelopes UNION SELECT request_id FROM archive_responses)
+SELECT run_id, COUNT(*) FILTER (ok) AS succeeded, COUNT(*) FILTER (ok AND l.request_id IS NOT NULL) AS landed,
+       COALESCE(LIST(r.request_id ORDER BY r.request_id) FILTER (ok AND l.request_id IS NULL), []) AS missing_requests
+FROM requests r LEFT JOIN landed l USING (request_id) GROUP BY run_id
+"""
+
+FETCH_RUN_HEALTH_REFERENCE_SQL = """
+WITH runs AS (SELECT DISTINCT run_kind, run_date FROM service_replies),
+replies AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY run_kind, run_date, list_position ORDER BY reply_id) AS attempt
+  FROM (SELECT DISTINCT * FROM service_replies)
+),
+tried AS (
+  SELECT r.run_kind, r.run_date, p.list_position, p.name, a.attempt,
+         CASE WHEN s.answer_after_ms IS NULL OR s.status_code IS NULL THEN 'no_answer'
+              WHEN s.answer_after_ms > CASE r.run_kind WHEN 'archive' THEN 60000 ELSE 30000 END THEN 'late'
+              WHEN s.status_code >= 400 THEN 'error_status'
+              WHEN json_valid(s.body) AND json_type(CASE WHEN json_valid(s.body) THEN s.body END) = 'OBJECT' THEN 'good'
+              ELSE 'unusable_body' END AS outcome
+  FROM runs r CROSS JOIN places p CROSS JOIN (VALUES (1), (2), (3)) a(attempt)
+  LEFT JOIN replies s ON s.run_kind = r.run_kind AND s.run_date = r.run_date AND s.list_position = p.list_position AND s.attempt = a.attempt
+),
+made AS (
+  SELECT *, COALESCE(MIN(CASE WHEN outcome = 'good' THEN attempt END) OVER (PARTITION BY run_kind, run_date, list_position), 9) AS good_at
+  FROM tried
+)
+SELECT run_kind, run_date, attempt, COUNT(*) FILTER (attempt <= good_at) AS requests,
+       COUNT(*) FILTER (attempt <= good_at AND outcome = 'good') AS good,
+       COUNT(*) FILTER (attempt <= good_at AND outcome = 'late') AS late,
+       COUNT(*) FILTER (attempt <= good_at AND outcome = 'error_status') AS error_status,
+       COUNT(*) FILTER (attempt <= good_at AND outcome = 'unusable_body') AS unusable_body,
+       COUNT(*) FILTER (attempt <= good_at AND outcome = 'no_answer') AS no_answer,
+       COALESCE(LIST(list_position ORDER BY list_position) FILTER (attempt = 3 AND good_at = 9), []) AS skipped_positions,
+       COALESCE(LIST(name ORDER BY list_position) FILTER (attempt = 3 AND good_at = 9), []) AS skipped_names
+FROM made GROUP BY ALL
+"""
+
+WAREHOUSE_AS_OF_REFERENCE_SQL = (
+    _STORED_CTES
+    + f""",
+versions AS (SELECT province, weather_date, landed_at AS valid_from, COUNT(*) AS readings_added FROM stored_hourly GROUP BY ALL)
+SELECT v.province, v.weather_date, v.valid_from,
+       LEAD(v.valid_from) OVER (PARTITION BY v.province, v.weather_date ORDER BY v.valid_from) AS valid_to, v.readings_added,
+       COUNT(DISTINCT s.municipality) AS total_municipalities, {_avg2('s.temperature_c')} AS avg_temp_c,
+       MAX(s.temperature_c) AS max_temp_c, MIN(s.temperature_c) AS min_temp_c,
+       SUM(s.precipitation_mm) AS total_precipitation_mm, COUNT(*) AS total_readings
+FROM versions v JOIN stored_hourly s
+  ON s.province = v.province AND s.weather_date = v.weather_date AND s.landed_at <= v.valid_from
+GROUP BY v.province, v.weather_date, v.valid_from, v.readings_added
+"""
+)
+
+LOCATION_HISTORY_REFERENCE_SQL = (
+    "WITH"
+    + _DIM_CTE
+    + f""",
+landed AS (
+  SELECT DISTINCT municipality_id, e.type AS municipality_type, {_typed('e.lat', 9, 6)} AS lat, {_typed('e.lon', 9, 6)} AS lon,
+         fetched_at, source_file, record_index, request_id
+  FROM (SELECT {_ENVELOPE_HEAD} FROM forecast_envelopes UNION ALL SELECT {_ENVELOPE_HEAD} FROM archive_responses) e
+  JOIN dim USING (municipality, province)
+  WHERE fetched_at IS NOT NULL AND e.lat IS NOT NULL AND e.lon IS NOT NULL
+),
+marked AS (
+  SELECT *, (municipality_type, lat, lon) IS DISTINCT FROM LAG((municipality_type, lat, lon)) OVER o AS changed
+  FROM landed WINDOW o AS (PARTITION BY municipality_id ORDER BY fetched_at, source_file, record_index, request_id)
+),
+numbered AS (
+  SELECT *, CAST(SUM(CAST(changed AS INT)) OVER (PARTITION BY municipality_id ORDER BY fetched_at, source_file, record_index, request_id) AS INT) AS version
+  FROM marked
+)
+SELECT municipality_id, version, municipality_type, lat, lon, MIN(fetched_at) AS valid_from,
+       LEAD(MIN(fetched_at)) OVER (PARTITION BY municipality_id ORDER BY version) AS valid_to, COUNT(*) AS envelopes
+FROM numbered GROUP BY municipality_id, version, municipality_type, lat, lon
+"""
+)
+
+NEAREST_LOCATION_REFERENCE_SQL = (
+    "WITH"
+    + _DIM_CTE
+    + """,
+points AS (
+  SELECT DISTINCT request_id, CASE WHEN lat IS NULL OR lon IS NULL THEN data.latitude ELSE lat END AS lat,
+         CASE WHEN lat IS NULL OR lon IS NULL THEN data.longitude ELSE lon END AS lon
+  FROM forecast_envelopes e
+  WHERE NOT EXISTS (SELECT 1 FROM dim WHERE dim.municipality = e.municipality AND dim.province = e.province)
+),
+distances AS (
+  SELECT request_id, d.municipality_id, d.municipality, d.province,
+         12742 * ASIN(SQRT(POW(SIN(RADIANS(CAST(d.lat AS DOUBLE) - p.lat) / 2), 2)
+           + COS(RADIANS(p.lat)) * COS(RADIANS(CAST(d.lat AS DOUBLE))) * POW(SIN(RADIANS(CAST(d.lon AS DOUBLE) - p.lon) / 2), 2))) AS distance_km
+  FROM points p CROSS JOIN dim d WHERE p.lat IS NOT NULL AND p.lon IS NOT NULL
+)
+SELECT * FROM distances
+QUALIFY ROW_NUMBER() OVER (PARTITION BY request_id ORDER BY ROUND(distance_km, 6), municipality_id) = 1
+"""
+)
+
 _PAIR_ERROR = "f.temperature_max_c - o.temperature_max_c"
 
 FORECAST_ACCURACY_REFERENCE_SQL = (

@@ -13,10 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veldcast.operators import audit, dashboard, dimension, fetchlog, gold, quality, silver
+from veldcast.operators import audit, dashboard, dimension, fetchlog, gold, history, matching, quality, silver, storms
 from veldcast.operators.envelopes import accepted
 from veldcast.plans.model import WeatherModel
-from veldcast.sources import archive
+from veldcast.sources import archive, recorded
 from veldcast.sources.tables import Inputs
 
 DEFAULT_REPORT_DATE = dt.date(2026, 6, 29)
@@ -49,6 +49,23 @@ def unknown_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimension.unknown_locations(m.inputs.forecast_envelopes, m.dim)
 
 
+def location_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = WeatherModel(spark, data_dir)
+    return matching.location_suggestions(m.inputs.forecast_envelopes, m.dim)
+
+
+def nearest_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = WeatherModel(spark, data_dir)
+    return matching.nearest_location(m.inputs.forecast_envelopes, m.dim)
+
+
+def location_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = WeatherModel(spark, data_dir)
+    columns = ["municipality", "province", "type", "lat", "lon", "fetched_at", "source_file", "record_index", "request_id"]
+    landed = m.inputs.forecast_envelopes.select(*columns).unionByName(m.inputs.archive_responses.select(*columns))
+    return history.location_versions(landed, m.dim)
+
+
 def check_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     m = WeatherModel(spark, data_dir)
     return dimension.check_coverage(m.dim, EXPECTED_PROVINCES, ALLOWED_PROVINCES, ALLOWED_TYPES)
@@ -233,6 +250,15 @@ def _checks_of(spark, data_dir, metrics, columns):
     )
 
 
+def reading_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.reading_anomalies(WeatherModel(spark, data_dir).history_hourly)
+
+
+def storm_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = WeatherModel(spark, data_dir)
+    return storms.storm_tracks(m.history_hourly, m.dim)
+
+
 def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return _checks_of(spark, data_dir, ["row_count"], ["check_id", "table_name", "check_name", "value", "passed"])
 
@@ -301,6 +327,11 @@ def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetchlog.fetch_outcomes(Inputs(spark, data_dir).fetch_attempts)
 
 
+def fetch_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return fetchlog.run_health(recorded.recorded_requests(i.places, i.service_replies, fetchlog.ATTEMPTS))
+
+
 def extraction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetchlog.extraction_summary(fetch_outcomes(spark, data_dir))
 

@@ -14,9 +14,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veldcast.operators import audit, bronze, dashboard, dimension, envelopes, gold, silver
+from veldcast.operators import audit, bronze, dashboard, dimension, envelopes, gold, history, silver
 from veldcast.plans import catalog, extracts, jobs, recovery
-from veldcast.plans.goldtables import DailyRefresh
+from veldcast.plans.goldtables import DailyRefresh, GoldTables
 from veldcast.plans.reports import DEFAULT_REPORT_DATE
 from veldcast.plans.warehouse import Warehouse
 from veldcast.session import new_run_dir
@@ -199,6 +199,22 @@ def daily_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.report()
 
 
+def warehouse_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the forecasts in landing order, then list every version of the province report from the stored log."""
+    i = Inputs(spark, data_dir)
+    loaded = jobs.load_envelopes(fresh_warehouse(spark), i.forecast_envelopes, i.places, order_prefix=["landed_at"])
+    return history.province_versions(loaded.warehouse.read_log("silver.weather_hourly"))
+
+
+def province_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the whole history, store a temperature summary per province and day, and answer each month from those."""
+    i = Inputs(spark, data_dir)
+    loaded = jobs.history_load(fresh_warehouse(spark), i.forecast_envelopes, i.archive_responses, i.places)
+    tables = GoldTables(loaded.warehouse, ["temperature_sketches"])
+    tables.refresh(loaded.dates)
+    return gold.monthly_percentiles(tables.read("temperature_sketches"))
+
+
 def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the forecasts, then recover quarantined ones by their coordinates."""
     i = Inputs(spark, data_dir)

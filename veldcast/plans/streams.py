@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from veldcast.operators import heat
 from veldcast.plans.goldtables import GoldTables
 from veldcast.plans.runs import fresh_warehouse
 from veldcast.session import new_run_dir
 from veldcast.sources.tables import Inputs
 from veldcast.streaming import fetchlog as fetchlog_stream
 from veldcast.streaming import ingest as ingest_stream
+from veldcast.streaming import keyed
 
 
 def _source(data_dir: str, table: str) -> ingest_stream.StreamSource:
@@ -57,3 +59,17 @@ def streaming_extraction_summary(spark: SparkSession, data_dir: str) -> DataFram
         spark, _source(data_dir, "fetch_attempts"), view, new_run_dir(spark, "fetch-checkpoint")
     )
     return view.read()
+
+
+def streaming_missing_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "missing-landings")
+    landings = [_source(data_dir, table) for table in ("forecast_envelopes", "archive_responses")]
+    keyed.match_landings(spark, root, _source(data_dir, "fetch_attempts"), landings)
+    return keyed.missing_landings(spark, root)
+
+
+def streaming_heat_alerts(spark: SparkSession, data_dir: str, threshold_c: float = heat.THRESHOLD_C, min_days: int = heat.MIN_DAYS) -> DataFrame:
+    wh, _ = _ingest(spark, data_dir, with_summary=False)
+    root = new_run_dir(spark, "heat-alerts")
+    keyed.follow_hot_days(spark, root, wh, threshold_c)
+    return keyed.heat_alerts(spark, root, wh.read("silver.dim_municipalities"), min_days)

@@ -27,6 +27,9 @@ class ExtractionSummaryView:
         self.summary_path = f"{root}/extraction_summary"
         empty = spark.createDataFrame([], FETCH_ATTEMPTS)
         empty.write.mode("ignore").partitionBy("run_id").parquet(self.log_path)
+        no_runs = fetchlog.extraction_summary(fetchlog.fetch_outcomes(empty)).limit(0)
+        no_runs.write.mode("ignore").partitionBy("run_id").parquet(self.summary_path)
+        self.schema = no_runs.schema
 
     def stored_log(self) -> DataFrame:
         cols = [f.name for f in FETCH_ATTEMPTS.fields]
@@ -53,7 +56,7 @@ class ExtractionSummaryView:
         )
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.summary_path).select(
+        return self.spark.read.schema(self.schema).parquet(self.summary_path).select(
             "run_id", "group_kind", "group_value", "requests", "succeeded", "failed", "success_rate_pct"
         )
 
