@@ -1,6 +1,7 @@
 """Token and piece ids against the libraries whose files they come from."""
 
 import random
+import time
 
 import numpy as np
 import sentencepiece
@@ -22,6 +23,23 @@ def test_chunks_splice_to_the_ids_of_whole_texts(tokenizers_dir):
             assert ours.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_very_long_texts_keep_their_ids_and_take_seconds(tokenizers_dir):
+    path = f"{tokenizers_dir}/byte_bpe_50k.json"
+    library, ours = Tokenizer.from_file(path), ByteLevelEncoder(path)
+    words = "永和九年歲在癸丑暮春之初"
+    texts = [
+        "a" + " " * 2_000_000 + "b c",
+        " " * 20_000 + "<|endoftext|>" + "\n" * 20_000 + " x" + "\t" * 17_000,
+        (words + "，") * 160_000,
+        words * 6_000,
+    ]
+    for text in texts:
+        begun = time.monotonic()
+        ids = ours.encode(text)
+        assert time.monotonic() - begun < 20
+        assert np.array_equal(ids, library.encode(text, add_special_tokens=False).ids)
+
+
 def test_token_counts(corpus_of, tokenizers_dir):
     path = f"{tokenizers_dir}/byte_bpe_50k.json"
     library = Tokenizer.from_file(path)

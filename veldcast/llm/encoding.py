@@ -13,12 +13,15 @@ import json
 from functools import lru_cache
 
 import numpy as np
+import regex
 import tiktoken
 
 #: The split pattern of byte-level BPE pre-tokenisation.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-ASCII_SPACE = np.zeros(256, bool)
-ASCII_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Where every split starts a new piece: white space after anything else, and the end of a run of letters or of digits.
+STABLE = regex.compile(r"(?<=\P{White_Space})(?=\p{White_Space})|(?<=\p{L})(?!\p{L})|(?<=\p{N})(?!\p{N})")
+#: White space so long that matching it together with what follows could exhaust the matcher.
+LONG_SPACE = regex.compile(r"\p{White_Space}{16384,}")
 CHUNK_CHARS = 65_536
 OVERLAP_CHARS = 256
 
@@ -50,6 +53,7 @@ class ByteLevelEncoder:
         self._byte_length = np.zeros(max([*ranks.values(), *special.values()]) + 1, np.int64)
         for token, i in [*ranks.items(), *((s.encode(), i) for s, i in special.items())]:
             self._byte_length[i] = len(token)
+        self._special = tuple(special)
         self.chunk, self.overlap = chunk, min(overlap, chunk // 2)
 
     def _encode(self, text: str) -> np.ndarray:
@@ -59,22 +63,31 @@ class ByteLevelEncoder:
         """The ids of the whole text, as unsigned 32-bit numbers."""
         if len(text) <= self.chunk:
             return self._encode(text)
-        return np.concatenate(list(self._spliced(text)))
+        parts, at = [], 0
+        for space in LONG_SPACE.finditer(text):
+            # the last space belongs to the word after it; a special string, like the end, leaves it to the others
+            alone = space.end() == len(text) or text.startswith(self._special, space.end())
+            end = space.end() - (not alone)
+            piece = self._encoding._core_bpe.encode_single_piece(text[space.start() : end].encode())
+            parts += [*self._spliced(text[at : space.start()]), np.asarray(piece, np.uint32)]
+            at = end
+        return np.concatenate([*parts, *self._spliced(text[at:])])
 
     def _spliced(self, text: str):
         """Encode chunk after chunk; each splice point is a boundary that no longer context can move.
 
-        White space after a byte that is none always starts a new piece of
-        the split pattern, and what follows a piece's start doesn't depend
-        on what is before it.  So where both encodings have a token boundary
-        at such a place, the earlier one is right up to it and the later one
-        from it on.  An overlap without such a place is doubled, at worst
-        until both chunks are encoded as one.
+        At the places of ``STABLE`` a new piece always starts, and what follows
+        a piece's start doesn't depend on what is before it.  So where both
+        encodings have a token boundary at such a place, the earlier one is
+        right up to it and the later one from it on.  An overlap without such
+        a place is doubled, at worst until both chunks are encoded as one; then
+        the next chunk is as long as all of that, so that one huge word takes
+        time in proportion to its length.
         """
         begin, end = 0, self.chunk
         ids, settled = self._encode(text[begin:end]), 0  # settled: bytes of this chunk already given out
         while end < len(text):
-            overlap, upto = self.overlap, min(end + self.chunk, len(text))
+            overlap, upto = self.overlap, min(end + max(self.chunk, end - begin), len(text))
             while True:
                 start = max(begin, end - overlap)
                 later = self._encode(text[start:upto])
@@ -82,7 +95,7 @@ class ByteLevelEncoder:
                     skipped = settled
                     break
                 shift = len(text[begin:start].encode())
-                place = self._common_boundary(ids, later, shift, text[start:end].encode(), settled)
+                place = self._common_boundary(ids, later, shift, text[start:end], settled)
                 if place is not None:
                     ends = np.cumsum(self._byte_length[ids])
                     first = np.searchsorted(ends, settled, side="right")
@@ -94,10 +107,11 @@ class ByteLevelEncoder:
         ends = np.cumsum(self._byte_length[ids])
         yield ids[np.searchsorted(ends, settled, side="right") :]
 
-    def _common_boundary(self, ids, later, shift, shared: bytes, settled) -> int | None:
+    def _common_boundary(self, ids, later, shift, shared: str, settled) -> int | None:
         """A proven splice point, as bytes from the later chunk's start."""
-        raw = np.frombuffer(shared, np.uint8)
-        stable = np.flatnonzero(ASCII_SPACE[raw[1:]] & ~ASCII_SPACE[raw[:-1]] & (raw[:-1] < 128)) + 1
+        points = np.frombuffer(shared.encode("utf-32-le"), np.uint32)
+        in_bytes = np.cumsum(1 + (points >= 0x80) + (points >= 0x800) + (points >= 0x10000))
+        stable = in_bytes[[place.start() - 1 for place in STABLE.finditer(shared) if 0 < place.start() < len(shared)]]
         ours, theirs = np.cumsum(self._byte_length[ids]) - shift, np.cumsum(self._byte_length[later])
         both = np.intersect1d(np.intersect1d(stable, ours, assume_unique=True), theirs, assume_unique=True)
         both = both[both + shift > settled]
