@@ -9,27 +9,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veldcast.functions.sizing import bounded_broadcast
 from veldcast.llm import corpus, exactdups, nearedits, packing, personaldata, toxicity
-from veldcast.session import new_run_dir
+from veldcast.session import checkpoint_root, new_run_dir
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose id is not in ``dropped``; texts stay where they are unless very many are dropped."""
+    checkpoint_root(docs.sparkSession)
+    return docs.join(bounded_broadcast(dropped.select("doc_id").checkpoint()), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model accepts."""
     model = toxicity.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    toxic = model.score(docs).filter("predicted = 1").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, model.score(docs).filter("predicted = 1"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each text."""
-    copies = exactdups.exact_duplicates(docs).filter("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, exactdups.exact_duplicates(docs).filter("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each class of near-duplicates."""
-    copies = nearedits.near_duplicates(docs).filter("doc_id != class_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, nearedits.near_duplicates(docs).filter("doc_id != class_id"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
