@@ -46,6 +46,7 @@ def test_fetched_answers_are_landed_and_loaded(spark, scratch):
     for _ in range(2):  # running again adds nothing
         report = extracts.extract_and_load(wh, places, requests, transport, sleep=lambda s: None, clock=clock)
         assert (report.loaded, report.failed) == (4, 1)
+        assert [name for run in report.fetches.collect() for name in run["skipped"]] == ["Polokwane"]
         daily = wh.read("silver.weather_daily")
         assert {r["municipality"] for r in daily.collect()} == {"Tshwane", "Mbombela", "Emalahleni", "Rustenburg"}
         assert daily.count() == 4 and wh.read("silver.weather_hourly").count() == 96

@@ -59,6 +59,8 @@ def test_suite_on_landed_data(spark, sf001):
     assert len(rows) == 48
     assert rows[37]["passed"] is False
     assert rows[38]["passed"] is True
+    with pytest.raises(quality.ChecksFailed, match="37:"):
+        reports.check_suite(spark, sf001, raise_on_failure=True)
     detail = reports.failed_rows_detail(spark, sf001)
     assert detail.count() == rows[31]["value"]
     assert detail.where(F.col("temperature_max_c") >= F.col("temperature_min_c")).count() == 0

@@ -31,7 +31,7 @@ LAYER_ORDER = ["bronze", "silver", "gold"]
 
 @dataclass
 class LoadReport:
-    """What a load did: envelopes accepted and rejected, per-file summary, typed envelopes, warehouse."""
+    """What a load did: envelopes accepted and rejected, per-file summary, typed envelopes, warehouse, and the fetch runs behind it if it fetched."""
 
     warehouse: Warehouse
     loaded: int
@@ -40,6 +40,7 @@ class LoadReport:
     skipped: bool = False
     dates: list = field(default_factory=list)
     staged: DataFrame | None = None
+    fetches: DataFrame | None = None
 
 
 def seed(warehouse: Warehouse, places: DataFrame, created_at=None) -> DataFrame:

@@ -9,6 +9,7 @@ jobs in ``plans.jobs`` persist the same layers.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,12 @@ from pyspark.sql import functions as F
 from veldcast.operators import audit, dashboard, dimension, fetchlog, gold, history, matching, quality, silver, storms
 from veldcast.operators.envelopes import accepted
 from veldcast.plans.model import WeatherModel
+from veldcast.session import checkpoint_root
 from veldcast.sources import archive, recorded
 from veldcast.sources.tables import Inputs
 
+log = logging.getLogger(__name__)
+
 DEFAULT_REPORT_DATE = dt.date(2026, 6, 29)
 
 # Coverage expectations for the location list: its provinces and place types.
@@ -236,9 +240,18 @@ def backfill_guard(spark: SparkSession, data_dir: str, threshold: int = 257) ->
 # ------------------------------------------------------------------ checks
 
 
-def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_suite(spark: SparkSession, data_dir: str, raise_on_failure: bool = False) -> DataFrame:
+    """Evaluate all checks, then pass the results through the gate: a failure is raised, or else logged."""
     m = WeatherModel(spark, data_dir)
-    return quality.evaluate(m.inputs.check_specs, m.tables())
+    checkpoint_root(spark)
+    results = quality.evaluate(m.inputs.check_specs, m.tables()).checkpoint()
+    try:
+        quality.gate(results)
+    except quality.ChecksFailed as failed:
+        if raise_on_failure:
+            raise
+        log.warning("check suite: %s", failed)
+    return results
 
 
 def _checks_of(spark, data_dir, metrics, columns):
