@@ -62,7 +62,6 @@ RUN_CASES = [
     ("history_load", ref.HISTORY_LOAD_REFERENCE_SQL),
     ("extract_and_load", ref.EXTRACT_AND_LOAD_REFERENCE_SQL),
     ("landing_array_load", ref.LANDING_ARRAY_LOAD_REFERENCE_SQL),
-    ("daily_gold_refresh", ref.DAILY_GOLD_REFRESH_REFERENCE_SQL),
     ("warehouse_as_of", ref.WAREHOUSE_AS_OF_REFERENCE_SQL),
     ("stored_daily_report", ref.STORED_DAILY_REPORT_REFERENCE_SQL),
     ("silver_daily_insert", ref.SILVER_DAILY_REFERENCE_SQL),
@@ -120,3 +119,16 @@ def test_job_matches_reference(spark, folder, name, sql):
 @pytest.mark.parametrize("name,sql", STREAM_CASES, ids=[c[0] for c in STREAM_CASES])
 def test_stream_matches_reference(spark, folder, name, sql):
     _compare(getattr(streams, name)(spark, folder), _duck(folder).sql(sql))
+
+
+def test_daily_refresh_matches_reference(spark, test_data_dir, tmp_path):
+    """On the files of ten landing days, for each day is a load of its own."""
+    for table in TABLES:
+        rows = spark.read.parquet(f"{test_data_dir}/sf0.01/{table}.parquet")
+        if table == "forecast_envelopes":
+            rows = rows.where("landed_at >= '2026-06-10' AND landed_at < '2026-06-20'")
+        rows.coalesce(1).write.parquet(f"{tmp_path}/{table}.parquet")
+    con = duckdb.connect()
+    for table in TABLES:
+        con.sql(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{tmp_path}/{table}.parquet/*.parquet')")
+    _compare(runs.daily_gold_refresh(spark, str(tmp_path)), con.sql(ref.DAILY_GOLD_REFRESH_REFERENCE_SQL))
