@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from veldcast.llm import exactdups, nearedits, repeatedspans
@@ -28,24 +29,50 @@ def test_near_duplicates(corpus_of):
     assert [rows[i] for i in range(7, 11)] == [7, 8, 9, 9]
 
 
-def test_near_duplicates_of_one_template_equal_brute_force(corpus_of):
+def common_subsequence(a, b):
+    """Length of the longest common subsequence, by the plain table."""
+    row = [0] * (len(b) + 1)
+    for x in a:
+        diagonal = 0
+        for j, y in enumerate(b):
+            diagonal, row[j + 1] = row[j + 1], diagonal + 1 if x == y else max(row[j], row[j + 1])
+    return row[-1]
+
+
+def classes_by_brute_force(texts):
+    """The smallest number in each text's class, from all pairs of texts."""
+    shingles = []
+    for text in texts:
+        words = text.split()
+        shingles.append([tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))])
+    classes = list(range(len(texts)))
+    for b, theirs in enumerate(shingles):
+        for a, ours in enumerate(shingles[:b]):
+            if classes[a] != classes[b] and 5 * len(set(ours) & set(theirs)) >= 4 * min(len(ours), len(theirs)):
+                shared = common_subsequence(ours, theirs)
+                if 10 * shared >= 8 * (len(ours) + len(theirs) - shared):
+                    low, high = sorted((classes[a], classes[b]))
+                    classes = [low if c == high else c for c in classes]
+    return classes
+
+
+@pytest.mark.parametrize("block", [256, 20])
+def test_near_duplicates_of_one_template_equal_brute_force(corpus_of, monkeypatch, block):
+    monkeypatch.setattr(nearedits, "BLOCK", block)
     rng = random.Random(7)
-    template = [f"w{i}" for i in range(300)]
+    template = [f"w{i}" for i in range(120)]
     texts = []
-    for i in range(300):
+    for i in range(260):
         words = template.copy()
-        for at in rng.sample(range(300), 4 + i % 2):
+        # few edits: one large class around any text; more: texts near some others, but not near the first
+        for at in rng.sample(range(120), 0 if i % 50 == 1 else 1 if i % 3 else 2 + i % 2):
             words[at] = f"new{i}"
         texts.append(" ".join(words))
-    shingles = [nearedits.labelled_shingles(t) for t in texts]
-    links = [(a, b) for b in range(300) for a in range(b) if nearedits.aligned_similarity(shingles[a], shingles[b])]
-    classes = list(range(300))
-    for a, b in links:
-        low, high = sorted((classes[a], classes[b]))
-        classes = [low if c == high else c for c in classes]
-    rows = {r.doc_id: (r.class_id, r.n_links) for r in nearedits.near_duplicates(corpus_of(texts)).collect()}
-    assert len(set(classes)) > 1 and len(links) > 100
-    assert rows == {i: (classes[i], sum(i in link for link in links)) for i in range(300)}
+    texts += [" ".join([*template[:70], *(f"end{i}-{j // 2}" for j in range(50))]) for i in range(40)]  # share over half of it
+    classes = classes_by_brute_force(texts)
+    rows = {r.doc_id: r.class_id for r in nearedits.near_duplicates(corpus_of(texts)).collect()}
+    assert 40 < len(set(classes)) < 250
+    assert rows == dict(enumerate(classes))
 
 
 def test_removed_repeats_equal_brute_force(corpus_of):

@@ -3,8 +3,9 @@
 Each text is a sequence of five-word shingles, labelled with how often the
 same shingle occurred before.  A sketch takes the labelled shingles with the
 smallest hashes and joins them in text order, so that two texts agree on it
-only if they share the shingles and their order.  All texts that share a sketch
-are compared by an alignment within a band, and links form classes.
+only if they share the shingles and their order.  Texts that share a sketch are
+compared by an alignment within a band, first with one centre, then with each
+other where those links leave them apart.  Links form classes.
 """
 
 from __future__ import annotations
@@ -117,66 +118,121 @@ def sketched(docs: DataFrame) -> DataFrame:
     return corpus.texts(docs).mapInPandas(sketch, "doc_id long, words_digest binary, sketches array<long>")
 
 
-def meetings(texts: DataFrame) -> DataFrame:
-    """Where documents that share a sketch meet: ``doc_id``, ``sketches``, ``bucket``, ``nth``, ``own``, ``low`` and ``high``.
+def shared_buckets(texts: DataFrame) -> DataFrame:
+    """Documents that share a sketch: ``doc_id``, ``bucket``, ``nth``, ``size`` and ``centre``.
 
-    A bucket holds the documents of one value of the ``nth`` sketch.  Its
-    members are dealt to blocks, and every two blocks (``low`` and ``high``)
-    meet once, so that a large bucket is spread over many tasks.
+    A bucket holds the ``size`` documents of one value of the ``nth`` sketch;
+    its centre is the smallest of them.
     """
     buckets = texts.select("doc_id", F.posexplode("sketches").alias("nth", "bucket"))
     members = [F.bit_xor(F.xxhash64("doc_id", F.lit(i))).alias(f"members_{i}") for i in range(2)]
-    shared = buckets.groupBy("bucket").agg(F.min("nth").alias("nth"), F.count("*").alias("size"), *members).filter("size > 1")
+    found = [F.min("nth").alias("nth"), F.count("*").alias("size"), F.min("doc_id").alias("centre")]
+    shared = buckets.groupBy("bucket").agg(*found, *members).filter("size > 1")
     # of buckets with the same members, the first is enough
-    first = shared.groupBy("size", "members_0", "members_1").agg(F.min(F.struct("nth", "bucket")).alias("first"))
-    kept = first.select("first.bucket", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")).checkpoint()
-    own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
-    placed = buckets.join(kept, "bucket").withColumn("own", own).join(texts.select("doc_id", "sketches"), "doc_id")
-    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return met.select("doc_id", "sketches", "bucket", "nth", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    first = shared.groupBy("size", "centre", "members_0", "members_1").agg(F.min(F.struct("nth", "bucket")).alias("first"))
+    return buckets.drop("nth").join(first.select("first.*", "size", "centre"), "bucket").checkpoint()
+
+
+def near_centre(group: pd.DataFrame) -> pd.DataFrame:
+    """The documents of a group that are linked to its centre: ``doc_id`` and ``linked`` (the centre)."""
+    middle = group["doc_id"] == group["centre"]
+    centre = labelled_shingles(group.loc[middle, "text"].iloc[0])
+    rest = group[~middle]
+    near = [aligned_similarity(centre, labelled_shingles(text)) > 0 for text in rest["text"]]
+    return rest.loc[near, ["doc_id", "centre"]].rename(columns={"centre": "linked"})
+
+
+def links_to_centres(texts: DataFrame, shared: DataFrame) -> DataFrame:
+    """Links of each document to the smallest centre of its buckets: ``doc_id`` and ``linked``.
+
+    The documents of one centre are dealt to blocks, each with a copy of the centre.
+    """
+    spokes = shared.groupBy("doc_id").agg(F.min("centre").alias("centre")).filter("doc_id != centre")
+    blocks = spokes.groupBy("centre").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    dealt = spokes.join(blocks, "centre").select("doc_id", "centre", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"))
+    centres = blocks.select(F.col("centre").alias("doc_id"), "centre", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    # a block without documents gives no links
+    met = dealt.union(centres).join(texts, "doc_id")
+    return met.groupBy("centre", "block").applyInPandas(near_centre, "doc_id long, linked long")
+
+
+def meetings(texts: DataFrame, shared: DataFrame, links: DataFrame) -> DataFrame:
+    """Where documents meet that share a sketch and may be in different classes yet.
+
+    Returns ``doc_id``, ``sketches``, ``label``, ``bucket``, ``nth``, ``own``,
+    ``low`` and ``high``.  Equal labels say that ``links`` connect two
+    documents, so a bucket of one label is settled.  In the others, the
+    documents of the commonest label needn't meet each other.  Members are
+    dealt to blocks: first those of all other labels, then those of the
+    commonest.  Each of the former blocks (``low``) meets every block
+    (``high``) once, so that a large bucket is spread over many tasks.
+    """
+    onward = links.select(F.col("doc_id").alias("linked"), F.col("linked").alias("onward"))
+    labels = links.join(onward, "linked", "left").select("doc_id", F.coalesce("onward", "linked").alias("label"))
+    labelled = shared.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+    counts = labelled.groupBy("bucket", "label").agg(F.count("*").alias("n"))
+    open_buckets = counts.groupBy("bucket").agg(F.max(F.struct("n", "label")).alias("common"), F.sum("n").alias("size")).filter("common.n < size")
+    small = F.col("size") <= BLOCK
+    blocks = open_buckets.select(
+        "bucket",
+        F.col("common.label").alias("common"),
+        F.when(small, 1).otherwise(F.ceil((F.col("size") - F.col("common.n")) / BLOCK)).alias("others"),
+        F.when(small, 0).otherwise(F.ceil(F.col("common.n") / BLOCK)).alias("commons"),
+    )
+    dealt, apart = F.xxhash64("doc_id"), (F.col("label") == F.col("common")) & (F.col("commons") > 0)
+    own = F.when(apart, F.col("others") + F.pmod(dealt, F.greatest("commons", F.lit(1)))).otherwise(F.pmod(dealt, "others"))
+    last = F.when(apart, F.col("others")).otherwise(F.col("others") + F.col("commons")) - 1
+    placed = labelled.drop("size").join(blocks, "bucket").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+    return placed.join(texts.select("doc_id", "sketches"), "doc_id").select(
+        "doc_id", "sketches", "label", "bucket", "nth", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
+    )
 
 
 def compared(group: pd.DataFrame) -> pd.DataFrame:
-    """Links among the documents of one meeting: ``doc_id``, ``n_links`` and ``linked`` (the smallest document reached over them).
+    """Links that join documents of one meeting: ``doc_id`` and ``linked``.
 
     A pair is compared only in the bucket of the first sketch that it shares,
-    and texts of one block only where that block meets itself.
+    texts of one block only where that block meets itself, and texts that
+    are connected already not at all.
     """
     group = group.sort_values("doc_id", ignore_index=True)
-    shingles = [labelled_shingles(t) for t in group["text"]]
-    sizes = np.array([len(s) for s in shingles])
-    earlier = np.array(group["sketches"].tolist())[:, : group["nth"][0]]
-    own, within = group["own"].to_numpy(), group["low"][0] == group["high"][0]
-    n_links, linked = np.zeros(len(group), np.int64), np.arange(len(group))
-    for a in range(len(group) - 1):
-        rest = slice(a + 1, None)
-        due = ~(earlier[rest] == earlier[a]).any(axis=1) & (within | (own[rest] != own[a]))
-        due &= np.minimum(sizes[rest], sizes[a]) >= SIMILARITY * np.maximum(sizes[rest], sizes[a]) - 1e-9
-        near = [b for b in (np.flatnonzero(due) + a + 1).tolist() if aligned_similarity(shingles[a], shingles[b])]
-        if near:
-            n_links[a] += len(near)
-            n_links[near] += 1
-            joined = np.unique(linked[[a, *near]])
-            linked[np.isin(linked, joined)] = joined[0]
-    ids = group["doc_id"].to_numpy()
-    return pd.DataFrame({"doc_id": ids, "n_links": n_links, "linked": ids[linked]})[n_links > 0]
+    ids, own, within = group["doc_id"].to_numpy(), group["own"].to_numpy(), group["low"][0] == group["high"][0]
+    label = group["label"].to_numpy().copy()
+    links: list[tuple[int, int]] = []
+    if (label != label[0]).any():
+        shingles = [labelled_shingles(t) for t in group["text"]]
+        sizes = np.array([len(s) for s in shingles])
+        earlier = np.array(group["sketches"].tolist())[:, : group["nth"][0]]
+        for a in range(len(group) - 1):
+            rest = slice(a + 1, None)
+            due = (label[rest] != label[a]) & ~(earlier[rest] == earlier[a]).any(axis=1) & (within | (own[rest] != own[a]))
+            due &= np.minimum(sizes[rest], sizes[a]) >= SIMILARITY * np.maximum(sizes[rest], sizes[a]) - 1e-9
+            for b in (np.flatnonzero(due) + a + 1).tolist():
+                if label[a] != label[b] and aligned_similarity(shingles[a], shingles[b]):
+                    links.append((ids[a], ids[b]))
+                    label[label == label[b]] = label[a]
+    return pd.DataFrame(links, columns=["doc_id", "linked"])
 
 
 def confirmed_links(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links of every meeting, as by ``compared``; each pair of texts counts in one meeting only."""
-    met = meetings(texts).join(corpus.texts(docs), "doc_id")
-    return met.groupBy("bucket", "low", "high").applyInPandas(compared, "doc_id long, n_links long, linked long")
+    """Links that connect the same documents as all links between ``texts`` do: ``doc_id`` and ``linked``.
+
+    Every pair that shares a sketch is compared, unless other links connect it.
+    """
+    shared, whole = shared_buckets(texts), corpus.texts(docs)
+    near = links_to_centres(whole, shared).checkpoint()
+    met = meetings(texts, shared, near).join(whole, "doc_id")
+    return near.union(met.groupBy("bucket", "low", "high").applyInPandas(compared, "doc_id long, linked long"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """The class of every document: ``doc_id``, ``class_id`` and ``n_links``.
+    """The class of every document: ``doc_id`` and ``class_id``.
 
     Classes are connected by links of similarity 0.8 or more between texts;
-    ``class_id`` is the smallest ``doc_id`` of a class and ``n_links`` the
-    number of different texts that the document's text is linked to.
-    Texts with the same words are one text.  Documents without words (null
-    included) are classes of their own.  ``doc_id`` must be a whole number;
-    rows without one are left out; other columns are ignored.
+    ``class_id`` is the smallest ``doc_id`` of a class.  Texts with the same
+    words are one text.  Documents without words (null included) are classes
+    of their own.  ``doc_id`` must be a whole number; rows without one are
+    left out; other columns are ignored.
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.select("doc_id", "text").filter("doc_id IS NOT NULL")
@@ -184,14 +240,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     worded = F.size("sketches") > 0
     first = found.filter(worded).groupBy("words_digest").agg(F.min("doc_id").alias("text_id"))
     texts = found.join(first.select(F.col("text_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    links = confirmed_links(docs, texts).checkpoint()
-    classes = connected(links.filter("doc_id != linked").select(F.col("doc_id").alias("a"), F.col("linked").alias("b")))
-    ends = links.groupBy(F.col("doc_id").alias("text_id")).agg(F.sum("n_links").alias("n_links"))
+    classes = connected(confirmed_links(docs, texts).toDF("a", "b"))
     own = found.join(first, "words_digest", "left").select(
         "doc_id", F.when(worded, F.col("text_id")).otherwise(F.col("doc_id")).alias("text_id")
     )
-    return own.join(classes.withColumnRenamed("node", "text_id"), "text_id", "left").join(ends, "text_id", "left").select(
-        "doc_id", F.coalesce("component", "text_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+    return own.join(classes.withColumnRenamed("node", "text_id"), "text_id", "left").select(
+        "doc_id", F.coalesce("component", "text_id").alias("class_id")
     )
 
 
