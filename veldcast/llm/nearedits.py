@@ -28,11 +28,15 @@ from veldcast.session import checkpoint_root
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Sketches of each text and the shingles in each: at similarity 0.8 all sketches miss a pair once in ten million.
-SKETCHES, SAMPLED = 16, 2
-SEEDS = np.random.default_rng(20).integers(1, 2**63, SKETCHES, dtype=np.uint64)
+#: Sketches of each text and the shingles in each.  At similarity 0.8 all sketches miss a pair once in ten million at most;
+#: texts that share only a passage seldom have all sampled shingles in it.
+SKETCHES, SAMPLED = 32, 3
+#: Odd factors that put shingles in a different order for each sketch.
+SEEDS = np.random.default_rng(20).integers(1, 2**63, SKETCHES, dtype=np.uint64) | np.uint64(1)
+#: Hashes in memory while a text is sketched.
+HASHES_AT_ONCE = 2**20
 #: Texts that meet in one piece of work come from at most two blocks of about this size.
-BLOCK = 256
+BLOCK = 1024
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -63,17 +67,18 @@ def labelled_shingles(text: str) -> np.ndarray:
     return _mixed(shingles, earlier)
 
 
-def order_sketches(shingles: np.ndarray) -> list[int]:
+def order_sketches(shingles: np.ndarray) -> np.ndarray:
     """One number per sketch, from its smallest labelled shingles in text order."""
-    keys = []
-    for seed in SEEDS:
-        hashed = _mixed(shingles ^ seed, seed)
-        places = np.argpartition(hashed, SAMPLED - 1)[:SAMPLED] if len(hashed) > SAMPLED else np.arange(len(hashed))
-        key = np.array([seed])
-        for place in np.sort(places):
-            key = _mixed(key, shingles[place : place + 1])
-        keys.append(int(key.view(np.int64)[0]))
-    return keys
+    places = np.tile(np.arange(min(len(shingles), SAMPLED)), (SKETCHES, 1))
+    if len(shingles) > SAMPLED:
+        at_once = max(HASHES_AT_ONCE // len(shingles), 1)
+        for first in range(0, SKETCHES, at_once):
+            some = slice(first, first + at_once)
+            places[some] = np.argpartition(SEEDS[some, None] * shingles, SAMPLED - 1, axis=1)[:, :SAMPLED]
+    keys = SEEDS
+    for sampled in shingles[np.sort(places, axis=1)].T:
+        keys = _mixed(keys, sampled)
+    return keys.view(np.int64)
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
@@ -156,12 +161,12 @@ def links_to_centres(texts: DataFrame, shared: DataFrame) -> DataFrame:
     return met.groupBy("centre", "block").applyInPandas(near_centre, "doc_id long, linked long")
 
 
-def meetings(texts: DataFrame, shared: DataFrame, links: DataFrame) -> DataFrame:
+def meetings(shared: DataFrame, links: DataFrame) -> DataFrame:
     """Where documents meet that share a sketch and may be in different classes yet.
 
-    Returns ``doc_id``, ``sketches``, ``label``, ``bucket``, ``nth``, ``own``,
-    ``low`` and ``high``.  Equal labels say that ``links`` connect two
-    documents, so a bucket of one label is settled.  In the others, the
+    Returns ``doc_id``, ``label``, ``bucket``, ``nth``, ``own``, ``low`` and
+    ``high``.  Equal labels say that ``links`` connect two documents, so a
+    bucket of one label is settled.  In the others, the
     documents of the commonest label needn't meet each other.  Members are
     dealt to blocks: first those of all other labels, then those of the
     commonest.  Each of the former blocks (``low``) meets every block
@@ -183,9 +188,7 @@ def meetings(texts: DataFrame, shared: DataFrame, links: DataFrame) -> DataFrame
     own = F.when(apart, F.col("others") + F.pmod(dealt, F.greatest("commons", F.lit(1)))).otherwise(F.pmod(dealt, "others"))
     last = F.when(apart, F.col("others")).otherwise(F.col("others") + F.col("commons")) - 1
     placed = labelled.drop("size").join(blocks, "bucket").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
-    return placed.join(texts.select("doc_id", "sketches"), "doc_id").select(
-        "doc_id", "sketches", "label", "bucket", "nth", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
-    )
+    return placed.select("doc_id", "label", "bucket", "nth", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
 
 def compared(group: pd.DataFrame) -> pd.DataFrame:
@@ -221,7 +224,7 @@ def confirmed_links(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """
     shared, whole = shared_buckets(texts), corpus.texts(docs)
     near = links_to_centres(whole, shared).checkpoint()
-    met = meetings(texts, shared, near).join(whole, "doc_id")
+    met = meetings(shared, near).join(whole.join(texts.select("doc_id", "sketches"), "doc_id"), "doc_id")
     return near.union(met.groupBy("bucket", "low", "high").applyInPandas(compared, "doc_id long, linked long"))
 
 
