@@ -56,7 +56,7 @@ def classes_by_brute_force(texts):
     return classes
 
 
-@pytest.mark.parametrize("block", [256, 20])
+@pytest.mark.parametrize("block", [nearedits.BLOCK, 20])
 def test_near_duplicates_of_one_template_equal_brute_force(corpus_of, monkeypatch, block):
     monkeypatch.setattr(nearedits, "BLOCK", block)
     rng = random.Random(7)
@@ -82,6 +82,7 @@ def test_removed_repeats_equal_brute_force(corpus_of):
     texts += [None, "", "a" * 300, "a" * 120, "a" * 49, "a" * 50]
     long = "".join(rng.choices("abcdef \n", k=600_000))  # is ranked in several parts
     texts += [long, "moved by a few bytes " + long[250_000:] + long[:70]]
+    texts += [texts[3], texts[3], "a" * 50, "a" * 49]  # whole copies
     rows = {r.doc_id: r for r in repeatedspans.drop_repeats(corpus_of(texts)).collect()}
     first: dict[bytes, int] = {}
     for i, text in enumerate(texts):

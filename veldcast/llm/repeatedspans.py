@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from veldcast.functions.sizing import bounded_broadcast
 from veldcast.llm import corpus
 from veldcast.session import checkpoint_root
 
@@ -109,7 +110,8 @@ def blocks(texts: list[bytes]) -> Iterator[list[tuple[int, int, int, bytes]]]:
 def samples_of(texts: DataFrame) -> DataFrame:
     """``doc_id`` and ``place`` of the samples of all texts, and ranks of growing strings.
 
-    ``sample`` ranks the sample itself, the upper and lower half of ``sides``
+    ``sample`` ranks the sample itself (with half a hash: different samples
+    that share it stay longer, but never count as equal), the upper and lower half of ``sides``
     the sample with the 17 bytes before and after it, and ``around`` all that
     a string of 50 bytes over the sample can reach.
     """
@@ -124,10 +126,10 @@ def samples_of(texts: DataFrame) -> DataFrame:
                 own = (place >= 0) & (place < BLOCK_BYTES)  # those in the margins belong to the neighbours
                 part = part[own]
                 found = {"doc_id": ids[np.array(number)[part]], "place": (place[own] + np.array(start)[part]).astype(np.int32)}
-                ranks = {"sample": rank, "sides": sides, "around": around}
+                ranks = {"sample": (rank >> 32).astype(np.int32), "sides": sides, "around": around}
                 yield pd.DataFrame(found | {name: values[own] for name, values in ranks.items()})
 
-    return texts.mapInPandas(sample, "doc_id long, place int, sample long, sides long, around long")
+    return texts.mapInPandas(sample, "doc_id long, place int, sample int, sides long, around long")
 
 
 def surroundings_of(texts: DataFrame, samples: DataFrame) -> DataFrame:
@@ -151,7 +153,7 @@ def surroundings_of(texts: DataFrame, samples: DataFrame) -> DataFrame:
     # grouped per document, whose text is one row anyway
     wanted = samples.groupBy("doc_id").agg(F.collect_list(F.struct("place", "sample", begin.alias("begin"), end.alias("end"))).alias("wanted"))
     both = texts.join(wanted, "doc_id").select("doc_id", "text", "wanted.place", "wanted.sample", "wanted.begin", "wanted.end")
-    return both.mapInPandas(cut, "doc_id long, place int, sample long, begin int, raw binary")
+    return both.mapInPandas(cut, "doc_id long, place int, sample int, begin int, raw binary")
 
 
 def repeated_places(texts: DataFrame) -> DataFrame:
@@ -215,6 +217,13 @@ def removed_bytes(size: int, places: np.ndarray, repeats: np.ndarray) -> np.ndar
     return np.cumsum(change[:-1]) > 0
 
 
+def later_copies(texts: DataFrame) -> DataFrame:
+    """``doc_id`` and ``digest`` of the texts that can go as a whole: a smaller ``doc_id`` has the same text of 50 bytes or more."""
+    digests = texts.filter(F.octet_length("text") >= THRESHOLD).select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
+    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
+    return digests.join(first, "digest").filter("doc_id > first").select("doc_id", "digest").distinct().checkpoint()
+
+
 def drop_repeats(docs: DataFrame) -> DataFrame:
     """Every document without the bytes that repeat smaller documents.
 
@@ -241,11 +250,18 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
                 rows.append((doc_id, len(raw), int(gone.sum()), spans, np.frombuffer(raw, np.uint8)[~gone].tobytes()))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    named = texts.filter("doc_id IS NOT NULL")  # its shuffle by doc_id serves both joins
+    named = texts.filter("doc_id IS NOT NULL").withColumn("digest", F.unhex(F.sha2("text", 256)))
+    copies = bounded_broadcast(later_copies(texts.filter("doc_id IS NOT NULL")))
+    size = F.octet_length("text").cast("long")
+    emptied = named.join(copies, ["doc_id", "digest"], "left_semi").select(
+        "doc_id", size.alias("n_bytes"), size.alias("n_removed"), F.lit(1).cast("long").alias("n_spans"), F.lit(b"").alias("kept")
+    )
+    # what equal texts repeat, the first of them repeats too
+    named = named.join(copies, ["doc_id", "digest"], "left_anti").select("doc_id", "text")  # its shuffle by doc_id serves both joins
     found = repeated_places(named).groupBy("doc_id").agg(F.collect_list(F.struct("place", "repeats")).alias("found"))
     marked = named.join(found, "doc_id", "left").select("doc_id", "text", "found.place", "found.repeats")
     marked = marked.unionByName(texts.filter("doc_id IS NULL"), allowMissingColumns=True)
-    return marked.mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return marked.mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary").unionByName(emptied)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
