@@ -53,6 +53,22 @@ def test_rerun_after_partial_load_converges(spark, sf001, scratch):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_silver_is_rebuilt_from_bronze_whatever_it_held(spark, odd, scratch):
+    i = Inputs(spark, odd)
+    wh = Warehouse(spark, f"{scratch}/wh")
+    jobs.history_load(wh, i.forecast_envelopes, i.archive_responses, i.places)
+    tables = ["silver.weather_hourly", "silver.weather_daily"]
+    loaded = {t: sorted(map(str, wh.read(t).drop("loaded_at").collect())) for t in tables}
+    assert all(loaded.values())
+    # damage made up for the test: one table loses most rows, the other gets a day that no fetch has
+    hours, days = (wh.read_log(t) for t in tables)
+    wh.replace({tables[0]: hours.limit(3), tables[1]: days.withColumn("weather_date", F.lit("1999-01-01").cast("date"))})
+    for _ in range(2):
+        jobs.rebuild_silver(wh)
+        reopened = Warehouse(spark, f"{scratch}/wh")
+        assert {t: sorted(map(str, reopened.read(t).drop("loaded_at").collect())) for t in tables} == loaded
+
+
 def test_stored_rows_win_over_later_loads(spark, scratch):
     places = places_df(spark, [place(0)])
     wh = Warehouse(spark, f"{scratch}/wh")

@@ -41,7 +41,7 @@ _MINUTE = "[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}"
 _DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
-def _typed_array(raw: Column, precision, scale) -> Column:
+def typed_array(raw: Column, precision, scale) -> Column:
     """Cast a whole array; an element that overflows becomes NULL."""
     if scale is None:
         return raw.try_cast("array<decimal(38,0)>").try_cast("array<int>")
@@ -127,11 +127,11 @@ def type_envelopes(
         to_decimal(F.col("lon"), 9, 6).alias("lon_d"),
         to_decimal(F.col("data.elevation"), 8, 2).alias("elevation_m"),
         hslice("time").try_cast("array<timestamp_ntz>").alias("h_time"),
-        *[_typed_array(hslice(name), p, s).alias(f"h_{col}") for name, col, p, s in HOURLY_COLUMNS],
+        *[typed_array(hslice(name), p, s).alias(f"h_{col}") for name, col, p, s in HOURLY_COLUMNS],
         dslice("time").try_cast("array<date>").alias("d_date"),
         dslice("sunrise").try_cast("array<timestamp_ntz>").alias("d_sunrise_at"),
         dslice("sunset").try_cast("array<timestamp_ntz>").alias("d_sunset_at"),
-        *[_typed_array(dslice(name), p, s).alias(f"d_{col}") for name, col, p, s in DAILY_COLUMNS],
+        *[typed_array(dslice(name), p, s).alias(f"d_{col}") for name, col, p, s in DAILY_COLUMNS],
     )
 
     # Derived daily columns.  The range can only overflow, in either direction,

@@ -19,7 +19,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veldcast.operators import audit, bronze, dimension, envelopes, gold, quality, silver
+from veldcast.operators import audit, bronze, dimension, envelopes, gold, quality, rebuild, silver
 from veldcast.plans.warehouse import Warehouse
 from veldcast.session import new_run_dir
 from veldcast.sources import archive
@@ -174,6 +174,19 @@ def history_load(
     return write_typed(warehouse, typed, stamp)
 
 
+def rebuild_silver(warehouse: Warehouse, loaded_at=None) -> None:
+    """Make both silver tables anew from the stored bronze tables and the dimension, whatever they hold now."""
+    stamp = loaded_at or dt.datetime.now()
+    lookup = dimension.lookup_side(warehouse.read("silver.dim_municipalities"))
+    hourly, daily = warehouse.read("bronze.raw_weather_hourly"), warehouse.read("bronze.raw_weather_daily")
+    warehouse.replace(
+        {
+            "silver.weather_hourly": rebuild.hourly_from_bronze(hourly, daily, lookup, stamp),
+            "silver.weather_daily": rebuild.daily_from_bronze(daily, lookup, stamp),
+        }
+    )
+
+
 def warehouse_objects(warehouse: Warehouse) -> dict[str, dict[str, DataFrame]]:
     """Stored tables and gold views over them, by layer."""
     hourly = warehouse.read("silver.weather_hourly")

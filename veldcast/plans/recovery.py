@@ -57,7 +57,7 @@ def recover_quarantined(warehouse: Warehouse, forecast: DataFrame) -> DataFrame:
 
     hourly = add("silver.weather_hourly", silver.hourly_candidates(recovered), ["municipality_id", "recorded_at"], [*silver.HOURLY_OUT, "landed_at"])
     daily = add("silver.weather_daily", silver.daily_candidates(recovered), ["municipality_id", "weather_date"], [*silver.DAILY_OUT, "landed_at"])
-    warehouse.replace("quarantine.rejected_envelopes", quarantine.join(recovered.select("request_id"), "request_id", "left_anti"))
+    warehouse.replace({"quarantine.rejected_envelopes": quarantine.join(recovered.select("request_id"), "request_id", "left_anti")})
     return (
         recovered.select("request_id", "municipality_id", "municipality")
         .join(names, "request_id")

@@ -50,6 +50,14 @@ def history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.warehouse.read("silver.weather_daily").drop("loaded_at")
 
 
+def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the whole history, then rebuild the silver tables from bronze alone."""
+    i = Inputs(spark, data_dir)
+    warehouse = jobs.history_load(fresh_warehouse(spark), i.forecast_envelopes, i.archive_responses, i.places).warehouse
+    jobs.rebuild_silver(warehouse)
+    return warehouse.read("silver.weather_daily").drop("loaded_at")
+
+
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
     result = jobs.daily_run(fresh_warehouse(spark), i.forecast_envelopes, i.places, i.check_specs)

@@ -16,15 +16,16 @@ any earlier time.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from veldcast.operators.bronze import BRONZE_KEY
 from veldcast.schemas import BRONZE, DIM_MUNICIPALITIES, QUARANTINE, SILVER_DAILY, SILVER_HOURLY
-from veldcast.session import checkpoint_root
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,9 @@ class TableSpec:
         return StructType([*self.schema.fields, LANDED_AT]) if self.logged else self.schema
 
 
+#: Which version of a replaced table is in use; the newest counts.
+VERSION_LOG, VERSIONS = "versions", "name string, version long"
+
 LANDED_AT = StructField("landed_at", TimestampNTZType())
 
 TABLES: dict[str, TableSpec] = {
@@ -58,12 +62,24 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.versions = self._current_versions()
         for name in TABLES:
             self._create_if_absent(name)
 
     def path(self, name: str) -> str:
         namespace, table = name.split(".")
-        return f"{self.root}/{namespace}/{table}"
+        version = self.versions.get(name)
+        return f"{self.root}/{namespace}/{table}" + (f"-{version}" if version else "")
+
+    def _current_versions(self) -> dict[str, int]:
+        """The version of each table that was ever replaced."""
+        try:
+            log = self.spark.read.schema(VERSIONS).parquet(f"{self.root}/{VERSION_LOG}")
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return {}
+        return {r["name"]: r["version"] for r in log.groupBy("name").agg(F.max("version").alias("version")).collect()}
 
     def _create_if_absent(self, name: str) -> None:
         spec = TABLES[name]
@@ -102,19 +118,26 @@ class Warehouse:
         to one task and gains one file, a large one is split over as many
         tasks as its size asks for.
         """
+        self._write(name, rows, self.path(name))
+
+    def _write(self, name: str, rows: DataFrame, path: str) -> None:
         spec = TABLES[name]
         rows = rows.select(*spec.stored.names)
         if spec.partition:
-            rows.hint("rebalance", spec.partition).write.mode("append").partitionBy(spec.partition).parquet(self.path(name))
+            rows.hint("rebalance", spec.partition).write.mode("append").partitionBy(spec.partition).parquet(path)
         else:
-            rows.write.mode("append").parquet(self.path(name))
+            rows.write.mode("append").parquet(path)
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows``, which may derive from the table itself, its whole content.
+    def replace(self, tables: dict[str, DataFrame]) -> None:
+        """Make each table's rows, which may derive from the tables themselves, its whole content.
 
-        They are checkpointed first: a table can't be read while it is
-        overwritten, and a copy remains if the write stops half way.
+        They go to new folders, and one small file then switches all tables
+        at once: a stop before that leaves the former content in use.  The
+        former folders stay for whoever still reads them.
         """
-        checkpoint_root(self.spark)
-        kept = rows.select(*TABLES[name].stored.names).checkpoint()
-        kept.write.mode("overwrite").parquet(self.path(name))
+        version = time.time_ns()  # above all earlier ones
+        for name, rows in tables.items():
+            self._write(name, rows, f"{self.root}/{name.replace('.', '/')}-{version}")
+        switched = self.spark.createDataFrame([(name, version) for name in tables], VERSIONS)
+        switched.coalesce(1).write.mode("append").parquet(f"{self.root}/{VERSION_LOG}")
+        self.versions |= dict.fromkeys(tables, version)
