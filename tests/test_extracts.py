@@ -8,7 +8,7 @@ from envelope_rows import envelope, envelopes_df, one_day_daily, one_day_hourly,
 from veldcast.operators import audit, envelopes
 from veldcast.plans import extracts, jobs, recovery, runs
 from veldcast.plans.warehouse import Warehouse
-from veldcast.schemas import LANDING_DOCUMENTS
+from veldcast.schemas import INPUT_SCHEMAS, LANDING_DOCUMENTS
 from veldcast.sources import fetch
 
 DAY = "2026-06-23"
@@ -128,3 +128,17 @@ def test_misnamed_envelopes_are_recovered_and_replays_add_nothing(spark, scratch
     missing = audit.replay_audit(loaded, empty.read).collect()[0]
     assert (missing["hourly_keys"], missing["silver_hourly_added"], missing["silver_daily_added"]) == (24, 24, 1)
     assert runs.daily_report(wh, dt.date(2026, 6, 23)).collect()[0]["hottest"] == ["Tshwane"]
+
+
+def _recorded(spark, folder, kind, first):
+    """Made-up places and recorded answers whose list positions and ids start at ``first``; the last place gets none."""
+    places = spark.createDataFrame([(first + n, f"Place {n}", "P", "Local", -25.0 - n, 28.0) for n in range(3)], INPUT_SCHEMAS["places"])
+    at = dt.datetime(2026, 6, 29, 6)
+    replies = [(first + n, kind, "2026-06-29", first + n, at, 100, 200, json.dumps(_body())) for n in range(2)]
+    places.write.parquet(f"{folder}/places.parquet")
+    spark.createDataFrame(replies, INPUT_SCHEMAS["service_replies"]).write.parquet(f"{folder}/service_replies.parquet")
+
+
+def test_answers_load_for_list_positions_above_an_int(spark, scratch):
+    _recorded(spark, scratch, "forecast", 10**10)
+    assert {r["municipality"] for r in runs.extract_and_load(spark, scratch).collect()} == {"Place 0", "Place 1"}

@@ -232,13 +232,15 @@ def responses_of(results: DataFrame) -> DataFrame:
 
     ``source_file`` names the run.  ``request_id`` is the id that the service
     gave its answer, or else a hash of the run, the place and the fetch time.
+    ``record_index`` is the list position, or 0 where that is absent or exceeds an
+    int; ``request_id`` tells the records apart without it.
     """
     run = F.concat_ws("/", F.lit("landing"), F.coalesce("run_kind", F.lit("fetch")), F.coalesce("run_date", F.to_date("fetched_at").cast("string")))
     own_id = F.xxhash64(run, "list_position", "municipality", "province", "fetched_at")
     return results.where(F.col("body").isNotNull()).select(
         F.coalesce("answer_id", own_id).alias("request_id"),
         run.alias("source_file"),
-        F.coalesce(F.col("list_position"), F.lit(0)).cast("int").alias("record_index"),
+        F.coalesce(F.col("list_position").try_cast("int"), F.lit(0)).alias("record_index"),
         F.localtimestamp().alias("landed_at"),
         *[c for c in ARCHIVE_RESPONSES.fieldNames() if c in results.columns],
     )
