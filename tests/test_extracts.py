@@ -142,3 +142,9 @@ def _recorded(spark, folder, kind, first):
 def test_answers_load_for_list_positions_above_an_int(spark, scratch):
     _recorded(spark, scratch, "forecast", 10**10)
     assert {r["municipality"] for r in runs.extract_and_load(spark, scratch).collect()} == {"Place 0", "Place 1"}
+
+
+def test_archive_answers_keep_every_digit_of_their_ids(spark, scratch):
+    first = 2**60 + 1  # beyond what a double holds
+    _recorded(spark, scratch, "archive", first)
+    assert {r["request_id"] for r in runs.fetch_archive(spark, scratch).collect()} == {first, first + 1}

@@ -187,7 +187,8 @@ def _fetch_batches(transport: Transport, policy: FetchPolicy, sleep, clock) -> C
                         **result,
                     }
                 )
-            found = pd.DataFrame(out, columns=[c.split()[0] for c in FETCH_RESULT_SCHEMA.split(", ")])
+            # as objects, for a column of ids with a null would become floats and lose digits
+            found = pd.DataFrame(out, columns=[c.split()[0] for c in FETCH_RESULT_SCHEMA.split(", ")], dtype=object)
             yield found.astype({"fetched_at": "datetime64[us]", "status_code": "Int32", "answer_id": "Int64"})
 
     return run
