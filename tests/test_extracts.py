@@ -148,3 +148,10 @@ def test_archive_answers_keep_every_digit_of_their_ids(spark, scratch):
     first = 2**60 + 1  # beyond what a double holds
     _recorded(spark, scratch, "archive", first)
     assert {r["request_id"] for r in runs.fetch_archive(spark, scratch).collect()} == {first, first + 1}
+
+
+def test_forecast_answers_land_for_list_positions_above_an_int(spark, scratch):
+    first = 10**10
+    _recorded(spark, scratch, "forecast", first)
+    landed = runs.fetch_forecast(spark, scratch).collect()
+    assert {(r["request_id"], r["municipality"], r["record_index"]) for r in landed} == {(first, "Place 0", 0), (first + 1, "Place 1", 0)}
