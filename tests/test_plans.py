@@ -5,7 +5,7 @@ import datetime as dt
 from envelope_rows import envelope, envelopes_df, place, places_df
 from pyspark.sql import functions as F
 
-from veldcast.operators import gold
+from veldcast.operators import envelopes, gold, silver
 from veldcast.plans import jobs, reports
 from veldcast.plans.warehouse import Warehouse
 
@@ -41,3 +41,12 @@ def test_date_filter_prunes_warehouse_partitions(spark, scratch):
 def test_validation_runs_once(spark, sf001):
     plan = _plan(reports.daily_summary(spark, sf001))
     assert plan.count("try_cast(slice(data") <= 20
+
+
+def test_hours_are_shuffled_once_and_as_arrays(spark):
+    dim = spark.createDataFrame([("Tshwane", "Gauteng", 1)], "municipality string, province string, municipality_id int")
+    typed = envelopes.type_envelopes(envelopes_df(spark, [envelope(1)]), F.broadcast(dim))
+    plan = _plan(silver.silver_hourly(typed, shares=1))
+    assert plan.count("Exchange hashpartitioning") == 1
+    below = plan[plan.index("Exchange hashpartitioning") :]
+    assert "posexplode" not in below  # one row per hour only after the shuffle
