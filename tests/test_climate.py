@@ -57,6 +57,14 @@ def test_storms_follow_touching_squares(spark):
     assert storms.storm_tracks(hourly_df(spark, []), dim).count() == 0
 
 
+def test_long_storms_are_joined_without_broadcasts(spark):
+    dim = dimension.seed_dimension(places_df(spark, [place(0, "P0")]))
+    rows = [(1, START + dt.timedelta(hours=n), None, 1) for n in range(100)]
+    found = storms.storm_tracks(hourly_df(spark, rows), dim)
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [(r["started_at"], r["cell_hours"]) for r in found.collect()] == [(START, 100)]
+
+
 def test_a_value_that_comes_back_is_a_new_version(spark):
     def fetched(request_id, day, hour, type_, lat=-25.7):
         at = dt.datetime(2026, 6, day, hour)
