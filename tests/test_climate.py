@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import statistics
 from decimal import Decimal
 
 from envelope_rows import envelope, envelopes_df, place, places_df
@@ -40,6 +41,23 @@ def test_planted_outliers_are_found_and_a_steady_season_is_not(spark):
     assert [(r["municipality_id"], r["recorded_at"], r["peers"]) for r in found] == [(1, START + dt.timedelta(days=60), 29)]
 
 
+def test_anomalies_have_exact_medians_without_a_window_for_each_reading(spark, monkeypatch):
+    monkeypatch.setattr(quality, "READINGS_AT_ONCE", 7)
+    rng = random.Random(5)
+    days = sorted(rng.sample(range(60), 40))
+    rows = [(1, START + dt.timedelta(days=n, hours=h), round(rng.gauss(10, 1) ** 3 / 100, 2), None) for n in days for h in (0, 6)]
+    found = quality.reading_anomalies(hourly_df(spark, rows), days=5, least_peers=4, reach=2)
+    expected = set()
+    for _, at, t, _ in rows:
+        peers = [Decimal(str(u)) for _, other, u, _ in rows if other.hour == at.hour and abs((other - at).days) <= 5]
+        usual = statistics.median(peers)
+        spread = statistics.median(abs(p - usual) for p in peers)
+        if len(peers) >= 4 and abs(Decimal(str(t)) - usual) > 2 * spread:
+            expected.add((1, at, Decimal(str(t)), usual, spread, len(peers)))
+    assert expected and {tuple(r) for r in found.collect()} == expected
+    assert "Window" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_storms_follow_touching_squares(spark):
     places = [place(i, f"P{i}", lat=-30 + 0.25 * i, lon=20 + 0.25 * i) for i in range(8)]
     dim = dimension.seed_dimension(places_df(spark, places))

@@ -13,8 +13,11 @@ aggregate pass; ``duplicate_count`` checks need their own group-by.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RESULT_COLUMNS = [
@@ -139,10 +142,40 @@ def gate(results: DataFrame) -> None:
         raise ChecksFailed([r.asDict() for r in failures])
 
 
-def _median(values: Column) -> Column:
-    """The exact median of a sorted decimal array: the mean of the two middle values."""
-    middle = [F.get(values, F.floor((F.size(values) - 1 + i) / 2).cast("int")) for i in (0, 1)]
-    return (middle[0] + middle[1]) * F.lit("0.5").cast("decimal(2,1)")
+#: Readings whose peers are laid side by side at once.
+READINGS_AT_ONCE = 65_536
+#: Fills the rows of places with fewer peers; above every temperature.
+_NO_READING = 2**29
+
+
+def _middle(ordered: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Twice the median of the ``count`` first values of each ordered row."""
+    row = np.arange(len(ordered))
+    return ordered[row, (count - 1) // 2] + ordered[row, count // 2]
+
+
+def _unusual(readings: pd.DataFrame, days: int, least_peers: int, reach: int) -> pd.DataFrame:
+    """The anomalies among one location's readings, in whole numbers so that medians are exact."""
+    day = readings["day"].to_numpy(np.int64) - readings["day"].min()
+    moment = readings["second"].to_numpy(np.int64) * (day.max() + days + 1) + day  # times of day lie too far apart to be peers
+    order = np.argsort(moment, kind="stable")
+    moment, value = moment[order], readings["hundredths"].to_numpy(np.int32)[order]
+    begin, end = np.searchsorted(moment, moment - days), np.searchsorted(moment, moment + days, side="right")
+    found = []
+    for at in range(0, len(value), READINGS_AT_ONCE):
+        part = slice(at, at + READINGS_AT_ONCE)
+        peers = end[part] - begin[part]
+        place = begin[part, None] + np.arange(peers.max())
+        values = np.where(place < end[part, None], value[np.minimum(place, len(value) - 1)], np.int32(_NO_READING))
+        values.sort(axis=1)
+        usual = _middle(values, peers)
+        apart = np.abs(2 * values - usual[:, None])
+        apart.sort(axis=1)
+        spread = _middle(apart, peers)
+        far = np.flatnonzero((peers >= least_peers) & (2 * np.abs(2 * value[part] - usual) > reach * spread))
+        rows = readings.iloc[order[part][far]][["municipality_id", "recorded_at", "hundredths"]]
+        found.append(rows.assign(usual=usual[far], spread=spread[far], peers=peers[far]))
+    return pd.concat(found)
 
 
 def reading_anomalies(hourly: DataFrame, days: int = 14, least_peers: int = 7, reach: int = 10) -> DataFrame:
@@ -150,17 +183,30 @@ def reading_anomalies(hourly: DataFrame, days: int = 14, least_peers: int = 7, r
 
     A reading's peers are the location's readings at the same time of day up to
     ``days`` before or after.  It is returned when it has ``least_peers`` and lies
-    more than ``reach`` times their median deviation from their median.  The
-    calendar bounds each window.
+    more than ``reach`` times their median deviation from their median.  A group
+    holds one location's readings, which the calendar bounds.
     """
-    day = F.datediff("weather_date", F.lit("1970-01-01").cast("date"))
-    season = Window.partitionBy("municipality_id", F.date_format("recorded_at", "HH:mm:ss")).orderBy(day).rangeBetween(-days, days)
-    known = hourly.where("temperature_c IS NOT NULL")
-    usual = known.select(
-        "municipality_id", "recorded_at", "temperature_c", F.sort_array(F.collect_list("temperature_c").over(season)).alias("values")
-    ).withColumn("usual_c", _median(F.col("values")).cast("decimal(8,3)"))
-    apart = F.sort_array(F.transform("values", lambda v: F.abs(v - F.col("usual_c"))))
-    judged = usual.where(F.size("values") >= least_peers).withColumn("spread_c", _median(apart).cast("decimal(9,4)"))
-    return judged.where(F.abs(F.col("temperature_c") - F.col("usual_c")) > F.col("spread_c") * reach).select(
-        "municipality_id", "recorded_at", "temperature_c", "usual_c", "spread_c", F.size("values").cast("bigint").alias("peers")
+    at = F.col("recorded_at")
+    readings = hourly.where("temperature_c IS NOT NULL").select(
+        "municipality_id",
+        "recorded_at",
+        F.datediff("weather_date", F.lit("1970-01-01").cast("date")).alias("day"),
+        (F.hour(at) * 3600 + F.minute(at) * 60 + F.second(at)).alias("second"),
+        (F.col("temperature_c") * 100).cast("int").alias("hundredths"),
+    )
+    found = readings.groupBy("municipality_id").applyInPandas(
+        lambda group: _unusual(group, days, least_peers, reach),
+        "municipality_id int, recorded_at timestamp_ntz, hundredths int, usual int, spread int, peers bigint",
+    )
+
+    def degrees(column: str, unit: str, kind: str) -> Column:
+        return (F.col(column).cast("decimal(10,0)") * F.lit(Decimal(unit))).cast(kind)
+
+    return found.select(
+        "municipality_id",
+        "recorded_at",
+        degrees("hundredths", "0.01", "decimal(5,2)").alias("temperature_c"),
+        degrees("usual", "0.005", "decimal(8,3)").alias("usual_c"),
+        degrees("spread", "0.0025", "decimal(9,4)").alias("spread_c"),
+        "peers",
     )
