@@ -1,13 +1,16 @@
 """Physical plans: pruned scans, a broadcast lookup, no Python evaluation, pruned partitions."""
 
 import datetime as dt
+import itertools
 
+import pytest
 from envelope_rows import envelope, envelopes_df, place, places_df
 from pyspark.sql import functions as F
 
 from veldcast.operators import envelopes, gold, silver
 from veldcast.plans import jobs, reports
 from veldcast.plans.warehouse import Warehouse
+from veldcast.schemas import CHECK_SPECS
 
 
 def _plan(df) -> str:
@@ -50,3 +53,17 @@ def test_hours_are_shuffled_once_and_as_arrays(spark):
     assert plan.count("Exchange hashpartitioning") == 1
     below = plan[plan.index("Exchange hashpartitioning") :]
     assert "posexplode" not in below  # one row per hour only after the shuffle
+
+
+@pytest.mark.parametrize("report", ["layer_counts"])
+def test_reports_over_many_layers_validate_envelopes_once(spark, scratch, report):
+    envelopes_df(spark, [envelope(1)]).write.parquet(f"{scratch}/forecast_envelopes.parquet")
+    places_df(spark, [place(0)]).write.parquet(f"{scratch}/places.parquet")
+    specs = [
+        (n, "silver", f"silver.{table}", metric, metric, "municipality_id", "=", 0.0, None, None)
+        for n, (table, metric) in enumerate(itertools.product(["weather_hourly", "weather_daily"], ["row_count", "missing_count"]))
+    ]
+    spark.createDataFrame(specs, CHECK_SPECS).write.parquet(f"{scratch}/check_specs.parquet")
+    found = getattr(reports, report)(spark, scratch)
+    assert "forecast_envelopes.parquet" not in _plan(found)
+    assert found.count() == (11 if report == "layer_counts" else 2)

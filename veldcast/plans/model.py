@@ -3,7 +3,8 @@
 ``WeatherModel`` wires the operators together: dimension from the location
 list, typed and validated envelopes, quarantine, bronze, silver and gold.
 Every property is a lazy DataFrame; nothing is computed until an action,
-so a report only pays for the layers it reads.  The batch jobs in
+so a report only pays for the layers it reads; one that reads most of them
+starts from ``stored()``.  The batch jobs in
 ``plans.jobs`` write the same layers to storage.
 """
 
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veldcast.operators import bronze, dimension, envelopes, gold, silver
+from veldcast.plans import jobs
 from veldcast.sources import archive
 from veldcast.sources.tables import Inputs
 
@@ -27,6 +29,16 @@ class WeatherModel:
         self.inputs = Inputs(spark, folder)
         self.loaded_at = loaded_at
 
+    def stored(self) -> WeatherModel:
+        """This model with its typed forecasts and silver tables stored for the run.
+
+        For reports that read many layers: each would otherwise validate the
+        envelopes and group the hours again.
+        """
+        for layer in ("forecast_typed", "hourly", "daily"):
+            setattr(self, layer, jobs.stage(self.spark, getattr(self, layer)))
+        return self
+
     # ------------------------------------------------------------ dimension
     @cached_property
     def dim(self) -> DataFrame:
