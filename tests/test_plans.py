@@ -55,7 +55,7 @@ def test_hours_are_shuffled_once_and_as_arrays(spark):
     assert "posexplode" not in below  # one row per hour only after the shuffle
 
 
-@pytest.mark.parametrize("report", ["layer_counts", "check_row_count"])
+@pytest.mark.parametrize("report", ["layer_counts", "check_row_count", "check_missing"])
 def test_reports_over_many_layers_validate_envelopes_once(spark, scratch, report):
     envelopes_df(spark, [envelope(1)]).write.parquet(f"{scratch}/forecast_envelopes.parquet")
     places_df(spark, [place(0)]).write.parquet(f"{scratch}/places.parquet")
