@@ -2,8 +2,14 @@
 
 import datetime as dt
 import json
+import subprocess
+import sys
 
-from veldcast.sources import fetch
+from pyspark import cloudpickle
+
+from veldcast.operators import quality
+from veldcast.plans import runs
+from veldcast.sources import fetch, recorded
 
 
 def _requests(spark, n=4):
@@ -65,3 +71,10 @@ def test_sample_locations(spark):
     assert fetch.sample_locations(places, 0).count() == 4
     assert fetch.sample_locations(places, None).count() == 4
     assert fetch.sample_locations(places, 10).count() == 4
+
+
+def test_executors_need_no_copy_of_the_library():
+    task = fetch._fetch_batches(recorded.recorded_transport, fetch.FetchPolicy(), runs._no_sleep, dt.datetime.now)
+    sent = cloudpickle.dumps([task, quality._unusual])
+    read = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'veldcast' not in sys.modules"
+    subprocess.run([sys.executable, "-I", "-c", read], input=sent, check=True)

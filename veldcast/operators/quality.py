@@ -20,6 +20,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from veldcast.session import send_with_tasks
+
+send_with_tasks(__name__)
+
 RESULT_COLUMNS = [
     "check_id",
     "layer",

@@ -26,8 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veldcast.schemas import ARCHIVE_RESPONSES
+from veldcast.session import send_with_tasks
 from veldcast.sources.landing import JSON_OPTIONS
 
+send_with_tasks(__name__)
+
 # Variables requested from the service, per block.
 HOURLY_VARIABLES = [
     "temperature_2m",

@@ -12,8 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from veldcast.session import send_with_tasks
 from veldcast.sources.fetch import Answer, FetchPolicy, TransportError
 
+send_with_tasks(__name__)
+
 ARCHIVE_DAYS = 7
 REQUEST_KEY = ["run_kind", "run_date", "list_position"]
 _TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
