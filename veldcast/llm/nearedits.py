@@ -14,7 +14,7 @@ import hashlib
 import re
 import zlib
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -109,14 +109,17 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
 def sketched(docs: DataFrame) -> DataFrame:
     """``doc_id``, a digest of the text's words and its sketches; no sketches without words."""
 
+    def sketches_of(text: str) -> np.ndarray | list:
+        shingles = labelled_shingles(text)
+        return order_sketches(shingles) if len(shingles) else []
+
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            shingles = [labelled_shingles(t) for t in batch["text"]]
             yield pd.DataFrame(
                 {
                     "doc_id": batch["doc_id"],
                     "words_digest": [hashlib.sha256(b" ".join(WORD.findall(t.encode()))).digest() for t in batch["text"]],
-                    "sketches": [order_sketches(s) if len(s) else [] for s in shingles],
+                    "sketches": [sketches_of(t) for t in batch["text"]],
                 }
             )
 
@@ -138,6 +141,30 @@ def shared_buckets(texts: DataFrame) -> DataFrame:
     return buckets.drop("nth").join(first.select("first.*", "size", "centre"), "bucket").checkpoint()
 
 
+def each_group(rows: DataFrame, keys: list[str], work: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """What ``work`` returns for all groups of equal ``keys`` (numbers, never null).
+
+    Most groups hold a few texts.  Tasks read them in large batches, since
+    ``applyInPandas`` takes longer to start a group than such a group needs.
+    """
+
+    def worked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = pd.DataFrame()  # the last group so far, which may go on in the next batch
+        for batch in batches:
+            if len(batch):
+                batch = pd.concat([held, batch], ignore_index=True) if len(held) else batch
+                of = batch[keys].to_numpy()
+                starts = [0, *(np.flatnonzero((of[1:] != of[:-1]).any(axis=1)) + 1).tolist()]
+                results = [work(batch.iloc[a:b]) for a, b in zip(starts, starts[1:])]
+                yield from [pd.concat(some)] if (some := [r for r in results if len(r)]) else []
+                held = batch.iloc[starts[-1] :].copy()
+            del batch  # before the next one is read
+        if len(held) and len(last := work(held)):
+            yield last
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(worked, schema)
+
+
 def near_centre(group: pd.DataFrame) -> pd.DataFrame:
     """The documents of a group that are linked to its centre: ``doc_id`` and ``linked`` (the centre)."""
     middle = group["doc_id"] == group["centre"]
@@ -158,7 +185,7 @@ def links_to_centres(texts: DataFrame, shared: DataFrame) -> DataFrame:
     centres = blocks.select(F.col("centre").alias("doc_id"), "centre", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     # a block without documents gives no links
     met = dealt.union(centres).join(texts, "doc_id")
-    return met.groupBy("centre", "block").applyInPandas(near_centre, "doc_id long, linked long")
+    return each_group(met, ["centre", "block"], near_centre, "doc_id long, linked long")
 
 
 def meetings(shared: DataFrame, links: DataFrame) -> DataFrame:
@@ -196,21 +223,27 @@ def compared(group: pd.DataFrame) -> pd.DataFrame:
 
     A pair is compared only in the bucket of the first sketch that it shares,
     texts of one block only where that block meets itself, and texts that
-    are connected already not at all.
+    are connected already not at all.  Only texts of such pairs are cut into shingles.
     """
     group = group.sort_values("doc_id", ignore_index=True)
     ids, own, within = group["doc_id"].to_numpy(), group["own"].to_numpy(), group["low"][0] == group["high"][0]
     label = group["label"].to_numpy().copy()
     links: list[tuple[int, int]] = []
     if (label != label[0]).any():
-        shingles = [labelled_shingles(t) for t in group["text"]]
-        sizes = np.array([len(s) for s in shingles])
+        texts = group["text"].tolist()
+        shingles: list[np.ndarray | None] = [None] * len(group)
+        sizes = np.zeros(len(group))
         earlier = np.array(group["sketches"].tolist())[:, : group["nth"][0]]
         for a in range(len(group) - 1):
             rest = slice(a + 1, None)
             due = (label[rest] != label[a]) & ~(earlier[rest] == earlier[a]).any(axis=1) & (within | (own[rest] != own[a]))
-            due &= np.minimum(sizes[rest], sizes[a]) >= SIMILARITY * np.maximum(sizes[rest], sizes[a]) - 1e-9
-            for b in (np.flatnonzero(due) + a + 1).tolist():
+            others = np.flatnonzero(due) + a + 1
+            for i in [a, *others.tolist()] if len(others) else []:
+                if shingles[i] is None:
+                    shingles[i] = labelled_shingles(texts[i])
+                    sizes[i] = len(shingles[i])
+            alike = np.minimum(sizes[others], sizes[a]) >= SIMILARITY * np.maximum(sizes[others], sizes[a]) - 1e-9
+            for b in others[alike].tolist():
                 if label[a] != label[b] and aligned_similarity(shingles[a], shingles[b]):
                     links.append((ids[a], ids[b]))
                     label[label == label[b]] = label[a]
@@ -225,7 +258,7 @@ def confirmed_links(docs: DataFrame, texts: DataFrame) -> DataFrame:
     shared, whole = shared_buckets(texts), corpus.texts(docs)
     near = links_to_centres(whole, shared).checkpoint()
     met = meetings(shared, near).join(whole.join(texts.select("doc_id", "sketches"), "doc_id"), "doc_id")
-    return near.union(met.groupBy("bucket", "low", "high").applyInPandas(compared, "doc_id long, linked long"))
+    return near.union(each_group(met, ["bucket", "low", "high"], compared, "doc_id long, linked long"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
