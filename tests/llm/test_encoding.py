@@ -67,3 +67,16 @@ def test_every_token_is_packed_once(corpus_of, tokenizers_dir):
         assert (pieces["offset"] == np.r_[0, pieces["length"].cumsum()[:-1]]).all() and pieces["length"].sum() <= 1024
     part_filled = rows.groupby("sequence_id").agg({"length": "sum", "tier": "first"}).query("length < tier")
     assert len(part_filled) <= corpus_of(ODD * 9).rdd.getNumPartitions()
+
+
+def test_packing_keeps_only_the_tokens_that_wait():
+    packer = packing.TierPacker(0)
+    packer.add(1, np.arange(50_000, dtype=np.uint32))
+    ids = packer.waiting[0][4]
+    assert len(ids) == 50_000 % 1024 and ids.base is None
+
+
+def test_packing_keeps_every_digit_of_ids(spark, tokenizers_dir):
+    docs = spark.createDataFrame([(2**60 + 1, "one"), (None, "two")], "doc_id long, text string").coalesce(1)
+    rows = packing.pack_documents(docs, f"{tokenizers_dir}/byte_bpe_50k.json").collect()
+    assert {r.doc_id for r in rows} == {2**60 + 1, None}

@@ -15,7 +15,7 @@ from bisect import bisect_right, insort
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,7 +49,8 @@ class TierPacker:
         for start in range(0, whole, longest):
             self._emit(longest, [(doc_id, start, ids[start : start + longest], len(ids))])
         if whole < len(ids):
-            self._wait(doc_id, whole, ids[whole:], len(ids))
+            # a copy, so that a long document doesn't stay in memory for its end
+            self._wait(doc_id, whole, ids[whole:].copy() if whole else ids, len(ids))
         if self.tokens > self.held:
             self.pack(self.held // 2)
 
@@ -90,6 +91,12 @@ class TierPacker:
         return rows
 
 
+def one_by_one(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The rows of a batch; only one at a time is copied into Python objects."""
+    for row in zip(*batch.columns):
+        yield tuple(value.as_py() for value in row)
+
+
 def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """One row for each piece of a document, with its place in a sequence.
 
@@ -101,20 +108,28 @@ def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     are ignored.
     """
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode
         packer = TierPacker(TaskContext.get().partitionId() << 40)
-        names = ["doc_id", *(field.split()[0] for field in PIECE.split(", "))]
+        fields = [tuple(field.split()) for field in PIECE.split(", ")]
+        id_type = None
+
+        def packed() -> Iterator[pa.RecordBatch]:
+            if rows := packer.take():
+                types = [id_type, *(pa.int32() if kind == "int" else pa.int64() for _, kind in fields)]
+                columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), types)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", *(name for name, _ in fields)])
+
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            id_type = batch.schema.field("doc_id").type
+            for doc_id, text in one_by_one(batch):
                 packer.add(doc_id, np.append(encode(text), np.uint32(END_OF_DOCUMENT)))
-            if rows := packer.take():
-                yield pd.DataFrame(rows, columns=names)
+            del batch  # before the next one is read
+            yield from packed()
         packer.pack()
-        if rows := packer.take():
-            yield pd.DataFrame(rows, columns=names)
+        yield from packed()
 
-    return corpus.texts(docs).mapInPandas(pack, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {PIECE}")
+    return corpus.texts(docs).mapInArrow(pack, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {PIECE}")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
