@@ -140,3 +140,27 @@ def test_landing_round_trip(spark, sf001, scratch):
     assert all(r["read_back_equal"] for r in result)
     assert sum(r["records"] for r in result) == fe.select("request_id").distinct().count()
     assert len(os.listdir(out)) >= len(result)
+
+
+def test_landing_shuffles_long_rows_once(spark):
+    placed = landing.placed_by_file(envelopes_df(spark, [envelope(1)]))
+    assert placed._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_landing_check_sees_every_change(spark, scratch):
+    landed = envelopes_df(spark, [envelope(1), envelope(1), envelope(2)])
+    out = landing.write_landing(landed, f"{scratch}/landing")
+    back = landing.read_landing(spark, out)
+    (row,) = landing.verify_landing(landed, back).collect()
+    assert row["records"] == 2 and row["read_back_equal"]
+    times = F.col("data.hourly.time")
+    changes = {
+        "landed_at": F.col("landed_at") + F.expr("INTERVAL 0.000001 SECOND"),
+        "lat": F.lit(None).cast("double"),
+        "data": F.col("data").withField("hourly.time", F.reverse(times)),
+    }
+    for column, change in changes.items():
+        (row,) = landing.verify_landing(landed, back.withColumn(column, change)).collect()
+        assert not row["read_back_equal"], column
+    (row,) = landing.verify_landing(landed, back.where("request_id = 1")).collect()
+    assert row["records"] == 2 and not row["read_back_equal"]

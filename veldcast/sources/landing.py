@@ -49,19 +49,27 @@ def distinct_envelopes(forecast: DataFrame) -> DataFrame:
     return forecast.groupBy("request_id").agg(F.first(F.struct(*cols)).alias("r")).select("r.*")
 
 
+def placed_by_file(forecast: DataFrame) -> DataFrame:
+    """Each source file's distinct envelopes, ready to be written by file.
+
+    Range partitioning keeps each task on a few neighbouring files while a
+    very large file is still split over several tasks.  Copies meet there
+    too, so the long rows are shuffled only once.
+    """
+    n = int(forecast.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    key = ["source_file", "request_id"]
+    return forecast.select(*[f.name for f in FORECAST_ENVELOPES.fields]).repartitionByRange(n, *key).dropDuplicates(key)
+
+
 def write_landing(forecast: DataFrame, out_dir: str) -> str:
     """Write each source file's distinct envelopes as JSON Lines under a folder named after it.
 
     Dynamic partition overwrite replaces only the folders of the files in
     this batch; other files' earlier output stays.
     """
-    spark = forecast.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    # Range partitioning keeps each task on a few neighbouring files while a
-    # very large file is still split over several tasks.
-    rows = distinct_envelopes(forecast).repartitionByRange(n, "source_file", "request_id")
     (
-        rows.write.mode("overwrite")
+        placed_by_file(forecast)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**JSON_OPTIONS)
         .partitionBy("source_file")
@@ -76,12 +84,19 @@ def read_landing(spark, out_dir: str) -> DataFrame:
     return spark.read.schema(FORECAST_ENVELOPES).options(**JSON_OPTIONS).json(out_dir).select(*cols)
 
 
+def _digests(envelopes: DataFrame, name: str) -> DataFrame:
+    """``source_file``, ``request_id`` and a digest of the whole row, nulls and array order included."""
+    row = F.to_json(F.struct(*[f.name for f in FORECAST_ENVELOPES.fields]), {**JSON_OPTIONS, "ignoreNullFields": "false"})
+    return envelopes.select("source_file", "request_id", F.unhex(F.sha2(row, 256)).alias(name))
+
+
 def verify_landing(forecast: DataFrame, written: DataFrame) -> DataFrame:
-    """Per source file: distinct rows written and whether the read-back equals them exactly."""
-    cols = [f.name for f in FORECAST_ENVELOPES.fields]
-    orig = distinct_envelopes(forecast).select("source_file", "request_id", F.struct(*cols).alias("a"))
-    back = written.select("source_file", "request_id", F.struct(*cols).alias("b"))
-    joined = orig.join(back, ["source_file", "request_id"], "full_outer")
+    """Per source file: distinct rows written and whether the read-back equals them exactly.
+
+    Rows are compared by digest, so that only digests are shuffled.
+    """
+    key = ["source_file", "request_id"]
+    joined = _digests(forecast, "a").dropDuplicates(key).join(_digests(written, "b"), key, "full_outer")
     return joined.groupBy("source_file").agg(
         F.count("a").alias("records"),
         F.coalesce(F.min(F.col("a").eqNullSafe(F.col("b"))), F.lit(True)).alias("read_back_equal"),
