@@ -90,6 +90,15 @@ def test_fetch_log_stream_matches_batch(spark, sf001, scratch):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
+def test_a_run_gains_one_log_file_a_batch(spark, sf001, scratch):
+    attempts = spark.read.parquet(f"{sf001}/fetch_attempts.parquet")
+    view = fetchlog_stream.ExtractionSummaryView(spark, f"{scratch}/summary")
+    runs = attempts.select("run_id").distinct().count()
+    view.add(attempts.repartition(6))
+    files = view.stored_log().inputFiles()
+    assert len(files) == runs
+
+
 def test_a_folder_of_part_files_streams_like_a_single_file(spark, sf001, tmp_path):
     from veldcast.plans import streams
 

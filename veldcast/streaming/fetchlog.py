@@ -42,13 +42,14 @@ class ExtractionSummaryView:
             return
         stored = self.stored_log().where(F.col("run_id").isin(runs))
         fresh = lines.join(stored.select("attempt_id"), "attempt_id", "left_anti")
-        fresh.select(*[f.name for f in FETCH_ATTEMPTS.fields]).write.mode("append").partitionBy("run_id").parquet(
-            self.log_path
-        )
+        # rebalanced, so that a run gains one file and not one from every task
+        rows = fresh.select(*[f.name for f in FETCH_ATTEMPTS.fields]).hint("rebalance", "run_id")
+        rows.write.mode("append").partitionBy("run_id").parquet(self.log_path)
         touched = self.stored_log().where(F.col("run_id").isin(runs))
         summary = fetchlog.extraction_summary(fetchlog.fetch_outcomes(touched))
+        # its files are tiny but many, so all cores write them
         (
-            summary.repartition("run_id")
+            summary.repartition(self.spark.sparkContext.defaultParallelism, "run_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_id")
