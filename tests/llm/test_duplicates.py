@@ -41,6 +41,31 @@ def test_only_texts_that_may_be_linked_are_cut_into_shingles(monkeypatch):
     assert sorted(cut) == ["a b c d e f g", "b c d e f"] and len(links) == 0
 
 
+def test_only_texts_that_may_share_enough_are_aligned(monkeypatch):
+    aligned = []
+    similarity = nearedits.aligned_similarity
+    monkeypatch.setattr(nearedits, "aligned_similarity", lambda a, b: aligned.append((len(a), len(b))) or similarity(a, b))
+    words = [f"w{i}" for i in range(60)]
+    texts = [words, [*words[:59], "end"], [*words[:30], *(f"v{i}" for i in range(30))]]
+    group = pd.DataFrame({"doc_id": [1, 2, 3], "label": [1, 2, 3], "nth": 0, "own": 0, "low": 0, "high": 0, "text": [" ".join(t) for t in texts]})
+    group["sketches"] = [[5, 8], [5, 8], [5, 8]]
+    assert [tuple(link) for link in nearedits.compared(group)] == [(1, 2)] and aligned == [(56, 56)]
+
+
+def test_many_small_groups_share_a_bundle(spark, corpus_of):
+    rows = spark.range(60).selectExpr("id AS doc_id", "id % 7 AS a", "id % 2 AS b")
+    started = spark.sparkContext.accumulator(0)
+
+    def first_to_all(group):
+        assert len(set(group["a"])) == len(set(group["b"])) == 1
+        started.add(1)
+        return [(i, min(group["doc_id"])) for i in group["doc_id"]]
+
+    found = nearedits.each_group(rows, corpus_of(["text"] * 60).select("doc_id", "text"), ["a", "b"], first_to_all)
+    assert found.rdd.map(tuple).collectAsMap() == {i: i % 14 for i in range(60)} and started.value == 14
+    assert nearedits.each_group(rows, corpus_of(["text"] * 60).select("doc_id", "text"), ["a", "b"], lambda group: []).count() == 0
+
+
 def common_subsequence(a, b):
     """Length of the longest common subsequence, by the plain table."""
     row = [0] * (len(b) + 1)

@@ -14,7 +14,7 @@ import hashlib
 import re
 import zlib
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pandas as pd
@@ -141,13 +141,34 @@ def shared_buckets(texts: DataFrame) -> DataFrame:
     return buckets.drop("nth").join(first.select("first.*", "size", "centre"), "bucket").checkpoint()
 
 
-def near_centre(group: pd.DataFrame) -> pd.DataFrame:
-    """The documents of a group that are linked to its centre: ``doc_id`` and ``linked`` (the centre)."""
-    middle = group["doc_id"] == group["centre"]
-    centre = labelled_shingles(group.loc[middle, "text"].iloc[0])
-    rest = group[~middle]
-    near = [aligned_similarity(centre, labelled_shingles(text)) > 0 for text in rest["text"]]
-    return rest.loc[near, ["doc_id", "centre"]].rename(columns={"centre": "linked"})
+def each_group(rows: DataFrame, texts: DataFrame, keys: list[str], work: Callable[[Mapping], list[tuple[int, int]]]) -> DataFrame:
+    """The links that ``work`` finds in all groups of equal ``keys`` (numbers, never null), each row with its text.
+
+    ``work`` gets a group's columns as arrays.  Most groups hold a few texts,
+    and a task takes longer to start one than to compare them.  So groups are
+    dealt to bundles of about ``BLOCK`` rows, which are started instead.
+    ``rows`` should be stored, since they are counted first.
+    """
+
+    def worked(bundle: pd.DataFrame) -> pd.DataFrame:
+        of = bundle[keys].to_numpy()
+        order = np.lexsort(of.T)
+        of = of[order]
+        columns = {name: bundle[name].to_numpy()[order] for name in bundle.columns}
+        starts = [0, *(np.flatnonzero((of[1:] != of[:-1]).any(axis=1)) + 1).tolist(), len(of)]
+        groups = ({name: values[a:b] for name, values in columns.items()} for a, b in zip(starts, starts[1:]))
+        return pd.DataFrame([link for group in groups for link in work(group)], columns=["doc_id", "linked"])
+
+    bundle = F.pmod(F.xxhash64(*keys), F.lit(1 + rows.count() // BLOCK))
+    met = rows.withColumn("bundle", bundle).join(texts, "doc_id")
+    return met.groupBy("bundle").applyInPandas(worked, "doc_id long, linked long")
+
+
+def near_centre(group: Mapping) -> list[tuple[int, int]]:
+    """Links from the documents of a group to its centre."""
+    ids, texts, middle = group["doc_id"], group["text"], group["centre"][0]
+    centre = labelled_shingles(texts[np.flatnonzero(ids == middle)[0]])
+    return [(ids[i], middle) for i in np.flatnonzero(ids != middle) if aligned_similarity(centre, labelled_shingles(texts[i]))]
 
 
 def links_to_centres(texts: DataFrame, shared: DataFrame) -> DataFrame:
@@ -160,8 +181,7 @@ def links_to_centres(texts: DataFrame, shared: DataFrame) -> DataFrame:
     dealt = spokes.join(blocks, "centre").select("doc_id", "centre", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"))
     centres = blocks.select(F.col("centre").alias("doc_id"), "centre", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     # a block without documents gives no links
-    met = dealt.union(centres).join(texts, "doc_id")
-    return met.groupBy("centre", "block").applyInPandas(near_centre, "doc_id long, linked long")
+    return each_group(dealt.union(centres).checkpoint(), texts, ["centre", "block"], near_centre)
 
 
 def meetings(shared: DataFrame, links: DataFrame) -> DataFrame:
@@ -194,36 +214,48 @@ def meetings(shared: DataFrame, links: DataFrame) -> DataFrame:
     return placed.select("doc_id", "label", "bucket", "nth", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
 
-def compared(group: pd.DataFrame) -> pd.DataFrame:
-    """Links that join documents of one meeting: ``doc_id`` and ``linked``.
+def shared_at_most(marks: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """No fewer than the shingles that a text shares with each of the others, from 16 bits of every shingle."""
+    own = np.zeros(2**16, bool)
+    own[marks] = True
+    found = np.r_[0, np.cumsum(own[np.concatenate(others)])]
+    return np.diff(found[np.cumsum([0, *map(len, others)])])
+
+
+def compared(group: Mapping) -> list[tuple[int, int]]:
+    """Links that join documents of one meeting.
 
     A pair is compared only in the bucket of the first sketch that it shares,
     texts of one block only where that block meets itself, and texts that
-    are connected already not at all.  Only texts of such pairs are cut into shingles.
+    are connected already not at all.  Only texts of such pairs are cut into
+    shingles, and only those that may share enough of them are aligned.
     """
-    group = group.sort_values("doc_id", ignore_index=True)
-    ids, own, within = group["doc_id"].to_numpy(), group["own"].to_numpy(), group["low"][0] == group["high"][0]
-    label = group["label"].to_numpy().copy()
+    order = np.argsort(group["doc_id"])
+    ids, own, label, texts = (np.asarray(group[name])[order] for name in ("doc_id", "own", "label", "text"))
+    low, high, nth = (np.asarray(group[name])[0] for name in ("low", "high", "nth"))
     links: list[tuple[int, int]] = []
-    if (label != label[0]).any():
-        texts = group["text"].tolist()
-        shingles: list[np.ndarray | None] = [None] * len(group)
-        sizes = np.zeros(len(group))
-        earlier = np.array(group["sketches"].tolist())[:, : group["nth"][0]]
-        for a in range(len(group) - 1):
-            rest = slice(a + 1, None)
-            due = (label[rest] != label[a]) & ~(earlier[rest] == earlier[a]).any(axis=1) & (within | (own[rest] != own[a]))
-            others = np.flatnonzero(due) + a + 1
-            for i in [a, *others.tolist()] if len(others) else []:
-                if shingles[i] is None:
-                    shingles[i] = labelled_shingles(texts[i])
-                    sizes[i] = len(shingles[i])
-            alike = np.minimum(sizes[others], sizes[a]) >= SIMILARITY * np.maximum(sizes[others], sizes[a]) - 1e-9
-            for b in others[alike].tolist():
-                if label[a] != label[b] and aligned_similarity(shingles[a], shingles[b]):
-                    links.append((ids[a], ids[b]))
-                    label[label == label[b]] = label[a]
-    return pd.DataFrame(links, columns=["doc_id", "linked"])
+    if (label == label[0]).all():
+        return links
+    shingles: list[np.ndarray | None] = [None] * len(ids)
+    marks, sizes = shingles.copy(), np.zeros(len(ids))
+    earlier = np.array(list(group["sketches"]))[order, :nth]
+    for a in range(len(ids) - 1):
+        rest = slice(a + 1, None)
+        due = (label[rest] != label[a]) & ~(earlier[rest] == earlier[a]).any(axis=1) & ((low == high) | (own[rest] != own[a]))
+        others = np.flatnonzero(due) + a + 1
+        if not len(others):
+            continue
+        for i in [a, *others.tolist()]:
+            if shingles[i] is None:
+                shingles[i] = labelled_shingles(texts[i])
+                marks[i], sizes[i] = (shingles[i] >> np.uint64(48)).astype(np.uint16), len(shingles[i])
+        needed = SIMILARITY / (1 + SIMILARITY) * (sizes[a] + sizes[others]) - 1e-9
+        alike = np.minimum(shared_at_most(marks[a], [marks[b] for b in others]), sizes[a]) >= needed
+        for b in others[alike].tolist():
+            if label[a] != label[b] and aligned_similarity(shingles[a], shingles[b]):
+                links.append((ids[a], ids[b]))
+                label[label == label[b]] = label[a]
+    return links
 
 
 def confirmed_links(docs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -233,8 +265,8 @@ def confirmed_links(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """
     shared, whole = shared_buckets(texts), corpus.texts(docs)
     near = links_to_centres(whole, shared).checkpoint()
-    met = meetings(shared, near).join(whole.join(texts.select("doc_id", "sketches"), "doc_id"), "doc_id")
-    return near.union(met.groupBy("bucket", "low", "high").applyInPandas(compared, "doc_id long, linked long"))
+    sketches = whole.join(texts.select("doc_id", "sketches"), "doc_id")
+    return near.union(each_group(meetings(shared, near).checkpoint(), sketches, ["bucket", "low", "high"], compared))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
